@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType, StringType
 
 
 def _col(c: Column | str) -> Column:
@@ -35,13 +36,13 @@ def encode_utf8(c: Column | str) -> Column:
     return F.encode(_col(c).cast("string"), "UTF-8")
 
 
-@pandas_udf("binary")
+@pandas_udf(BinaryType())
 def gunzip(blobs: pd.Series) -> pd.Series:
     """Inflate gzip bytes (all members); NULL stays NULL. Corrupt input raises."""
     return blobs.map(lambda b: None if b is None else gzip.decompress(b))
 
 
-@pandas_udf("binary")
+@pandas_udf(BinaryType())
 def gunzip_lenient(blobs: pd.Series) -> pd.Series:
     """Inflate gzip bytes, keeping whatever decodes before any corruption."""
 
@@ -60,7 +61,7 @@ def gunzip_lenient(blobs: pd.Series) -> pd.Series:
     return blobs.map(inflate)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def decode_gbk(blobs: pd.Series) -> pd.Series:
     """Bytes to text as GBK, each undecodable sequence replaced by U+FFFD."""
     return blobs.map(lambda b: None if b is None else bytes(b).decode("gbk", errors="replace"))
