@@ -279,10 +279,10 @@ GROUP BY 1, 2
 """
 
 WORD_COOCCURRENCE_SQL = f"""
-WITH d AS (SELECT line_id, list_sort(list_distinct(ws)) AS ws FROM ({LINE_WORDS_SQL}))
-SELECT ws[i] AS w1, ws[j] AS w2, count(*) AS lines
-FROM d, range(1, len(ws) + 1) a(i), range(1, len(ws) + 1) b(j)
-WHERE i < j
+WITH d AS (SELECT line_id, list_sort(list_distinct(ws)) AS ws FROM ({LINE_WORDS_SQL})),
+     p AS (SELECT ws, unnest(range(1, len(ws))) AS i FROM d)
+SELECT w1, w2, count(*) AS lines
+FROM (SELECT ws[i] AS w1, unnest(ws[i + 1:]) AS w2 FROM p)
 GROUP BY 1, 2
 """
 
