@@ -82,3 +82,12 @@ def test_json_preview_job(spark, scratch_dir):
         f.write('{"a": "%s", "b": [1, 2], "c": {"x": null, "y": 1.5}}\n' % ("x" * 30))
     row = json_preview_job.run(spark, path).first()
     assert row.a == "x" * 17 + "..." and row.b == "[1, 2]" and row.c == "{null, 1.5}"
+
+
+def test_word_topics_shape(spark, sf0001):
+    from tallyring.plans.topics import word_topics
+
+    rows = word_topics(spark, sf0001, k=3, max_iter=5).collect()
+    files = words.word_count_by_file(spark, sf0001).select("path").distinct().count()
+    assert len(rows) == files
+    assert all(0 <= r.topic < 3 and 0 < r.weight <= 1 and 0 < len(r.terms) <= 10 for r in rows)
