@@ -31,10 +31,20 @@ MAX_POSITION = 2**31 - 1
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def ring_points(nodes: DataFrame) -> DataFrame:
+def ring_points(nodes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Expand ``ring_id, node_ord, node, replicas`` into one row per virtual node:
-    ``ring_id, node_ord, node, replica, vnode, home`` (home = hash of the label)."""
-    nodes = nodes.dropDuplicates(["ring_id", "node_ord"]).filter(F.col("replicas") >= 1)
+    ``ring_id, node_ord, node, replica, vnode, home`` (home = hash of the label).
+
+    The node list is tiny but expands to many points, so it is spread over
+    ``partitions`` tasks (default: the context's parallelism) before expanding
+    and hashing; an explicit count keeps adaptive execution from merging them.
+    """
+    parts = partitions or nodes.sparkSession.sparkContext.defaultParallelism
+    nodes = (
+        nodes.dropDuplicates(["ring_id", "node_ord"])
+        .filter(F.col("replicas") >= 1)
+        .repartition(parts, "ring_id", "node_ord")
+    )
     pts = nodes.select(
         "ring_id",
         "node_ord",
@@ -45,33 +55,66 @@ def ring_points(nodes: DataFrame) -> DataFrame:
     return pts.withColumn("vnode", vnode).withColumn("home", ring_hash(vnode))
 
 
-def resolve_collisions(points: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Give every point a distinct position within its ring.
+def resolve_collisions_with_sizes(points: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, dict]:
+    """Give every point a distinct position within its ring; also return the
+    number of points of each ring.
 
     Each round, the earliest point (``node_ord``, then ``replica``) at a contested
     position keeps it and every other point there moves one step along its
     rehash chain. Points always compete again, because a point that moved can
     land on a later point's position and evict it. The fixed point equals
     inserting the points one by one in priority order. Adds ``pos`` and ``moved``.
+
+    One small job per round checks for collisions and counts points per ring;
+    a ring without collisions needs a single round.
     """
     by_position = Window.partitionBy("ring_id", "pos").orderBy("node_ord", "replica")
-    current = points.withColumn("pos", F.col("home")).checkpoint()
+    current = points.withColumn("pos", F.col("home")).cache()
+    settled: list[DataFrame] = []
+    sizes: dict = {}
     for _ in range(max_rounds):
         ranked = current.withColumn("_rank", F.row_number().over(by_position))
-        if ranked.filter(F.col("_rank") > 1).isEmpty():
-            return current.withColumn("moved", F.col("pos") != F.col("home"))
+        stats = ranked.groupBy("ring_id").agg(
+            F.count(F.lit(1)).alias("n"), F.max("_rank").alias("worst")
+        ).collect()
+        done = [r["ring_id"] for r in stats if r["worst"] == 1]
+        pending = [r["ring_id"] for r in stats if r["worst"] > 1]
+        sizes.update({r["ring_id"]: r["n"] for r in stats if r["worst"] == 1})
+        if done:
+            settled.append(current.filter(F.col("ring_id").isin(done)))
+        if not pending:
+            ring = settled[0] if settled else current
+            for part in settled[1:]:
+                ring = ring.unionByName(part)
+            return ring.withColumn("moved", F.col("pos") != F.col("home")), sizes
         stepped = F.when(F.col("_rank") > 1, ring_hash(F.col("pos").cast("string"))).otherwise(
             F.col("pos")
         )
-        # Cut the lineage each round; rings are small, so this is cheap.
-        current = ranked.withColumn("pos", stepped).drop("_rank").checkpoint()
+        # Only rings that still collide go on; each round's lineage is cut.
+        current = (
+            ranked.filter(F.col("ring_id").isin(pending))
+            .withColumn("pos", stepped)
+            .drop("_rank")
+            .checkpoint()
+        )
     raise RuntimeError(f"ring positions still collide after {max_rounds} rounds")
 
 
+def resolve_collisions(points: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """:func:`resolve_collisions_with_sizes` without the sizes."""
+    return resolve_collisions_with_sizes(points, max_rounds)[0]
+
+
+def resolve_ring(nodes: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, dict]:
+    """The resolved ring (as :func:`build_ring`) and its point count per ``ring_id``."""
+    ring, sizes = resolve_collisions_with_sizes(ring_points(nodes), max_rounds)
+    cols = ["ring_id", "node_ord", "node", "replica", "vnode", "pos", "moved"]
+    return ring.select(*cols), sizes
+
+
 def build_ring(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``ring_id, node_ord, node, replica, vnode, pos, moved`` for every ring in ``nodes``."""
-    ring = resolve_collisions(ring_points(nodes), max_rounds)
-    return ring.select("ring_id", "node_ord", "node", "replica", "vnode", "pos", "moved")
+    return resolve_ring(nodes, max_rounds)[0]
 
 
 def ring_arcs(ring: DataFrame) -> DataFrame:
@@ -116,14 +159,18 @@ class RingLookup:
     about three rows per point, and its size is checked before it is broadcast.
     """
 
-    def __init__(self, ring: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIMIT):
-        sizes = ring.groupBy("ring_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    def __init__(
+        self, ring: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIMIT, sizes: dict | None = None
+    ):
+        if sizes is None:
+            rows = ring.groupBy("ring_id").agg(F.count(F.lit(1)).alias("n")).collect()
+            sizes = {r["ring_id"]: r["n"] for r in rows}
         if not sizes:
             raise ValueError("the ring has no points")
         self.shifts = {}
-        for row in sizes:
-            bits = max(1, min(24, math.ceil(math.log2(max(row["n"], 2)))))
-            self.shifts[row["ring_id"]] = 31 - bits
+        for ring_id, n in sizes.items():
+            bits = max(1, min(24, math.ceil(math.log2(max(n, 2)))))
+            self.shifts[ring_id] = 31 - bits
         shift_col = F.create_map(
             *[x for rid, s in self.shifts.items() for x in (F.lit(rid), F.lit(s))]
         )
@@ -138,7 +185,7 @@ class RingLookup:
             "vnode",
             "node",
         )
-        rows = sum(r["n"] for r in sizes) + sum(2 ** (31 - s) for s in self.shifts.values())
+        rows = sum(sizes.values()) + sum(2 ** (31 - s) for s in self.shifts.values())
         self.broadcast = rows <= broadcast_row_limit
 
     def assign(self, keyed: DataFrame, key_hash: str = "key_hash") -> DataFrame:

@@ -16,6 +16,7 @@ from tallyring.functions.hashing import ring_hash
 from tallyring.functions.timefn import utc_hour_start
 from tallyring.operators.counts import top_k_per_group
 from tallyring.operators.ring import RingLookup, build_ring as resolve_ring, ring_arcs
+from tallyring.operators.ring import resolve_ring as resolve_ring_with_sizes
 from tallyring.session import table
 
 PRIMARY = "primary"
@@ -38,8 +39,8 @@ def requests(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
 
 def _lookup(spark: SparkSession, tables: str, names: list[str] | None) -> tuple[RingLookup, DataFrame]:
     nodes = ring_config(spark, tables, names)
-    ring = resolve_ring(nodes)
-    return RingLookup(ring), nodes.select("ring_id", "ring_name").distinct()
+    ring, sizes = resolve_ring_with_sizes(nodes)
+    return RingLookup(ring, sizes=sizes), nodes.select("ring_id", "ring_name").distinct()
 
 
 def _key_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyring.functions.hashing import ring_hash
-from tallyring.operators.ring import RingLookup
+from tallyring.operators.ring import RingLookup, resolve_ring
 from tallyring.plans.shards import PRIMARY, ring_config
-from tallyring.operators.ring import build_ring
 from tallyring.session import new_run_dir
 from tallyring.streaming.runner import latest_rows, named_table_stream, run_updates
 
@@ -28,7 +27,8 @@ def running_shard_load(requests: DataFrame, lookup: RingLookup) -> DataFrame:
 def shard_load_stream(spark: SparkSession, tables: str, out_dir: str | None = None, ring_name: str = PRIMARY) -> DataFrame:
     """Run the per-node count over ``routing_keys`` to completion; return ``node, cnt``."""
     out_dir = out_dir or new_run_dir(spark, "shard_load_stream")
-    lookup = RingLookup(build_ring(ring_config(spark, tables, [ring_name])))
+    ring, sizes = resolve_ring(ring_config(spark, tables, [ring_name]))
+    lookup = RingLookup(ring, sizes=sizes)
     requests = named_table_stream(spark, tables, "routing_keys")
     run_updates(running_shard_load(requests, lookup), f"{out_dir}/updates", f"{out_dir}/checkpoint")
     return latest_rows(spark, f"{out_dir}/updates", ["node"], ["cnt"])
