@@ -41,7 +41,8 @@ def ring_points(nodes: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     parts = partitions or nodes.sparkSession.sparkContext.defaultParallelism
     nodes = (
-        nodes.dropDuplicates(["ring_id", "node_ord"])
+        nodes.select("ring_id", "node_ord", "node", "replicas")
+        .distinct()
         .filter(F.col("replicas") >= 1)
         .repartition(parts, "ring_id", "node_ord")
     )

@@ -34,7 +34,7 @@ def ring_config(spark: SparkSession, tables: str, names: list[str] | None = None
 def requests(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
     """Distinct requests (one row per ``request_id``) with ``columns``."""
     keep = ["request_id"] + [c for c in columns if c != "request_id"]
-    return table(spark, tables, "routing_keys").select(*keep).dropDuplicates(["request_id"])
+    return table(spark, tables, "routing_keys").select(*keep).distinct()
 
 
 def _lookup(spark: SparkSession, tables: str, names: list[str] | None) -> tuple[RingLookup, DataFrame]:
@@ -175,6 +175,26 @@ def shard_load_hourly(spark: SparkSession, tables: str, ring_name: str = PRIMARY
     return placed.groupBy("window_start", "node").agg(F.sum("requests").cast("bigint").alias("cnt"))
 
 
+
+def client_load_per_node(spark: SparkSession, tables: str, ring_name: str = PRIMARY) -> DataFrame:
+    """``node, client, cnt, share``: distinct requests per node and calling client
+    (a NULL client is its own group; NULL keys are left out). ``share`` is the
+    client's part of that node's requests, to see which application loads a node."""
+    lookup, _ = _lookup(spark, tables, [ring_name])
+    per_key = (
+        requests(spark, tables, ["key", "client"])
+        .filter(F.col("key").isNotNull())
+        .groupBy("key", "client")
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .withColumn("key_hash", ring_hash("key"))
+    )
+    placed = lookup.assign(per_key)
+    per_client = placed.groupBy("node", "client").agg(F.sum("requests").cast("bigint").alias("cnt"))
+    per_node = per_client.groupBy("node").agg(F.sum("cnt").alias("node_cnt"))
+    return per_client.join(per_node, "node").select(
+        "node", "client", "cnt", (F.col("cnt") / F.col("node_cnt")).alias("share")
+    )
+
 # DuckDB test SQL. The ring hash is written out in DuckDB's dialect (list_transform
 # over a one-element list binds an intermediate value to a name), collisions are
 # resolved by a recursive query that lets every point compete again each round,
@@ -207,7 +227,7 @@ def _duck_ring_hash(x: str) -> str:
 
 _ROUNDS = 16
 
-RING_SQL = f"""
+DUCKDB_RING = f"""
 WITH RECURSIVE pts AS (
   SELECT ring_id, node_ord, node, replica, vnode, {_duck_ring_hash('vnode')} AS home
   FROM (SELECT *, node || 'vn' || CAST(replica AS VARCHAR) AS vnode
@@ -226,7 +246,7 @@ SELECT ring_id, node_ord, node, CAST(replica AS INTEGER) AS replica, vnode, pos,
 FROM it WHERE round = {_ROUNDS}
 """
 
-BUILD_RING_SQL = RING_SQL
+BUILD_RING_SQL = DUCKDB_RING
 
 _REQUESTS = "(SELECT DISTINCT ON (request_id) * FROM routing_keys)"
 
@@ -234,7 +254,7 @@ _REQUESTS = "(SELECT DISTINCT ON (request_id) * FROM routing_keys)"
 def _duck_assign(ring_filter: str, keys: str) -> str:
     """DuckDB: ``keys`` (with column ``key``) placed on the rings passing ``ring_filter``."""
     return f"""(
-  WITH r AS (SELECT * FROM ({RING_SQL}) WHERE ring_id IN (SELECT ring_id FROM ring_nodes WHERE {ring_filter})),
+  WITH r AS (SELECT * FROM ({DUCKDB_RING}) WHERE ring_id IN (SELECT ring_id FROM ring_nodes WHERE {ring_filter})),
        lowest AS (SELECT ring_id, arg_min(vnode, pos) AS vnode, arg_min(node, pos) AS node FROM r GROUP BY 1),
        k AS (SELECT x.*, {_duck_ring_hash('x.key')} AS key_hash, l.ring_id FROM {keys} x, (SELECT ring_id FROM lowest) l)
   SELECT k.*, CASE WHEN k.key_hash IS NULL THEN NULL ELSE coalesce(a.vnode, lowest.vnode) END AS vnode,
@@ -269,7 +289,7 @@ GROUP BY 1, 2
 """
 
 RING_ARC_SHARE_SQL = f"""
-WITH r AS ({RING_SQL}),
+WITH r AS ({DUCKDB_RING}),
      o AS (SELECT ring_id, node, pos - coalesce(lag(pos) OVER (PARTITION BY ring_id ORDER BY pos), -1)
                   + CASE WHEN row_number() OVER (PARTITION BY ring_id ORDER BY pos) = 1
                          THEN 2147483647 - max(pos) OVER (PARTITION BY ring_id) ELSE 0 END AS owned
@@ -291,3 +311,8 @@ SHARD_LOAD_HOURLY_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS window_start, node, count(*) AS cnt
 FROM {_PRIMARY_PLACED} WHERE key IS NOT NULL GROUP BY 1, 2
 """
+
+CLIENT_LOAD_PER_NODE_SQL = f"""
+WITH c AS (SELECT node, client, count(*) AS cnt FROM {_PRIMARY_PLACED} WHERE key IS NOT NULL GROUP BY 1, 2)
+SELECT node, client, cnt, cnt / sum(cnt) OVER (PARTITION BY node) AS share FROM c
+"""

@@ -68,12 +68,12 @@ MERGE_COUNTS_SQL = f"SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM ({_DUCK_T
 
 
 def _word_count_upsert_sql() -> str:
-    from tallyring.plans.words import WORD_ROWS_SQL
+    from tallyring.plans.words import DUCKDB_WORD_ROWS
 
     return f"""
 SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM (
   SELECT word, cnt FROM ({_DUCK_TALLIES})
-  UNION ALL SELECT word, 1 FROM ({WORD_ROWS_SQL}))
+  UNION ALL SELECT word, 1 FROM ({DUCKDB_WORD_ROWS}))
 GROUP BY 1
 """
 

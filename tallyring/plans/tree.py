@@ -27,17 +27,17 @@ EARLIER = 1
 def snapshot(spark: SparkSession, tables: str, snapshot_id: int = CURRENT, columns: list[str] | None = None) -> DataFrame:
     cols = columns or T.TREE_COLUMNS
     nodes = table(spark, tables, "znodes").filter(F.col("snapshot_id") == snapshot_id)
-    return nodes.select(*cols).dropDuplicates(["path"])
+    return nodes.select(*cols).distinct()
 
 
 def tree_requests(spark: SparkSession, tables: str, op: str) -> DataFrame:
     reqs = table(spark, tables, "znode_requests").filter(F.col("op") == op)
-    return reqs.select("req_id", "session_id", "path", "data", "expected_version").dropDuplicates(["req_id"])
+    return reqs.select("req_id", "session_id", "path", "data", "expected_version").distinct()
 
 
 def changes(spark: SparkSession, tables: str) -> DataFrame:
     log = table(spark, tables, "znode_changes")
-    return log.select("seq", "path", "op", "data", "version", "logged_at").dropDuplicates(["seq"])
+    return log.select("seq", "path", "op", "data", "version", "logged_at").distinct()
 
 
 def write_tree_result(tree: DataFrame, rejected: DataFrame | None, out_dir: str) -> None:
@@ -162,7 +162,7 @@ def ephemeral_by_session(spark: SparkSession, tables: str) -> DataFrame:
 def request_summary(spark: SparkSession, tables: str) -> DataFrame:
     """``session_id, op, requests, first_at, last_at`` per session and operation."""
     reqs = table(spark, tables, "znode_requests").select("req_id", "session_id", "op", "issued_at")
-    return reqs.dropDuplicates(["req_id"]).groupBy("session_id", "op").agg(
+    return reqs.distinct().groupBy("session_id", "op").agg(
         F.count(F.lit(1)).alias("requests"),
         F.min("issued_at").alias("first_at"),
         F.max("issued_at").alias("last_at"),
@@ -171,7 +171,7 @@ def request_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def request_path_check(spark: SparkSession, tables: str) -> DataFrame:
     """``req_id, path, problem`` for every request whose path is invalid."""
-    reqs = table(spark, tables, "znode_requests").select("req_id", "path").dropDuplicates(["req_id"])
+    reqs = table(spark, tables, "znode_requests").select("req_id", "path").distinct()
     return reqs.select("req_id", "path", path_problem("path").alias("problem")).filter(
         F.col("problem").isNotNull()
     )

@@ -42,7 +42,7 @@ DUCKDB_FOLD = (
 )
 
 # DuckDB: the de-duplicated lines and their case-folded words, one row per word.
-WORD_ROWS_SQL = """
+DUCKDB_WORD_ROWS = """
 SELECT line_id, path, line_no, landed_at, {fold} AS word
 FROM (
   SELECT *, unnest(regexp_extract_all(
@@ -53,7 +53,7 @@ FROM (
 """.format(fold=DUCKDB_FOLD.format(x="w"))
 
 WORD_COUNT_SQL = f"""
-SELECT word, count(*) AS cnt FROM ({WORD_ROWS_SQL}) GROUP BY 1 ORDER BY 1
+SELECT word, count(*) AS cnt FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1 ORDER BY 1
 """
 
 
@@ -227,10 +227,10 @@ def approx_top_words(spark: SparkSession, tables: str, k: int = 100) -> DataFram
 # DuckDB test SQL for the exact word jobs. Each states the job's result over the
 # raw tables, independently of the Spark code above.
 
-_COUNTS = f"(SELECT word, count(*) AS cnt FROM ({WORD_ROWS_SQL}) GROUP BY 1)"
-_FILE_COUNTS = f"(SELECT path, word, count(*) AS cnt FROM ({WORD_ROWS_SQL}) GROUP BY 1, 2)"
+_COUNTS = f"(SELECT word, count(*) AS cnt FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1)"
+_FILE_COUNTS = f"(SELECT path, word, count(*) AS cnt FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1, 2)"
 # DuckDB: one row per de-duplicated line with its array of case-folded words.
-LINE_WORDS_SQL = """
+DUCKDB_LINE_WORDS = """
 SELECT line_id, list_transform(regexp_extract_all(
          CASE WHEN line_no = 1 THEN regexp_replace(value, '^' || chr(65279), '') ELSE value END,
          '[^ \\t\\n\\r\\f]+'), lambda w: {fold}) AS ws
@@ -246,12 +246,12 @@ FROM {_COUNTS} QUALIFY rank <= 100
 WORD_COUNT_BY_FILE_SQL = f"SELECT path, word, cnt FROM {_FILE_COUNTS}"
 
 DOCUMENT_FREQUENCY_SQL = f"""
-SELECT word, count(DISTINCT path) AS files FROM ({WORD_ROWS_SQL}) GROUP BY 1
+SELECT word, count(DISTINCT path) AS files FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1
 """
 
 INVERTED_INDEX_SQL = f"""
 SELECT word, list_sort(list(DISTINCT path)) AS paths, count(DISTINCT line_id) AS lines
-FROM ({WORD_ROWS_SQL}) GROUP BY 1
+FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1
 """
 
 TFIDF_TOP_TERMS_SQL = f"""
@@ -274,12 +274,12 @@ FROM {_FILE_COUNTS} QUALIFY rank <= 5
 
 BIGRAM_COUNT_SQL = f"""
 SELECT ws[i] AS first, ws[i + 1] AS second, count(*) AS cnt
-FROM ({LINE_WORDS_SQL}), range(1, len(ws)) r(i)
+FROM ({DUCKDB_LINE_WORDS}), range(1, len(ws)) r(i)
 GROUP BY 1, 2
 """
 
 WORD_COOCCURRENCE_SQL = f"""
-WITH d AS (SELECT line_id, list_sort(list_distinct(ws)) AS ws FROM ({LINE_WORDS_SQL})),
+WITH d AS (SELECT line_id, list_sort(list_distinct(ws)) AS ws FROM ({DUCKDB_LINE_WORDS})),
      p AS (SELECT ws, unnest(range(1, len(ws))) AS i FROM d)
 SELECT w1, w2, count(*) AS lines
 FROM (SELECT ws[i] AS w1, unnest(ws[i + 1:]) AS w2 FROM p)
@@ -305,7 +305,7 @@ FROM forms GROUP BY 1 HAVING count(*) >= 2
 """.format(fold=DUCKDB_FOLD.format(x="form"))
 
 VOCABULARY_FIRST_SEEN_SQL = f"""
-WITH wd AS (SELECT DISTINCT word, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM ({WORD_ROWS_SQL})),
+WITH wd AS (SELECT DISTINCT word, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM ({DUCKDB_WORD_ROWS})),
      firsts AS (SELECT word, min(day) AS day FROM wd GROUP BY 1)
 SELECT day, count(*) AS words,
        CAST((SELECT count(*) FROM firsts f WHERE f.day = wd.day) AS BIGINT) AS new_words

@@ -26,12 +26,15 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], recursive: bool =
 
 
 def distinct_lines(lines: DataFrame, columns: Sequence[str] | None = None, key: str = "line_id") -> DataFrame:
-    """One row per ``key``, keeping only ``columns`` (all when None).
+    """One row per ``key``, keeping only ``key`` and ``columns`` (all when None).
 
-    Projecting first means the de-duplicating shuffle carries only the columns
-    the job needs; partial de-duplication runs before the shuffle.
+    Rows sharing ``key`` are redelivered copies, so a ``distinct`` over the
+    projected columns keeps exactly one of them. It plans as a hash aggregate
+    (partial de-duplication before the shuffle, no sort), where a keyed
+    ``dropDuplicates`` would sort every row because its string columns cannot
+    live in a hash-aggregation buffer. Projecting first keeps the shuffle narrow.
     """
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         lines = lines.select(*keep)
-    return lines.dropDuplicates([key])
+    return lines.distinct()

@@ -56,12 +56,12 @@ def windowed_word_counts(spark: SparkSession, tables: str, out_dir: str | None =
 
 
 def _sql() -> tuple[str, str]:
-    from tallyring.plans.words import WORD_ROWS_SQL
+    from tallyring.plans.words import DUCKDB_WORD_ROWS
 
-    totals = f"SELECT word, count(*) AS cnt FROM ({WORD_ROWS_SQL}) GROUP BY 1"
+    totals = f"SELECT word, count(*) AS cnt FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1"
     hourly = (
         "SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS window_start, word, count(*) AS cnt "
-        f"FROM ({WORD_ROWS_SQL}) GROUP BY 1, 2"
+        f"FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1, 2"
     )
     return totals, hourly
 

@@ -17,6 +17,7 @@ from tallyring.sources.sinks import append_lines, write_kv_text, write_tuple_tex
 
 @pytest.fixture()
 def landing(scratch_dir):
+    # Made-up files for the test, including deliberately malformed UTF-8 and GBK bytes.
     root = os.path.join(scratch_dir, "landing")
     os.makedirs(os.path.join(root, "sub"))
     files = {

@@ -3,7 +3,7 @@ on the small scale tables and on the odd tables (NULLs, repeated rows, repeated
 
 from __future__ import annotations
 
-import os
+import inspect
 
 import pytest
 
@@ -25,7 +25,8 @@ def _pairs():
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
-                if hasattr(mod, name):
+                job = getattr(mod, name, None)
+                if job is not None and list(inspect.signature(job).parameters)[:2] == ["spark", "tables"]:
                     yield pytest.param(getattr(mod, name), getattr(mod, attr), name, id=f"{mod.__name__.split('.')[-1]}.{name}")
 
 

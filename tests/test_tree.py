@@ -28,6 +28,7 @@ def rejected(df):
 
 
 def test_session_of_batches(spark):
+    # Paths and payloads are made up for the test.
     empty = tree_of(spark, [])
     t, rej = T.insert_paths(empty, reqs(spark, [
         (1, "/testWatch", "1234", None),
