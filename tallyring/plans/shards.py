@@ -9,7 +9,7 @@ per-key counts meet the ring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyring.functions.hashing import ring_hash
@@ -43,14 +43,13 @@ def _lookup(spark: SparkSession, tables: str, names: list[str] | None) -> tuple[
     return RingLookup(ring, sizes=sizes), nodes.select("ring_id", "ring_name").distinct()
 
 
-def _key_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """``key, key_hash, requests`` for every non-NULL key, hashed once per key."""
-    per_key = (
-        requests(spark, tables, ["key"])
-        .filter(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+def _key_counts(spark: SparkSession, tables: str, keep_null: bool = False) -> DataFrame:
+    """``key, key_hash, requests`` per key, hashed once per key (the NULL key,
+    when kept, gets a NULL hash and so no node)."""
+    per_key = requests(spark, tables, ["key"])
+    if not keep_null:
+        per_key = per_key.filter(F.col("key").isNotNull())
+    per_key = per_key.groupBy("key").agg(F.count(F.lit(1)).alias("requests"))
     return per_key.withColumn("key_hash", ring_hash("key"))
 
 
@@ -69,16 +68,8 @@ def assign_shards(spark: SparkSession, tables: str, ring_name: str = PRIMARY) ->
 def shard_balance(spark: SparkSession, tables: str, ring_name: str = PRIMARY) -> DataFrame:
     """``node, cnt``: distinct requests per physical node; NULL keys under node NULL."""
     lookup, _ = _lookup(spark, tables, [ring_name])
-    placed = lookup.assign(_key_counts(spark, tables))
-    per_node = placed.groupBy("node").agg(F.sum("requests").cast("bigint").alias("cnt"))
-    null_keys = (
-        requests(spark, tables, ["key"])
-        .filter(F.col("key").isNull())
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .filter(F.col("cnt") > 0)
-        .select(F.lit(None).cast("string").alias("node"), "cnt")
-    )
-    return per_node.unionByName(null_keys)
+    placed = lookup.assign(_key_counts(spark, tables, keep_null=True))
+    return placed.groupBy("node").agg(F.sum("requests").cast("bigint").alias("cnt"))
 
 
 def distinct_keys_per_node(spark: SparkSession, tables: str, ring_name: str = PRIMARY) -> DataFrame:
@@ -125,12 +116,16 @@ def hot_keys_per_node(spark: SparkSession, tables: str, k: int = 3, ring_name: s
 
 
 def shard_balance_by_ring(spark: SparkSession, tables: str) -> DataFrame:
-    """``ring_id, node, cnt, share`` for every configured ring (NULL keys left out)."""
+    """``ring_id, node, cnt, share`` for every configured ring (NULL keys left out).
+
+    Every non-NULL key lands on exactly one node of each ring, so a ring's node
+    counts add up to the request total; the share divides by that sum, taken
+    over the small per-node result rather than by a second pass over the keys.
+    """
     lookup, _ = _lookup(spark, tables, None)
-    keys = _key_counts(spark, tables)
-    total = keys.select(F.sum("requests")).scalar()
-    placed = lookup.assign(keys)
+    placed = lookup.assign(_key_counts(spark, tables))
     per_node = placed.groupBy("ring_id", "node").agg(F.sum("requests").cast("bigint").alias("cnt"))
+    total = F.sum("cnt").over(Window.partitionBy("ring_id"))
     return per_node.select("ring_id", "node", "cnt", (F.col("cnt") / total).alias("share"))
 
 

@@ -92,7 +92,10 @@ def tfidf_top_terms(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     tf = occurrences in the file / words in the file; df = files holding the word;
     tfidf = tf * ln(N / df) with N the number of files that have words.
     """
-    per_file = count_by_key(_words(spark, tables, ["path"]), ["path", "word"])
+    # Per-file counts feed three aggregates and the scores: compute them once and
+    # cut the lineage (a checkpoint in the shared folder) instead of re-reading
+    # and re-tokenizing the lines for each use.
+    per_file = count_by_key(_words(spark, tables, ["path"]), ["path", "word"]).checkpoint()
     file_words = per_file.groupBy("path").agg(F.sum("cnt").alias("file_words"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = file_words.select(F.count(F.lit(1))).scalar()
@@ -150,7 +153,8 @@ def vocabulary_first_seen(spark: SparkSession, tables: str) -> DataFrame:
     """``day, words, new_words``: distinct words per UTC landing day, and those seen first that day."""
     lines = text_lines(spark, tables, ["line_no", "value", "landed_at"])
     per_day = word_rows(lines.withColumn("day", utc_date("landed_at")), keep=["day"])
-    word_days = per_day.select("word", "day").distinct()
+    # Used twice below: computed once, lineage cut.
+    word_days = per_day.select("word", "day").distinct().checkpoint()
     words = word_days.groupBy("day").agg(F.count(F.lit(1)).alias("words"))
     firsts = word_days.groupBy("word").agg(F.min("day").alias("day"))
     new = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
