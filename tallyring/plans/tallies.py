@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyring.operators.counts import merge_counts as sum_counts
-from tallyring.plans.words import word_count
+from tallyring.plans.words import DUCKDB_WORD_ROWS, word_count
 from tallyring.session import table
 
 # word, then a tab, then only ASCII digits up to the end of the value.
@@ -67,15 +67,9 @@ FROM tally_lines WHERE regexp_full_match(value, '(?s)(.*)\\t([0-9]+)')
 MERGE_COUNTS_SQL = f"SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM ({_DUCK_TALLIES}) GROUP BY 1"
 
 
-def _word_count_upsert_sql() -> str:
-    from tallyring.plans.words import DUCKDB_WORD_ROWS
-
-    return f"""
+WORD_COUNT_UPSERT_SQL = f"""
 SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM (
   SELECT word, cnt FROM ({_DUCK_TALLIES})
   UNION ALL SELECT word, 1 FROM ({DUCKDB_WORD_ROWS}))
 GROUP BY 1
 """
-
-
-WORD_COUNT_UPSERT_SQL = _word_count_upsert_sql()

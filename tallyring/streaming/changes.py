@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyring.functions.paths import last_segment, parent_path
 from tallyring.operators.tree import TREE_COLUMNS
-from tallyring.plans.tree import EARLIER, snapshot
+from tallyring.plans.tree import EARLIER, REPLAY_CHANGE_LOG_SQL, snapshot
 from tallyring.session import new_run_dir, table
 from tallyring.streaming.runner import latest_rows, named_table_stream, run_append, run_updates
 
@@ -217,10 +217,4 @@ FROM {_LOG} GROUP BY 1, 2
 """
 
 
-def _tree_sql() -> str:
-    from tallyring.plans.tree import REPLAY_CHANGE_LOG_SQL
-
-    return REPLAY_CHANGE_LOG_SQL
-
-
-MAINTAIN_TREE_STREAM_SQL = _tree_sql()
+MAINTAIN_TREE_STREAM_SQL = REPLAY_CHANGE_LOG_SQL

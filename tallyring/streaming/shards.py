@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyring.functions.hashing import ring_hash
 from tallyring.operators.ring import RingLookup, resolve_ring
-from tallyring.plans.shards import PRIMARY, ring_config
+from tallyring.plans.shards import PRIMARY, SHARD_BALANCE_SQL, ring_config
 from tallyring.session import new_run_dir
 from tallyring.streaming.runner import latest_rows, named_table_stream, run_updates
 
@@ -34,11 +34,5 @@ def shard_load_stream(spark: SparkSession, tables: str, out_dir: str | None = No
     return latest_rows(spark, f"{out_dir}/updates", ["node"], ["cnt"])
 
 
-def _sql() -> str:
-    from tallyring.plans.shards import SHARD_BALANCE_SQL
-
-    return SHARD_BALANCE_SQL
-
-
 # DuckDB test SQL: the final per-node counts equal the batch shard balance.
-SHARD_LOAD_STREAM_SQL = _sql()
+SHARD_LOAD_STREAM_SQL = SHARD_BALANCE_SQL

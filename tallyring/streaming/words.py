@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyring.operators.words import word_rows
+from tallyring.plans.words import DUCKDB_WORD_ROWS
 from tallyring.session import new_run_dir
 from tallyring.streaming.runner import latest_rows, named_table_stream, run_updates
 
@@ -55,16 +56,10 @@ def windowed_word_counts(spark: SparkSession, tables: str, out_dir: str | None =
     return latest_rows(spark, f"{out_dir}/updates", ["window_start", "word"], ["cnt"])
 
 
-def _sql() -> tuple[str, str]:
-    from tallyring.plans.words import DUCKDB_WORD_ROWS
-
-    totals = f"SELECT word, count(*) AS cnt FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1"
-    hourly = (
-        "SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS window_start, word, count(*) AS cnt "
-        f"FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1, 2"
-    )
-    return totals, hourly
-
-
 # DuckDB test SQL: the final result of each stream over the whole table.
-WORD_COUNT_STREAM_SQL, WINDOWED_WORD_COUNTS_SQL = _sql()
+WORD_COUNT_STREAM_SQL = f"SELECT word, count(*) AS cnt FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1"
+
+WINDOWED_WORD_COUNTS_SQL = (
+    "SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS window_start, word, count(*) AS cnt "
+    f"FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1, 2"
+)

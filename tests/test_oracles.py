@@ -16,7 +16,7 @@ from tallyring.streaming import words as word_streams
 MODULES = [words, fields, tallies, shards, tree, files, word_streams, shard_streams, change_streams]
 # Jobs whose full result is large; they are checked on the smallest tables only.
 HEAVY = {"word_cooccurrence"}
-# Results whose row order is part of the contract.
+# Results whose row order is part of what the job returns.
 ORDERED = {"word_count", "token_frequency"}
 
 
