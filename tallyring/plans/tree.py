@@ -182,6 +182,13 @@ def replay_change_log(spark: SparkSession, tables: str) -> DataFrame:
     return T.replay_changes(snapshot(spark, tables, EARLIER), changes(spark, tables))
 
 
+def run_replay_change_log(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
+    """Write the replayed tree as a new stored tree table at ``out_dir`` in one job
+    (a single commit: readers see the old table or the whole new one) and return it."""
+    replay_change_log(spark, tables).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def hot_paths(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """``rank, path, changes, last_at``: the ``k`` most often changed paths."""
     per_path = changes(spark, tables).groupBy("path").agg(
