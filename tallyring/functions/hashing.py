@@ -68,3 +68,10 @@ def ring_hash(c: Column | str) -> Column:
 
     h = F.aggregate(chars, F.lit(FNV_OFFSET_BASIS).cast("bigint"), step, _mix)
     return F.when(s.isNotNull(), h)
+
+
+def vnode_owner(label: Column | str) -> Column:
+    """The physical node of a virtual-node label (``<node>vn<replica>``): the label
+    without its final ``vn`` + digits suffix, so ``svn1vn3`` gives ``svn1``."""
+    c = F.col(label) if isinstance(label, str) else label
+    return F.regexp_replace(c, "vn[0-9]+\\z", "")

@@ -80,3 +80,11 @@ def preview(df: DataFrame, n: int = 20, truncate: int = 20) -> DataFrame:
         ).otherwise(text)
         cols.append(short.alias(name))
     return df.limit(n).select(*cols)
+
+
+def to_pairs(df: DataFrame, key: str, value: str | None = None, swap: bool = False) -> DataFrame:
+    """A ``key, value`` pair projection: a weight of 1 when ``value`` is None, or the
+    two columns swapped (``value, key``) when ``swap`` is set."""
+    if value is None:
+        return df.select(F.col(key), F.lit(1).cast("bigint").alias("value"))
+    return df.select(value, key) if swap else df.select(key, value)

@@ -31,6 +31,30 @@ def read_binary_files(spark: SparkSession, path: str, recursive: bool = True) ->
     )
 
 
+def ingest_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
+    """Land every visible file under ``src`` byte for byte as a table at ``dest``
+    (fails if ``dest`` exists) and return the landed table."""
+    land_files(visible_files(read_binary_files(spark, src)), dest)
+    return spark.read.parquet(dest)
+
+
+def read_files(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
+    """``path, length, text``: each visible file's whole contents as text.
+
+    UTF-8 and GBK replace each malformed sequence with U+FFFD; other charsets
+    Spark knows (ISO-8859-1, UTF-16 and so on) use Spark's ``decode``.
+    """
+    files = visible_files(read_binary_files(spark, path))
+    name = charset.upper().replace("_", "-")
+    if name in ("UTF-8", "UTF8"):
+        text = decode_utf8("content")
+    elif name == "GBK":
+        text = decode_gbk("content")
+    else:
+        text = F.decode("content", charset)
+    return files.select("path", "length", text.alias("text"))
+
+
 def is_hidden(path: Column | str) -> Column:
     p = F.col(path) if isinstance(path, str) else path
     return p.rlike(HIDDEN_SEGMENT)

@@ -126,3 +126,15 @@ def test_append_keeps_existing_files(spark, scratch_dir):
     after = {n: open(os.path.join(out, n), "rb").read() for n in os.listdir(out)}
     assert all(after[n] == b for n, b in before.items())
     assert sorted(r.value for r in read_lines(spark, out).collect()) == ["four", "one", "three", "two"]
+
+
+def test_ingest_and_read_files(spark, landing, scratch_dir):
+    root, files = landing
+    landed = fs.ingest_files(spark, root, os.path.join(scratch_dir, "ingested"))
+    assert landed.count() == sum(1 for k, v in files.items() if not re.search(r"(^|/)[_.]", k) and v)
+    texts = {os.path.relpath(r.path.replace("file:", ""), root): r.text for r in fs.read_files(spark, root).collect()}
+    assert texts["bad"] == "a�b"
+    gbk = {os.path.relpath(r.path.replace("file:", ""), root): r.text for r in fs.read_files(spark, root, "GBK").collect()}
+    assert gbk["cn.gbk.txt"].startswith("你好")
+    latin = {os.path.relpath(r.path.replace("file:", ""), root): r.text for r in fs.read_files(spark, root, "ISO-8859-1").collect()}
+    assert latin["bad"] == "aÿb"

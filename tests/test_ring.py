@@ -145,3 +145,10 @@ def test_empty_ring_is_an_error(spark):
     empty = build_ring(nodes_df(spark, ["x"], replicas=0))
     with pytest.raises(ValueError):
         RingLookup(empty)
+
+
+def test_vnode_owner(spark):
+    from tallyring.functions.hashing import vnode_owner
+
+    df = spark.createDataFrame([("svn1vn3",), ("192.168.1.2:6379vn100",), ("hostvn12vn7",), (None,)], "v string")
+    assert [r[0] for r in df.select(vnode_owner("v")).collect()] == ["svn1", "192.168.1.2:6379", "hostvn12", None]

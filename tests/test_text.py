@@ -82,3 +82,11 @@ def test_counts_do_not_depend_on_partitioning(spark, sf0001):
     assert a == b
     total = lines.select(F.sum(F.size(line_words("value", "line_no")))).first()[0]
     assert sum(c for _, c in a) == total
+
+
+def test_to_pairs(spark):
+    from tallyring.operators.counts import to_pairs
+
+    df = spark.createDataFrame([("a", 3)], "word string, cnt long")
+    assert [tuple(r) for r in to_pairs(df, "word").collect()] == [("a", 1)]
+    assert [tuple(r) for r in to_pairs(df, "word", "cnt", swap=True).collect()] == [(3, "a")]
