@@ -35,9 +35,13 @@ def tree_requests(spark: SparkSession, tables: str, op: str) -> DataFrame:
     return reqs.select("req_id", "session_id", "path", "data", "expected_version").distinct()
 
 
-def changes(spark: SparkSession, tables: str) -> DataFrame:
+CHANGE_COLUMNS = ["seq", "path", "op", "data", "version", "logged_at"]
+
+
+def changes(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """The change log, one row per ``seq`` (redelivered copies dropped)."""
     log = table(spark, tables, "znode_changes")
-    return log.select("seq", "path", "op", "data", "version", "logged_at").distinct()
+    return log.select(*(columns or CHANGE_COLUMNS)).distinct()
 
 
 def write_tree_result(tree: DataFrame, rejected: DataFrame | None, out_dir: str) -> None:
@@ -227,6 +231,29 @@ def session_notifications(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+
+def changes_per_session(spark: SparkSession, tables: str) -> DataFrame:
+    """``session_id, changes, creates, updates, deletes, paths, first_at, last_at``:
+    which sessions write to the tree, how, over how many distinct paths and when."""
+    log = changes(spark, tables, ["seq", "session_id", "path", "op", "logged_at"])
+    per_path = log.groupBy("session_id", "path").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("op") == "create").alias("c"),
+        F.count_if(F.col("op") == "update").alias("u"),
+        F.count_if(F.col("op") == "delete").alias("d"),
+        F.min("logged_at").alias("lo"),
+        F.max("logged_at").alias("hi"),
+    )
+    return per_path.groupBy("session_id").agg(
+        F.sum("n").cast("bigint").alias("changes"),
+        F.sum("c").cast("bigint").alias("creates"),
+        F.sum("u").cast("bigint").alias("updates"),
+        F.sum("d").cast("bigint").alias("deletes"),
+        F.count(F.lit(1)).alias("paths"),
+        F.min("lo").alias("first_at"),
+        F.max("hi").alias("last_at"),
+    )
+
 # DuckDB test SQL for the tree jobs, stated over the raw tables.
 
 _TREE = "(SELECT DISTINCT ON (path) path, data, version FROM znodes WHERE snapshot_id = {s})"
@@ -395,3 +422,12 @@ FROM (SELECT DISTINCT session_id, path FROM watches WHERE kind = 'data') w
 LEFT JOIN {_CHANGES} c ON c.path = w.path
 GROUP BY 1
 """
+
+CHANGES_PER_SESSION_SQL = f"""
+SELECT session_id, count(*) AS changes,
+       count(*) FILTER (WHERE op = 'create') AS creates,
+       count(*) FILTER (WHERE op = 'update') AS updates,
+       count(*) FILTER (WHERE op = 'delete') AS deletes,
+       count(DISTINCT path) AS paths, min(logged_at) AS first_at, max(logged_at) AS last_at
+FROM {_CHANGES} GROUP BY 1
+"""
