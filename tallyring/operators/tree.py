@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyring.functions.paths import (
     ROOT,
+    depth,
     is_valid_path,
     last_segment,
     parent_path,
@@ -211,8 +212,6 @@ def diff_children(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def subtree_sizes(tree: DataFrame) -> DataFrame:
     """``path, depth, children, descendants`` for every node and the root."""
-    from tallyring.functions.paths import depth
-
     paths = tree.select("path").unionByName(tree.sparkSession.range(1).select(F.lit(ROOT).alias("path")))
     kids = tree.groupBy(parent_path("path").alias("path")).agg(F.count(F.lit(1)).alias("children"))
     desc = (
