@@ -15,7 +15,7 @@ from tallyring.functions.paths import last_segment, parent_path
 from tallyring.operators.tree import TREE_COLUMNS
 from tallyring.plans.tree import EARLIER, REPLAY_CHANGE_LOG_SQL, snapshot
 from tallyring.session import new_run_dir, table
-from tallyring.streaming.runner import latest_rows, named_table_stream, run_append, run_updates
+from tallyring.streaming.runner import latest_rows, named_table_stream, read_output, run_append, run_updates
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
@@ -78,8 +78,9 @@ def _notification_run(spark, tables, out_dir, job, build):
     out_dir = out_dir or new_run_dir(spark, job)
     log = named_table_stream(spark, tables, "znode_changes")
     watches = table(spark, tables, "watches").select("session_id", "path", "kind")
-    run_append(build(log, watches), f"{out_dir}/events", f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/events")
+    events = build(log, watches)
+    run_append(events, f"{out_dir}/events", f"{out_dir}/checkpoint")
+    return read_output(spark, f"{out_dir}/events", events.schema)
 
 
 def watch_paths(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -96,9 +97,10 @@ def changes_per_path_hourly(spark: SparkSession, tables: str, out_dir: str | Non
     """Stream the change log to completion; return hourly per-path change counts."""
     out_dir = out_dir or new_run_dir(spark, "changes_per_path_hourly")
     log = named_table_stream(spark, tables, "znode_changes")
-    run_updates(hourly_path_changes(log), f"{out_dir}/updates", f"{out_dir}/checkpoint")
+    counts = hourly_path_changes(log)
+    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
     return latest_rows(
-        spark, f"{out_dir}/updates", ["window_start", "path"], ["creates", "updates", "deletes"]
+        spark, f"{out_dir}/updates", ["window_start", "path"], ["creates", "updates", "deletes"], counts.schema
     )
 
 

@@ -18,9 +18,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def table_stream(
@@ -93,9 +95,29 @@ def run_updates(
     return _finish(writer.start(), wait)
 
 
-def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the highest micro-batch of an update stream."""
-    updates = spark.read.parquet(out_dir)
+def read_output(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The rows a stream wrote to ``out_dir``; a stream whose source had no rows
+    writes nothing, which reads as an empty table of ``schema``."""
+    try:
+        return spark.read.parquet(out_dir)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_rows(
+    spark: SparkSession,
+    out_dir: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Per key, the values written by the highest micro-batch of an update stream
+    (``schema``: the stream's output schema, for a stream that wrote nothing)."""
+    if schema is not None:
+        schema = StructType([*schema.fields, StructField("batch_id", LongType(), False)])
+    updates = read_output(spark, out_dir, schema)
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_v")
     )

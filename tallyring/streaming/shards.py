@@ -30,8 +30,9 @@ def shard_load_stream(spark: SparkSession, tables: str, out_dir: str | None = No
     ring, sizes = resolve_ring(ring_config(spark, tables, [ring_name]))
     lookup = RingLookup(ring, sizes=sizes)
     requests = named_table_stream(spark, tables, "routing_keys")
-    run_updates(running_shard_load(requests, lookup), f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return latest_rows(spark, f"{out_dir}/updates", ["node"], ["cnt"])
+    counts = running_shard_load(requests, lookup)
+    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
+    return latest_rows(spark, f"{out_dir}/updates", ["node"], ["cnt"], counts.schema)
 
 
 # DuckDB test SQL: the final per-node counts equal the batch shard balance.

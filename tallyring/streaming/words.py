@@ -44,16 +44,18 @@ def word_count_stream(spark: SparkSession, tables: str, out_dir: str | None = No
     """Run the running word count over ``text_lines`` to completion; return ``word, cnt``."""
     out_dir = out_dir or new_run_dir(spark, "word_count_stream")
     lines = named_table_stream(spark, tables, "text_lines")
-    run_updates(running_word_counts(lines), f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return latest_rows(spark, f"{out_dir}/updates", ["word"], ["cnt"])
+    counts = running_word_counts(lines)
+    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
+    return latest_rows(spark, f"{out_dir}/updates", ["word"], ["cnt"], counts.schema)
 
 
 def windowed_word_counts(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Run the hourly word count over ``text_lines``; return ``window_start, word, cnt``."""
     out_dir = out_dir or new_run_dir(spark, "windowed_word_counts")
     lines = named_table_stream(spark, tables, "text_lines")
-    run_updates(hourly_word_counts(lines), f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return latest_rows(spark, f"{out_dir}/updates", ["window_start", "word"], ["cnt"])
+    counts = hourly_word_counts(lines)
+    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
+    return latest_rows(spark, f"{out_dir}/updates", ["window_start", "word"], ["cnt"], counts.schema)
 
 
 # DuckDB test SQL: the final result of each stream over the whole table.

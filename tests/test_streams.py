@@ -67,3 +67,18 @@ def test_stored_tree_ignores_late_lower_seq(spark, sf0001, scratch_dir):
     log = spark.read.parquet(os.path.join(sf0001, "znode_changes.parquet")).dropDuplicates(["seq"])
     expected = replay_changes(start, log)
     assert sorted(map(repr, tree.current().collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_streams_over_empty_sources(spark, sf0001, scratch_dir):
+    from tallyring.streaming import changes as change_streams
+    from tallyring.streaming import words as word_streams
+
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    for name in ("text_lines", "znode_changes", "watches", "znodes"):
+        t = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        pq.write_table(t.slice(0, 0) if name in ("text_lines", "znode_changes") else t, os.path.join(folder, f"{name}.parquet"))
+    assert word_streams.word_count_stream(spark, folder).count() == 0
+    assert change_streams.watch_paths(spark, folder).count() == 0
+    start = spark.read.parquet(os.path.join(sf0001, "znodes.parquet")).filter("snapshot_id = 1").select("path").distinct()
+    assert change_streams.maintain_tree_stream(spark, folder).count() == start.count()
