@@ -145,15 +145,8 @@ def ring_rebalance_moves(
     spark: SparkSession, tables: str, before: str = PRIMARY, after: str = GROWN
 ) -> DataFrame:
     """``from_node, to_node, cnt``: requests whose node changes when ``before`` becomes ``after``."""
-    lookup, names = _lookup(spark, tables, [before, after])
-    placed = lookup.assign(_key_counts(spark, tables)).join(F.broadcast(names), "ring_id")
-    both = placed.groupBy("key").agg(
-        F.first("requests").alias("requests"),
-        F.max(F.when(F.col("ring_name") == before, F.col("node"))).alias("from_node"),
-        F.max(F.when(F.col("ring_name") == after, F.col("node"))).alias("to_node"),
-    )
-    moved = both.filter(~F.col("from_node").eqNullSafe(F.col("to_node")))
-    return moved.groupBy("from_node", "to_node").agg(F.sum("requests").cast("bigint").alias("cnt"))
+    moves = ring_key_moves(spark, tables, before, after)
+    return moves.groupBy("from_node", "to_node").agg(F.sum("requests").cast("bigint").alias("cnt"))
 
 
 def shard_load_hourly(spark: SparkSession, tables: str, ring_name: str = PRIMARY) -> DataFrame:
@@ -190,6 +183,23 @@ def client_load_per_node(spark: SparkSession, tables: str, ring_name: str = PRIM
         "node", "client", "cnt", (F.col("cnt") / F.col("node_cnt")).alias("share")
     )
 
+
+def ring_key_moves(spark: SparkSession, tables: str, before: str = PRIMARY, after: str = GROWN) -> DataFrame:
+    """``key, requests, from_node, to_node``: every distinct non-NULL key whose node
+    changes when ring ``before`` becomes ring ``after``, with its request count,
+    as a migration list (the per-key form of :func:`ring_rebalance_moves`)."""
+    lookup, names = _lookup(spark, tables, [before, after])
+    ids = {r["ring_name"]: r["ring_id"] for r in names.collect()}
+    placed = lookup.assign(_key_counts(spark, tables))
+    both = placed.groupBy("key").agg(
+        F.first("requests").alias("requests"),
+        F.max(F.when(F.col("ring_id") == ids.get(before), F.col("node"))).alias("from_node"),
+        F.max(F.when(F.col("ring_id") == ids.get(after), F.col("node"))).alias("to_node"),
+    )
+    return both.filter(~F.col("from_node").eqNullSafe(F.col("to_node"))).select(
+        "key", F.col("requests").cast("bigint").alias("requests"), "from_node", "to_node"
+    )
+
 # DuckDB test SQL. The ring hash is written out in DuckDB's dialect (list_transform
 # over a one-element list binds an intermediate value to a name), collisions are
 # resolved by a recursive query that lets every point compete again each round,
@@ -311,3 +321,14 @@ CLIENT_LOAD_PER_NODE_SQL = f"""
 WITH c AS (SELECT node, client, count(*) AS cnt FROM {_PRIMARY_PLACED} WHERE key IS NOT NULL GROUP BY 1, 2)
 SELECT node, client, cnt, cnt / sum(cnt) OVER (PARTITION BY node) AS share FROM c
 """
+
+RING_KEY_MOVES_SQL = f"""
+WITH p AS (SELECT * FROM {_duck_assign("ring_name IN ('primary', 'grown')", f"(SELECT * FROM {_REQUESTS} WHERE key IS NOT NULL)")}),
+     n AS (SELECT DISTINCT ring_id, ring_name FROM ring_nodes),
+     b AS (SELECT key, request_id,
+                  max(node) FILTER (WHERE ring_name = 'primary') AS from_node,
+                  max(node) FILTER (WHERE ring_name = 'grown') AS to_node
+           FROM p JOIN n USING (ring_id) GROUP BY 1, 2)
+SELECT key, count(*) AS requests, min(from_node) AS from_node, min(to_node) AS to_node
+FROM b WHERE from_node IS DISTINCT FROM to_node GROUP BY 1
+"""
