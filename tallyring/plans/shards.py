@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyring.functions.hashing import ring_hash
 from tallyring.functions.timefn import utc_hour_start
 from tallyring.operators.counts import top_k_per_group
-from tallyring.operators.ring import RingLookup, build_ring as resolve_ring, ring_arcs
-from tallyring.operators.ring import resolve_ring as resolve_ring_with_sizes
+from tallyring.operators import ring as ring_ops
+from tallyring.operators.ring import RingLookup, resolve_ring, ring_arcs
 from tallyring.session import table
 
 PRIMARY = "primary"
@@ -39,7 +39,7 @@ def requests(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
 
 def _lookup(spark: SparkSession, tables: str, names: list[str] | None) -> tuple[RingLookup, DataFrame]:
     nodes = ring_config(spark, tables, names)
-    ring, sizes = resolve_ring_with_sizes(nodes)
+    ring, sizes = resolve_ring(nodes)
     return RingLookup(ring, sizes=sizes), nodes.select("ring_id", "ring_name").distinct()
 
 
@@ -55,7 +55,7 @@ def _key_counts(spark: SparkSession, tables: str, keep_null: bool = False) -> Da
 
 def build_ring(spark: SparkSession, tables: str) -> DataFrame:
     """Every ring's points: ``ring_id, node_ord, node, replica, vnode, pos, moved``."""
-    return resolve_ring(ring_config(spark, tables))
+    return ring_ops.build_ring(ring_config(spark, tables))
 
 
 def assign_shards(spark: SparkSession, tables: str, ring_name: str = PRIMARY) -> DataFrame:
@@ -131,7 +131,7 @@ def shard_balance_by_ring(spark: SparkSession, tables: str) -> DataFrame:
 
 def ring_arc_share(spark: SparkSession, tables: str) -> DataFrame:
     """``ring_id, node, vnodes, share``: points and owned fraction of the hash space per node."""
-    ring = resolve_ring(ring_config(spark, tables))
+    ring = ring_ops.build_ring(ring_config(spark, tables))
     owned = ring_arcs(ring).groupBy("ring_id", "node").agg(
         F.sum(F.col("hi") - F.col("lo") + 1).alias("owned")
     )
