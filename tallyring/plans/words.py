@@ -35,11 +35,27 @@ def word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # DuckDB's lower() maps dotted capital I to plain i and never writes a final
-# sigma; the test SQL spells out both rules of Unicode full lower-casing.
-DUCKDB_FOLD = (
-    "lower(regexp_replace(replace({x}, chr(304), 'i' || chr(775)), "
-    "'(\\pL)' || chr(931) || '(\\PL|$)', '\\1' || chr(962) || '\\2', 'g'))"
+# sigma; the test SQL spells out both rules of Unicode full lower-casing. A capital
+# sigma is final when a cased letter precedes it and none follows it, skipping
+# case-ignorable characters (apostrophes, periods, colons, marks, format
+# characters, modifiers) on either side.
+_CASE_IGNORABLE = (
+    "[''.:\\x{B7}\\x{387}\\x{55F}\\x{5F4}\\x{2018}\\x{2019}\\x{2024}\\x{2027}"
+    "\\x{FE13}\\x{FE52}\\x{FE55}\\x{FF07}\\x{FF0E}\\x{FF1A}"
+    "\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}]"
 )
+_CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
+# A sigma followed by a cased letter is not final (three passes cover runs of sigmas).
+_NOT_FINAL = "regexp_replace({y}, chr(931) || '(" + _CASE_IGNORABLE + "*" + _CASED + ")', chr(963) || '\\1', 'g')"
+_FINAL = "regexp_replace({y}, '(" + _CASED + _CASE_IGNORABLE + "*)' || chr(931), '\\1' || chr(962), 'g')"
+
+
+def duck_fold(x: str) -> str:
+    """DuckDB expression: Unicode full lower-casing of the SQL expression ``x``."""
+    y = f"replace({x}, chr(304), 'i' || chr(775))"
+    for _ in range(3):
+        y = _NOT_FINAL.replace("{y}", y)
+    return "lower(" + _FINAL.replace("{y}", y) + ")"
 
 # DuckDB: the de-duplicated lines and their case-folded words, one row per word.
 DUCKDB_WORD_ROWS = """
@@ -50,7 +66,7 @@ FROM (
            '[^ \\t\\n\\r\\f]+')) AS w
   FROM (SELECT DISTINCT ON (line_id) * FROM text_lines)
 )
-""".format(fold=DUCKDB_FOLD.format(x="w"))
+""".replace("{fold}", duck_fold("w"))
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS cnt FROM ({DUCKDB_WORD_ROWS}) GROUP BY 1 ORDER BY 1
@@ -240,7 +256,7 @@ SELECT line_id, list_transform(regexp_extract_all(
          '[^ \\t\\n\\r\\f]+'), lambda w: {fold}) AS ws
 FROM (SELECT DISTINCT ON (line_id) * FROM text_lines)
 WHERE value IS NOT NULL
-""".format(fold=DUCKDB_FOLD.format(x="w"))
+""".replace("{fold}", duck_fold("w"))
 
 TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
@@ -306,7 +322,7 @@ WITH forms AS (
 SELECT {fold} AS word, count(*) AS forms, CAST(sum(cnt) AS BIGINT) AS occurrences,
        arg_min(form, (-cnt, form)) AS top_form
 FROM forms GROUP BY 1 HAVING count(*) >= 2
-""".format(fold=DUCKDB_FOLD.format(x="form"))
+""".replace("{fold}", duck_fold("form"))
 
 VOCABULARY_FIRST_SEEN_SQL = f"""
 WITH wd AS (SELECT DISTINCT word, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM ({DUCKDB_WORD_ROWS})),
