@@ -8,6 +8,8 @@ state store provider at scale).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,8 +151,10 @@ class StoredTree:
         rows.write.mode("errorifexists").parquet(self._path(0))
 
     def _versions(self) -> list[int]:
-        listing = self.spark.read.parquet(self.root).select("version").distinct()
-        return sorted(r["version"] for r in listing.collect())
+        """Stored versions, from the file listing alone (no data is read)."""
+        files = self.spark.read.parquet(self.root).inputFiles()
+        found = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
+        return sorted(found)
 
     def read(self, below: int | None = None) -> DataFrame:
         versions = [v for v in self._versions() if below is None or v < below]
