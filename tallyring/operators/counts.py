@@ -48,6 +48,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     whole table.
     """
     best = df.orderBy(*order).limit(k)
+    # The ranking window sees only the k rows kept above, never the table.
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
