@@ -91,9 +91,11 @@ def resolve_collisions_with_sizes(points: DataFrame, max_rounds: int = 64) -> tu
         stepped = F.when(F.col("_rank") > 1, ring_hash(F.col("pos").cast("string"))).otherwise(
             F.col("pos")
         )
-        # Only rings that still collide go on; each round's lineage is cut.
+        # Only rings that still collide go on (filtered before ranking, so settled
+        # rings are not shuffled again); each round's lineage is cut.
         current = (
-            ranked.filter(F.col("ring_id").isin(pending))
+            current.filter(F.col("ring_id").isin(pending))
+            .withColumn("_rank", F.row_number().over(by_position))
             .withColumn("pos", stepped)
             .drop("_rank")
             .checkpoint()
