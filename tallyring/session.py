@@ -12,8 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
+    """Read one input table.
+
+    ``tables_dir`` is either a folder holding ``<name>.parquet`` or
+    ``catalog:<database>``, which reads the catalog table ``<database>.<name>``.
+    Catalog tables keep their bucketing: a line table bucketed by ``line_id``
+    is de-duplicated without a shuffle.
+    """
+    if tables_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{tables_dir[len(CATALOG_PREFIX):]}.{name}")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -36,3 +36,18 @@ def test_tree_jobs_have_no_python_or_nested_loops(spark, sf0001):
     for job in (tree.insert_paths, tree.update_if_version, tree.delete_subtrees, tree.diff_children):
         p = plan(job(spark, sf0001))
         assert "Python" not in p and "NestedLoop" not in p and "CartesianProduct" not in p
+
+
+def test_bucketed_line_table_needs_no_dedup_shuffle(spark, sf0001):
+    import os
+
+    lines = spark.read.parquet(os.path.join(sf0001, "text_lines.parquet"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucketed_lines")
+    lines.write.mode("overwrite").bucketBy(8, "line_id").saveAsTable("bucketed_lines.text_lines")
+    df = words.text_lines(spark, "catalog:bucketed_lines", ["line_no", "value"])
+    p = plan(df)
+    assert "Exchange" not in p and "HashAggregate" in p
+    assert sorted(map(repr, df.collect())) == sorted(map(repr, words.text_lines(spark, sf0001, ["line_no", "value"]).collect()))
+    # The whole job runs on the catalog table and gives the same counts.
+    got = {tuple(r) for r in words.word_count(spark, "catalog:bucketed_lines").collect()}
+    assert got == {tuple(r) for r in words.word_count(spark, sf0001).collect()}
