@@ -90,3 +90,14 @@ def test_to_pairs(spark):
     df = spark.createDataFrame([("a", 3)], "word string, cnt long")
     assert [tuple(r) for r in to_pairs(df, "word").collect()] == [("a", 1)]
     assert [tuple(r) for r in to_pairs(df, "word", "cnt", swap=True).collect()] == [(3, "a")]
+
+
+def test_merging_partial_counts_equals_counting_the_whole(spark, sf0001):
+    from tallyring.operators.counts import merge_counts
+    from tallyring.plans.words import text_lines
+
+    lines = text_lines(spark, sf0001, ["line_no", "value"])
+    odd = lines.filter(F.col("line_id") % 2 == 1)
+    even = lines.filter(F.col("line_id") % 2 == 0)
+    merged = merge_counts([count_words(odd), count_words(even)], "word", "cnt")
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in count_words(lines).collect()}
