@@ -20,6 +20,7 @@ from tallyring.sources.sinks import write_tuple_text
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
+    """Count the tokens of the lines at ``input_path`` and write ``(token,cnt)`` lines to ``output_path``."""
     lines = read_line_table(spark, input_path, fmt)
     if fmt == "parquet":
         lines = distinct_lines(lines, ["value"])
@@ -28,6 +29,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parq
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point."""
     args = line_job_args("Count comma-separated tokens, most frequent first.").parse_args(argv)
     run(session("token_frequency"), args.input, args.output, args.format)
 

@@ -18,6 +18,7 @@ from tallyring.sources.sinks import write_kv_text
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
+    """Count the words of the lines at ``input_path`` and write ``word<TAB>cnt`` lines to ``output_path``."""
     lines = read_line_table(spark, input_path, fmt)
     lines = distinct_lines(lines, ["line_no", "value"]) if fmt == "parquet" else lines
     line_no = "line_no" if fmt == "parquet" else None
@@ -25,6 +26,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parq
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point."""
     args = line_job_args("Count case-folded words, written in word order.").parse_args(argv)
     run(session("word_count"), args.input, args.output, args.format)
 

@@ -12,6 +12,7 @@ from tallyring.sources import files as fs
 
 
 def blobs(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed files table with its four columns."""
     return table(spark, tables, "file_blobs").select(*fs.FILE_COLUMNS)
 
 

@@ -25,6 +25,7 @@ HASH_SPACE = 2**31
 
 
 def ring_config(spark: SparkSession, tables: str, names: list[str] | None = None) -> DataFrame:
+    """Ring configuration rows, optionally only the rings named in ``names``."""
     nodes = table(spark, tables, "ring_nodes")
     if names is not None:
         nodes = nodes.filter(F.col("ring_name").isin(names))

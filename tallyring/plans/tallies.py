@@ -30,6 +30,7 @@ def parse_tallies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_counts_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``(totals, malformed)``: merged tally totals and the malformed lines set aside."""
     good, bad = parse_tallies(table(spark, tables, "tally_lines").select("line_id", "value"))
     return sum_counts([good], "word", "cnt"), bad
 
@@ -40,6 +41,7 @@ def merge_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def word_count_upsert_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``(totals, malformed)``: stored totals plus new word counts, and the malformed tally lines."""
     stored, bad = merge_counts_with_rejects(spark, tables)
     new = word_count(spark, tables)
     return sum_counts([stored, new], "word", "cnt"), bad

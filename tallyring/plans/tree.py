@@ -25,12 +25,14 @@ EARLIER = 1
 
 
 def snapshot(spark: SparkSession, tables: str, snapshot_id: int = CURRENT, columns: list[str] | None = None) -> DataFrame:
+    """One snapshot of the tree, one row per path, with ``columns`` (default ``path, data, version``)."""
     cols = columns or T.TREE_COLUMNS
     nodes = table(spark, tables, "znodes").filter(F.col("snapshot_id") == snapshot_id)
     return nodes.select(*cols).distinct()
 
 
 def tree_requests(spark: SparkSession, tables: str, op: str) -> DataFrame:
+    """The distinct requests of one operation."""
     reqs = table(spark, tables, "znode_requests").filter(F.col("op") == op)
     return reqs.select("req_id", "session_id", "path", "data", "expected_version").distinct()
 
@@ -67,6 +69,7 @@ def list_children(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def insert_paths_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``(tree, rejected)`` after the batch of ``create`` requests."""
     return T.insert_paths(snapshot(spark, tables), tree_requests(spark, tables, "create"))
 
 
@@ -76,6 +79,7 @@ def insert_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def update_paths_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``(tree, rejected)`` after the batch of ``set`` requests."""
     return T.update_paths(snapshot(spark, tables), tree_requests(spark, tables, "set"))
 
 
@@ -85,6 +89,7 @@ def update_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def update_if_version_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``(tree, rejected)`` after the batch of ``set_versioned`` requests."""
     return T.update_if_version(snapshot(spark, tables), tree_requests(spark, tables, "set_versioned"))
 
 
@@ -94,6 +99,7 @@ def update_if_version(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def delete_paths_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``(tree, rejected)`` after the batch of ``delete`` requests."""
     return T.delete_paths(snapshot(spark, tables), tree_requests(spark, tables, "delete"))
 
 

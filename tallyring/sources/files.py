@@ -56,11 +56,13 @@ def read_files(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFr
 
 
 def is_hidden(path: Column | str) -> Column:
+    """True when a path segment starts with ``_`` or ``.``."""
     p = F.col(path) if isinstance(path, str) else path
     return p.rlike(HIDDEN_SEGMENT)
 
 
 def visible_files(files: DataFrame, non_empty: bool = False) -> DataFrame:
+    """Files that are not hidden, optionally only non-empty ones."""
     out = files.filter(~is_hidden("path"))
     return out.filter(F.col("length") > 0) if non_empty else out
 

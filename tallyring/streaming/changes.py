@@ -21,6 +21,7 @@ from tallyring.streaming.runner import latest_rows, named_table_stream, read_out
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
+    """The change stream with redelivered changes (same ``seq``) dropped."""
     return log.dropDuplicates(["seq"])
 
 
@@ -145,6 +146,7 @@ class StoredTree:
         return f"{self.root}/version={version}"
 
     def initialize(self, start: DataFrame) -> None:
+        """Store ``start`` as version 0 of the tree."""
         rows = start.select(*TREE_COLUMNS).withColumn("seq", F.lit(None).cast("bigint")).withColumn(
             "deleted", F.lit(False)
         )
@@ -157,15 +159,18 @@ class StoredTree:
         return sorted(found)
 
     def read(self, below: int | None = None) -> DataFrame:
+        """The newest stored version, or the newest below ``below``, with tombstones."""
         versions = [v for v in self._versions() if below is None or v < below]
         return self.spark.read.parquet(self._path(versions[-1])).select(*STORED_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge micro-batch ``batch_id`` into the newest version below its own."""
         target = batch_id + 1
         merged = merge_changes(self.read(below=target), batch)
         merged.write.mode("overwrite").parquet(self._path(target))
 
     def current(self) -> DataFrame:
+        """The current tree without tombstones."""
         return self.read().filter(~F.col("deleted")).select(*TREE_COLUMNS)
 
 
