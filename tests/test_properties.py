@@ -68,3 +68,15 @@ def test_word_count_job_on_raw_text(spark, scratch_dir):
     word_count_job.run(spark, src, out, fmt="text")
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines == ["hadoop\t1", "hello\t3", "spark\t1", "spark,\t1", "école\t2", "你好\t1"]
+
+
+def test_word_count_job_single_file(spark, sf0001, scratch_dir):
+    from tallyring.plans import words
+
+    out = os.path.join(scratch_dir, "one")
+    word_count_job.run(spark, os.path.join(sf0001, "text_lines.parquet"), out, single_file=True)
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0]), encoding="utf-8") as f:
+        lines = f.read().split("\n")[:-1]
+    assert lines == [f"{r.word}\t{r.cnt}" for r in words.word_count(spark, sf0001).collect()]
