@@ -98,7 +98,7 @@ def pack(
 
     rows = docs.select(*kept, F.col(text_col).cast("string").alias("text to pack"))
     schema = rows.select(*kept).schema
-    for name, kind in zip(ADDED, ("int", "long", "long", "binary", "long", "long")):
+    for name, kind in zip(ADDED, ("integer", "long", "long", "binary", "long", "long")):
         schema = schema.add(name, kind)
     return rows.mapInArrow(run, schema)
 
