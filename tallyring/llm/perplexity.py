@@ -31,7 +31,7 @@ CONTEXT = 5  # preceding bytes at most
 SHARED = 2  # contexts that agree on their last two bytes are sampled together
 DISCOUNT, STRENGTH = 0.7, 1.0
 BURN_IN, SAMPLES = 4, 4
-GROUPS = 256
+GROUPS = 64
 # Restaurants with the most customers stay open up to so many dishes for each context
 # length; the others' customers sit in their parents. This bounds the model's size.
 DISHES = 2_000_000
@@ -114,26 +114,18 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Tables that the customers of each dish open, one after the other.
 
-    ``pull`` is the weight of a new table. The first customers are seated one by one.
-    After that, the wait until the next new table is drawn at once, so that the work
-    follows the number of tables.
+    ``pull`` is the weight of a new table. The first customers are seated one by one,
+    later ones in parties of an eighth of those seated, within which the chance of a new
+    table hardly changes.
     """
     tables = np.ones(len(customers))
-    seated = 24
-    for count in range(1, seated):
-        at = np.flatnonzero(customers > count)
-        if len(at) == 0:
-            return tables
-        tables[at] += random.random(len(at)) * (count - DISCOUNT * tables[at] + pull[at]) < pull[at]
-    at = np.flatnonzero(customers > seated)
-    count = np.full(len(at), float(seated))
+    at, seated = np.flatnonzero(customers > 1), 1
     while len(at):
-        weight = count - DISCOUNT * tables[at] + (pull[at] - 1) / 2
-        wait = np.exp(np.minimum(-np.log(random.random(len(at))) / pull[at], 60)) - 1
-        count = count + 1 + np.floor(np.maximum(weight, 0.1) * wait)
-        open_more = count <= customers[at]
-        at, count = at[open_more], count[open_more]
-        tables[at] += 1
+        party = np.minimum(max(1, seated // 8), customers[at] - seated).astype(np.int64)
+        chance = pull[at] / (seated - DISCOUNT * tables[at] + pull[at])
+        tables[at] += random.random(len(at)) < chance if seated < 16 else random.binomial(party, chance)
+        seated += max(1, seated // 8)
+        at = at[customers[at] > seated]
     return tables
 
 
@@ -316,7 +308,7 @@ def score_texts(docs: DataFrame, model: Model, common: tuple[np.ndarray, np.ndar
                 codes, unique = pd.factorize(hashes)
                 at = np.minimum(np.searchsorted(words, unique), max(len(words) - 1, 0))
                 hit = words[at] == unique if len(words) else np.zeros(len(unique), bool)
-                base = np.where(hit, bases[at] if len(words) else 0, 0)
+                base = np.where(hit, bases[at] if len(words) else 0.0, 0.0)
                 parts[1].append(np.diff(first))
                 parts[2].append(np.add.reduceat(hit[codes].astype(np.int64), first[:-1]))
                 parts[3].append(np.add.reduceat(base[codes], first[:-1]))
