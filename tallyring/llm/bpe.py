@@ -64,8 +64,9 @@ def _unit_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     begins = (kinds != _SPACE) & ((before == _SPACE) | plain & ((kinds != before) | (kinds == _DIGIT)))
     starts = np.flatnonzero(begins)
     # A unit ends where the next begins, at a space, or at its text's end.
-    stops = np.flatnonzero((kinds == _SPACE) & (before != _SPACE))
-    stops = np.unique(np.concatenate([starts, stops, bounds]))
+    stops = begins | (kinds == _SPACE)
+    stops[bounds[bounds < len(data)]] = True
+    stops = np.append(np.flatnonzero(stops), len(data))
     return starts, stops[np.searchsorted(stops, starts, "right")]
 
 

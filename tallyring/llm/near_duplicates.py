@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyring.llm.words import byte_codes, mix, not_space, split_words, text_slices
+from tallyring.llm.words import byte_codes, mix, not_space, sorted_distinct, split_words, text_slices
 from tallyring.session import new_run_dir, table
 
 SHINGLE_WORDS = 5
@@ -62,7 +62,7 @@ def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[tuple
             for part in found.hashes[found.first[row] : found.first[row + 1]]:
                 value = np.uint64((int(value) * 0x9E3779B97F4A7C15 + int(part)) % 2**64)
             sums[found.first[row]] = value
-        keys = np.unique(text[whole].astype(np.uint64) << np.uint64(32) | mix(sums[whole]) >> np.uint64(32))
+        keys = sorted_distinct(text[whole].astype(np.uint64) << np.uint64(32) | mix(sums[whole]) >> np.uint64(32))
         yield keys.astype(np.uint32), np.searchsorted(keys, np.arange(len(count) + 1, dtype=np.uint64) << np.uint64(32))
 
 

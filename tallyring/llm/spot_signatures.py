@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyring.llm.words import byte_codes, hash_spans, mix, split_words, text_slices
+from tallyring.llm.words import byte_codes, hash_spans, mix, sorted_distinct, split_words, text_slices
 
 # Common function words of English, French, German and Spanish.
 ANCHORS = (
@@ -67,7 +67,7 @@ def signatures(column: pa.Array) -> Iterator[np.ndarray]:
             at = starts + step
             inside = at < first[text + 1]
             seeds = mix(seeds + np.where(inside, content[np.minimum(at, len(content) - 1)] if len(content) else 0, 0))
-        keys = np.unique(text.astype(np.uint64) << np.uint64(32) | seeds >> np.uint64(32))
+        keys = sorted_distinct(text.astype(np.uint64) << np.uint64(32) | seeds >> np.uint64(32))
         edges = np.searchsorted(keys, np.arange(1, len(bounds) - 1, dtype=np.uint64) << np.uint64(32))
         yield from np.split(keys.astype(np.uint32), edges)
 
