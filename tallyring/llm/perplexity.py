@@ -34,7 +34,7 @@ BURN_IN, SAMPLES = 4, 4
 GROUPS = 64
 # Restaurants with the most customers stay open up to so many dishes for each context
 # length; the others' customers sit in their parents. This bounds the model's size.
-DISHES = 2_000_000
+DISHES = 1_000_000
 COMMON_WORDS = 262_144
 SLICE_BYTES = 4_000_000
 END = 10  # end mark; it also stands before a text's first word
@@ -234,6 +234,10 @@ class Model:
         return chance
 
 
+def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return rows.column(name).to_numpy().astype(kind)
+
+
 def customers_to_open(grams: DataFrame, dishes: int = DISHES) -> int:
     """The least power of two such that restaurants of so many customers have at most ``dishes``.
 
@@ -262,9 +266,9 @@ def fit(grams: DataFrame) -> Model:
     model = Model()
     least = customers_to_open(grams)
     # One customer per distinct longer context: what the shared parents see of them.
-    short = grams.groupBy(F.expr(f"key & {int(_mask(SHARED - 1))}").alias("key")).agg(F.count("*").alias("count")).toPandas()
+    short = grams.groupBy(F.expr(f"key & {int(_mask(SHARED - 1))}").alias("key")).agg(F.count("*").alias("count")).toArrow()
     uniform = lambda keys: np.full(len(keys), 1 / 256)
-    for level in sample(short["key"].to_numpy(np.uint64), short["count"].to_numpy(float), SHARED - 1, 0, uniform, 0, 1):
+    for level in sample(_column(short, "key", np.uint64), _column(short, "count", float), SHARED - 1, 0, uniform, 0, 1):
         model.add(*level)
     shared = grams.sparkSession.sparkContext.broadcast(model)
 
@@ -277,10 +281,11 @@ def fit(grams: DataFrame) -> Model:
         )
 
     part = F.pmod(F.xxhash64(F.expr(f"shiftright(key, 8) & {2 ** (8 * SHARED) - 1}")), F.lit(GROUPS))
-    rows = grams.withColumn("part", part).groupBy("part").applyInPandas(run, "length int, kind int, key long, value float").toPandas()
-    for length, level in rows.groupby("length"):
-        dishes, contexts = level[level["kind"] == 0], level[level["kind"] == 1]
-        model.add(length, *(part[name].to_numpy(kind) for part in (dishes, contexts) for name, kind in (("key", np.uint64), ("value", np.float32))))
+    rows = grams.withColumn("part", part).groupBy("part").applyInPandas(run, "length int, kind int, key long, value float").toArrow()
+    lengths, kinds = _column(rows, "length", np.int8), _column(rows, "kind", np.int8)
+    for length in range(SHARED, CONTEXT + 1):
+        levels = [rows.filter(pa.array((lengths == length) & (kinds == kind))) for kind in (0, 1)]
+        model.add(length, *(_column(level, *name) for level in levels for name in (("key", np.uint64), ("value", np.float32))))
     return model
 
 
@@ -340,10 +345,10 @@ def perplexity(docs: DataFrame, training: Column, text_col: str = "text") -> Dat
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     below = total + 0.5 * (distinct + 1)
     base = lambda count: F.log10((count + 0.5) / F.lit(below))
-    common = words.orderBy(F.desc("count"), "key").limit(COMMON_WORDS).toPandas()
-    keys = common["key"].to_numpy(np.int64).view(np.uint64)
+    common = words.orderBy(F.desc("count"), "key").limit(COMMON_WORDS).toArrow()
+    keys = _column(common, "key", np.uint64)
     order = np.argsort(keys)
-    bases = np.log10((common["count"].to_numpy(float) + 0.5) / below)
+    bases = np.log10((_column(common, "count", float) + 0.5) / below)
     path = new_run_dir(spark, "text-scores")
     scored = score_texts(docs, fit(grams), (keys[order], bases[order]), text_col)
     scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)

@@ -134,8 +134,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_TEXTS)
     known = known.join(sizes, "doc_id", "left_semi")
     order = F.xxhash64(F.lit("sample"), "doc_id")
     picked = [known.where(F.col("quality") == label).orderBy(order, "doc_id").limit(limit) for label in (0, 1)]
-    rows = docs.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "quality").limit(2 * limit).toPandas()
-    return rows["text"].fillna("").tolist(), rows["quality"].to_numpy(np.float32)
+    rows = docs.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "quality").limit(2 * limit).toArrow()
+    return rows.column("text").to_pylist(), rows.column("quality").to_numpy().astype(np.float32)
 
 
 def score(docs: DataFrame, network: Network | None, text_col: str = "text") -> DataFrame:
