@@ -114,7 +114,7 @@ def _chosen(node: int) -> np.ndarray:
 
 
 def _split(rows: DataFrame) -> DataFrame:
-    """Split buckets: (node, key, sketch) to a row for each child bucket of each text."""
+    """Split buckets: (node, key, sketch) to a (node, key) row for each child bucket of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,11 +128,9 @@ def _split(rows: DataFrame) -> DataFrame:
                 for place in _chosen(node):
                     seed = mix(np.array([node & (2**64 - 1)], np.uint64) + np.uint64(place + 1))
                     child = mix(signs[members, place].astype(np.uint64) + seed).view(np.int64)
-                    taken = pa.array(members)
-                    columns = [pa.array(child), batch.column(1).take(taken), batch.column(2).take(taken)]
-                    yield pa.RecordBatch.from_arrays(columns, ["node", "key", "sketch"])
+                    yield pa.RecordBatch.from_arrays([pa.array(child), batch.column(1).take(pa.array(members))], ["node", "key"])
 
-    return rows.mapInArrow(run, "node long, key binary, sketch binary")
+    return rows.mapInArrow(run, "node long, key binary")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -202,7 +200,8 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     for depth in range(1, DEPTH + 1):
         path = new_run_dir(spark, "chosen-paths")
         sizes = rows.groupBy("node").count().where("count > 1")
-        rows.join(sizes, "node").write.parquet(path)
+        # Most texts are alone in their buckets; only the others' sketches are shuffled.
+        rows.join(sizes, "node").join(sets, "key").select("node", "key", "sketch", "count").write.parquet(path)
         rows = spark.read.parquet(path)
         found = _compare_buckets(rows.where(F.col("count") <= BUCKET).drop("count"))
         large = rows.where(F.col("count") > BUCKET)
@@ -302,7 +301,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = new_run_dir(spark, "shingle-sets")
     _read_sets(docs, id_col, text_col).write.parquet(path)
     stored = spark.read.parquet(path)
+    path = new_run_dir(spark, "distinct-sets")
     distinct = stored.groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"), F.min("sketch").alias("sketch"))
+    distinct.write.parquet(path)
+    distinct = spark.read.parquet(path)
     groups = connect(candidate_links(distinct.where(F.col("key") != _key(b"")).select("key", "sketch")))
     members = groups.union(groups.select(F.col("root").alias("key"), "root").distinct())
     members = members.join(distinct.select("key", "copies"), "key")

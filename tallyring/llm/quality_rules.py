@@ -173,13 +173,11 @@ def judge(measured: DataFrame, counts: str = "counts") -> DataFrame:
 def rule_verdicts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with ``counts``, ``base_failed``, ``p_good`` and ``kept``.
 
-    The counts are stored once in the shared work folder, as both the fit and the
-    verdict read them. Columns of ``docs`` named like the added ones are replaced.
+    The counts are taken twice, for the fit and for the verdict, as storing them with
+    the texts would double the disk used. Columns of ``docs`` named like the added ones
+    are replaced.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "quality-rules")
-    docs.withColumn("counts", measure(F.col(text_col))).write.parquet(path)
-    return judge(spark.read.parquet(path))
+    return judge(docs.withColumn("counts", measure(F.col(text_col))))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
