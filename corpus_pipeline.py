@@ -32,14 +32,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates.
 
-    Rows are numbered once and stored, as ids may repeat or be missing.
+    Where ids repeat or are missing, rows are numbered first, and stored to keep the numbers.
     """
-    path = new_run_dir(spark, "numbered-documents")
-    docs.withColumn("row number", F.monotonically_increasing_id()).write.parquet(path)
-    numbered = spark.read.parquet(path)
-    classes = near_duplicates(numbered, id_col="row number")
-    kept = classes.where(F.col("row number") == F.col("class_id")).select("row number")
-    return numbered.join(kept, "row number", "left_semi").select(docs.columns)
+    key, rows = "doc_id", docs
+    repeated = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if not repeated.isEmpty():
+        path, key = new_run_dir(spark, "numbered-documents"), "row number"
+        docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+        rows = spark.read.parquet(path)
+    classes = near_duplicates(rows, id_col=key)
+    kept = classes.where(F.col(key) == F.col("class_id")).select(key)
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
