@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from tallyring.llm.words import byte_codes, hash_spans, text_slices
+from tallyring.llm.words import byte_codes, hash_spans, small_batches, text_slices
 from tallyring.session import table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 LEAF_CHARS = 1_024
 WINDOW_CHARS = 16
 KNOWN_UNITS = 2_000_000
@@ -106,10 +106,10 @@ class Encoder:
         count = np.array([len(part) for part in found], np.int64)
         first = np.cumsum(count) - count + len(self.ids)
         self.ids = np.concatenate([self.ids, *found])
-        merged = np.concatenate([self.keys, keys])
-        order = np.argsort(merged, kind="stable")
-        self.keys = merged[order]
-        self.first, self.count = np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.first, self.count = np.insert(self.first, at, first[order]), np.insert(self.count, at, count[order])
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
@@ -242,7 +242,7 @@ def encode(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(model.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = list(coder.encode(batch.column(batch.num_columns - 1)))
             columns = [pa.array([part.tobytes() for part in ids], pa.binary())]
             if decode:

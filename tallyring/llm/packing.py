@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyring.llm.bpe import encoder, read_tokenizer
+from tallyring.llm.words import small_batches
 from tallyring.session import table
 
 SEQUENCE_TOKENS = 4_096
@@ -82,7 +83,7 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = encoder(model.value), np.array([END_ID], np.uint32)
         packer = Packer(capacity, places, TaskContext.get().partitionId() << 40)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, pieces = [], []
             for row, ids in enumerate(coder.encode(batch.column(batch.num_columns - 1))):
                 ids = np.concatenate([ids, end])

@@ -53,7 +53,7 @@ def signatures(column: pa.Array) -> Iterator[np.ndarray]:
         words = split_words(data, bounds, _CODES, _INSIDE)
         near = np.minimum(np.searchsorted(_ANCHORS, words.hashes), len(_ANCHORS) - 1)
         anchor = _ANCHORS[near] == words.hashes
-        content = words.hashes[~anchor]
+        content = np.append(words.hashes[~anchor], np.uint64(0))
         before = np.concatenate([[0], np.cumsum(~anchor)])  # content words before each word
         first = before[words.first]
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(words.first))[anchor]
@@ -66,7 +66,7 @@ def signatures(column: pa.Array) -> Iterator[np.ndarray]:
         for step in range(CHAIN):  # a chain may end early with its text
             at = starts + step
             inside = at < first[text + 1]
-            seeds = mix(seeds + np.where(inside, content[np.minimum(at, len(content) - 1)] if len(content) else 0, 0))
+            seeds = mix(seeds + np.where(inside, content[np.minimum(at, len(content) - 1)], np.uint64(0)))
         keys = sorted_distinct(text.astype(np.uint64) << np.uint64(32) | seeds >> np.uint64(32))
         edges = np.searchsorted(keys, np.arange(1, len(bounds) - 1, dtype=np.uint64) << np.uint64(32))
         yield from np.split(keys.astype(np.uint32), edges)
