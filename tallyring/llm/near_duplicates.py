@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyring.llm.words import byte_codes, mix, not_space, sorted_distinct, split_words, text_slices
+from tallyring.llm.words import byte_codes, mix, not_space, small_batches, sorted_distinct, split_words, text_slices
 from tallyring.session import new_run_dir, table
 
 SHINGLE_WORDS = 5
@@ -35,9 +35,9 @@ SIMILARITY = 0.8
 RECALL = 0.999
 PLACES = 64  # values of a sketch
 SLACK = 0.2  # sketches err by 0.05 at the threshold (one standard deviation)
-BUCKET = 1_000  # texts compared by brute force at once
+BUCKET = 500  # texts compared by brute force at once
 DEPTH = 6  # texts that agree on so many sampled places are linked without comparing sketches
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 200_000
 
 _CODES, _INSIDE = byte_codes(fold_case=False), not_space()
 _RANDOM = np.random.default_rng(5_381)
@@ -81,8 +81,8 @@ def _read_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per document: id, key of its set, the set and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, keys, signs = [], [], []
+        for batch in small_batches(batches):
+            sets, signs = [], []
             for shingles, first in shingle_sets(batch.column(1)):
                 signs += [row.tobytes() for row in sketches(shingles, first)]
                 sets += [shingles[a:b].tobytes() for a, b in zip(first, first[1:])]
