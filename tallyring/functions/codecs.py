@@ -42,6 +42,24 @@ def gunzip(blobs: pd.Series) -> pd.Series:
     return blobs.map(lambda b: None if b is None else gzip.decompress(b))
 
 
+def _inflate_members(blob: bytes) -> bytes:
+    """Every byte that decodes before the damage, over all gzip members; bytes that are
+    not gzip at all are returned as they are."""
+    parts, rest = [], bytes(blob)
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        try:
+            for start in range(0, len(rest), 256):  # small steps keep what precedes an error
+                parts.append(member.decompress(rest[start : start + 256]))
+                if member.eof:
+                    break
+            parts.append(member.flush())
+        except zlib.error:
+            break
+        rest = (member.unused_data + rest[start + 256 :]).lstrip(b"\0") if member.eof else b""
+    return b"".join(parts) or (bytes(blob) if not bytes(blob).startswith(b"\x1f\x8b") else b"")
+
+
 @pandas_udf(BinaryType())
 def gunzip_lenient(blobs: pd.Series) -> pd.Series:
     """Inflate gzip bytes, keeping whatever decodes before any corruption."""
@@ -52,11 +70,7 @@ def gunzip_lenient(blobs: pd.Series) -> pd.Series:
         try:
             return gzip.decompress(b)
         except (OSError, EOFError, zlib.error):
-            d = zlib.decompressobj(wbits=31)
-            try:
-                return d.decompress(b)
-            except zlib.error:
-                return b""
+            return _inflate_members(b)
 
     return blobs.map(inflate)
 

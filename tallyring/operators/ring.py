@@ -56,7 +56,7 @@ def ring_points(nodes: DataFrame, partitions: int | None = None) -> DataFrame:
     return pts.withColumn("vnode", vnode).withColumn("home", ring_hash(vnode))
 
 
-def resolve_collisions_with_sizes(points: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, dict]:
+def resolve_collisions_with_sizes(points: DataFrame) -> tuple[DataFrame, dict]:
     """Give every point a distinct position within its ring; also return the
     number of points of each ring.
 
@@ -67,16 +67,19 @@ def resolve_collisions_with_sizes(points: DataFrame, max_rounds: int = 64) -> tu
     inserting the points one by one in priority order. Adds ``pos`` and ``moved``.
 
     One small job per round checks for collisions and counts points per ring;
-    a ring without collisions needs a single round.
+    a ring without collisions needs a single round. Rounds go on until nothing
+    collides; only a state that returns, which would repeat forever, is an error.
     """
     by_position = Window.partitionBy("ring_id", "pos").orderBy("node_ord", "replica")
     current = points.withColumn("pos", F.col("home")).cache()
     settled: list[DataFrame] = []
     sizes: dict = {}
-    for _ in range(max_rounds):
+    seen: set = set()
+    while True:
         ranked = current.withColumn("_rank", F.row_number().over(by_position))
         stats = ranked.groupBy("ring_id").agg(
-            F.count(F.lit(1)).alias("n"), F.max("_rank").alias("worst")
+            F.count(F.lit(1)).alias("n"), F.max("_rank").alias("worst"),
+            F.bit_xor(F.xxhash64("node_ord", "replica", "pos")).alias("state"),
         ).collect()
         done = [r["ring_id"] for r in stats if r["worst"] == 1]
         pending = [r["ring_id"] for r in stats if r["worst"] > 1]
@@ -88,6 +91,10 @@ def resolve_collisions_with_sizes(points: DataFrame, max_rounds: int = 64) -> tu
             for part in settled[1:]:
                 ring = ring.unionByName(part)
             return ring.withColumn("moved", F.col("pos") != F.col("home")), sizes
+        state = frozenset((r["ring_id"], r["state"]) for r in stats if r["worst"] > 1)
+        if state in seen:
+            raise RuntimeError(f"positions of rings {sorted(pending)} collide in a cycle")
+        seen.add(state)
         stepped = F.when(F.col("_rank") > 1, ring_hash(F.col("pos").cast("string"))).otherwise(
             F.col("pos")
         )
@@ -100,24 +107,23 @@ def resolve_collisions_with_sizes(points: DataFrame, max_rounds: int = 64) -> tu
             .drop("_rank")
             .checkpoint()
         )
-    raise RuntimeError(f"ring positions still collide after {max_rounds} rounds")
 
 
-def resolve_collisions(points: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_collisions(points: DataFrame) -> DataFrame:
     """:func:`resolve_collisions_with_sizes` without the sizes."""
-    return resolve_collisions_with_sizes(points, max_rounds)[0]
+    return resolve_collisions_with_sizes(points)[0]
 
 
-def resolve_ring(nodes: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, dict]:
+def resolve_ring(nodes: DataFrame) -> tuple[DataFrame, dict]:
     """The resolved ring (as :func:`build_ring`) and its point count per ``ring_id``."""
-    ring, sizes = resolve_collisions_with_sizes(ring_points(nodes), max_rounds)
+    ring, sizes = resolve_collisions_with_sizes(ring_points(nodes))
     cols = ["ring_id", "node_ord", "node", "replica", "vnode", "pos", "moved"]
     return ring.select(*cols), sizes
 
 
-def build_ring(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def build_ring(nodes: DataFrame) -> DataFrame:
     """``ring_id, node_ord, node, replica, vnode, pos, moved`` for every ring in ``nodes``."""
-    return resolve_ring(nodes, max_rounds)[0]
+    return resolve_ring(nodes)[0]
 
 
 def ring_arcs(ring: DataFrame) -> DataFrame:

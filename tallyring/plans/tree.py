@@ -31,10 +31,10 @@ def snapshot(spark: SparkSession, tables: str, snapshot_id: int = CURRENT, colum
     return nodes.select(*cols).distinct()
 
 
-def tree_requests(spark: SparkSession, tables: str, op: str) -> DataFrame:
-    """The distinct requests of one operation."""
+def tree_requests(spark: SparkSession, tables: str, op: str, columns: list[str] | None = None) -> DataFrame:
+    """The distinct requests of one operation, with ``columns`` (default: all but the op and time)."""
     reqs = table(spark, tables, "znode_requests").filter(F.col("op") == op)
-    return reqs.select("req_id", "session_id", "path", "data", "expected_version").distinct()
+    return reqs.select(*(columns or ["req_id", "session_id", "path", "data", "expected_version"])).distinct()
 
 
 CHANGE_COLUMNS = ["seq", "path", "op", "data", "version", "logged_at"]
@@ -55,17 +55,17 @@ def write_tree_result(tree: DataFrame, rejected: DataFrame | None, out_dir: str)
 
 def lookup_paths(spark: SparkSession, tables: str) -> DataFrame:
     """``req_id, path, data, version`` for every ``get`` request."""
-    return T.lookup_paths(snapshot(spark, tables), tree_requests(spark, tables, "get"))
+    return T.lookup_paths(snapshot(spark, tables), tree_requests(spark, tables, "get", ["req_id", "path"]))
 
 
 def paths_exist(spark: SparkSession, tables: str) -> DataFrame:
     """``req_id, path, found`` for every ``exists`` request."""
-    return T.paths_exist(snapshot(spark, tables), tree_requests(spark, tables, "exists"))
+    return T.paths_exist(snapshot(spark, tables, columns=["path"]), tree_requests(spark, tables, "exists", ["req_id", "path"]))
 
 
 def list_children(spark: SparkSession, tables: str) -> DataFrame:
     """``req_id, parent, path, data`` for every ``children`` request."""
-    return T.list_children(snapshot(spark, tables), tree_requests(spark, tables, "children"))
+    return T.list_children(snapshot(spark, tables), tree_requests(spark, tables, "children", ["req_id", "path"]))
 
 
 def insert_paths_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -201,7 +201,7 @@ def run_replay_change_log(spark: SparkSession, tables: str, out_dir: str) -> Dat
 
 def hot_paths(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """``rank, path, changes, last_at``: the ``k`` most often changed paths."""
-    per_path = changes(spark, tables).groupBy("path").agg(
+    per_path = changes(spark, tables, ["seq", "path", "logged_at"]).groupBy("path").agg(
         F.count(F.lit(1)).alias("changes"), F.max("logged_at").alias("last_at")
     )
     ranked = top_k(per_path, [F.col("changes").desc(), F.col("path").asc()], k)
@@ -223,7 +223,7 @@ def session_notifications(spark: SparkSession, tables: str) -> DataFrame:
     (session, path) data watches, so a hot path watched by many sessions costs
     one row per watcher rather than one per (change, watcher) pair.
     """
-    per_path = changes(spark, tables).groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    per_path = changes(spark, tables, ["seq", "path"]).groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     watches = (
         table(spark, tables, "watches")
         .filter(F.col("kind") == "data")

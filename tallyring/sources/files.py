@@ -9,6 +9,8 @@ need them.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def read_binary_files(spark: SparkSession, path: str, recursive: bool = True) ->
 def ingest_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
     """Land every visible file under ``src`` byte for byte as a table at ``dest``
     (fails if ``dest`` exists) and return the landed table."""
-    land_files(visible_files(read_binary_files(spark, src)), dest)
+    land_files(visible_files(read_binary_files(spark, src), below=src), dest)
     return spark.read.parquet(dest)
 
 
@@ -44,7 +46,7 @@ def read_files(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFr
     UTF-8 and GBK replace each malformed sequence with U+FFFD; other charsets
     Spark knows (ISO-8859-1, UTF-16 and so on) use Spark's ``decode``.
     """
-    files = visible_files(read_binary_files(spark, path))
+    files = visible_files(read_binary_files(spark, path), below=path)
     name = charset.upper().replace("_", "-")
     if name in ("UTF-8", "UTF8"):
         text = decode_utf8("content")
@@ -61,9 +63,17 @@ def is_hidden(path: Column | str) -> Column:
     return p.rlike(HIDDEN_SEGMENT)
 
 
-def visible_files(files: DataFrame, non_empty: bool = False) -> DataFrame:
-    """Files that are not hidden, optionally only non-empty ones."""
-    out = files.filter(~is_hidden("path"))
+def visible_files(files: DataFrame, non_empty: bool = False, below: str | None = None) -> DataFrame:
+    """Files that are not hidden, optionally only non-empty ones.
+
+    With ``below``, the folder that was read, only names under it can hide a file.
+    """
+    path = F.col("path")
+    if below:
+        folder = F.lit(urlparse(below).path.rstrip("/") + "/")
+        at = F.instr(path, folder)
+        path = F.when(at > 0, F.substring(path, at + F.length(folder), F.length(path))).otherwise(path)
+    out = files.filter(~is_hidden(path))
     return out.filter(F.col("length") > 0) if non_empty else out
 
 

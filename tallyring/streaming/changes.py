@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,7 +151,17 @@ class StoredTree:
         rows = start.select(*TREE_COLUMNS).withColumn("seq", F.lit(None).cast("bigint")).withColumn(
             "deleted", F.lit(False)
         )
-        rows.write.mode("errorifexists").parquet(self._path(0))
+        rows.write.mode("overwrite").parquet(self._path(0))
+
+    def started(self) -> bool:
+        """Whether version 0 is complete: Spark marks a finished write with ``_SUCCESS``."""
+        marker = self.spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
+        try:
+            return not marker.load(f"{self._path(0)}/_SUCCESS").isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
 
     def _versions(self) -> list[int]:
         """Stored versions, from the file listing alone (no data is read)."""
@@ -191,10 +202,11 @@ def maintain_tree(changes: DataFrame, tree: StoredTree, checkpoint: str, availab
 
 def maintain_tree_stream(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored tree (starting as snapshot 1) current from the change stream;
-    return the final tree."""
+    return the final tree. Run again on the same ``out_dir``, it applies what is new."""
     out_dir = out_dir or new_run_dir(spark, "maintain_tree_stream")
     stored = StoredTree(spark, f"{out_dir}/tree")
-    stored.initialize(snapshot(spark, tables, EARLIER))
+    if not stored.started():
+        stored.initialize(snapshot(spark, tables, EARLIER))
     maintain_tree(named_table_stream(spark, tables, "znode_changes"), stored, f"{out_dir}/checkpoint")
     return stored.current()
 

@@ -46,9 +46,13 @@ def table_stream(
 
 
 def named_table_stream(spark: SparkSession, tables: str, name: str, **kw) -> DataFrame:
-    """Stream one table of a tables folder (``<tables>/<name>.parquet`` and any later
-    files named ``<name>*.parquet``)."""
-    return table_stream(spark, tables, f"{name}*.parquet", **kw)
+    """Stream one table of a tables folder: ``<tables>/<name>.parquet``, a single file or a
+    folder of part files. New part files become new micro-batches."""
+    folder, file = tables.rstrip("/"), f"{name}.parquet"
+    files = spark.read.parquet(f"{folder}/{file}").inputFiles()
+    if [path.rsplit("/", 1)[1] for path in files] == [file]:  # streams read folders only
+        return table_stream(spark, folder, file, **kw)
+    return table_stream(spark, f"{folder}/{file}", "*.parquet", **kw)
 
 
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -97,11 +101,11 @@ def run_updates(
 
 def read_output(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
     """The rows a stream wrote to ``out_dir``; a stream whose source had no rows
-    writes nothing, which reads as an empty table of ``schema``."""
+    writes nothing, which reads as an empty table of ``schema``. Other errors are raised."""
     try:
         return spark.read.parquet(out_dir)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
 

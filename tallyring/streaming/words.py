@@ -16,10 +16,6 @@ from tallyring.plans.words import DUCKDB_WORD_ROWS
 from tallyring.session import new_run_dir
 from tallyring.streaming.runner import latest_rows, named_table_stream, run_updates
 
-# How late a line may land (relative to the latest landing time seen) and still
-# be counted in its own hourly window.
-ALLOWED_LATENESS = "10 days"
-
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
     """Streaming ``word, cnt`` totals over a stream of lines (``line_id, line_no, value``)."""
@@ -27,14 +23,13 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
     return word_rows(distinct).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def hourly_word_counts(lines: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def hourly_word_counts(lines: DataFrame) -> DataFrame:
     """Streaming ``window_start, word, cnt`` per UTC hour of ``landed_at``.
 
-    The watermark keeps de-duplication and window state bounded: a line id is
-    remembered only while its landing hour can still receive lines.
+    A line counts in its own hour however late it arrives, and so every line id and
+    every window stays in the stream's state.
     """
-    timed = lines.select("line_id", "line_no", "value", "landed_at").withWatermark("landed_at", lateness)
-    distinct = timed.dropDuplicatesWithinWatermark(["line_id"])
+    distinct = lines.select("line_id", "line_no", "value", "landed_at").dropDuplicates(["line_id"])
     words = word_rows(distinct, keep=["landed_at"])
     counts = words.groupBy(F.window("landed_at", "1 hour"), "word").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(F.col("window.start").alias("window_start"), "word", "cnt")

@@ -61,13 +61,13 @@ def test_word_count_job_on_raw_text(spark, scratch_dir):
     src = os.path.join(scratch_dir, "raw")
     os.makedirs(src)
     with open(os.path.join(src, "a.txt"), "w") as f:
-        f.write("Hello hadoop\nhello\tSPARK spark,\n\n")
+        f.write("Hello garden\nhello\tSPARK spark,\n\n")
     with open(os.path.join(src, "b.txt"), "w") as f:
         f.write("École école 你好\r\nhello")
     out = os.path.join(scratch_dir, "out")
     word_count_job.run(spark, src, out, fmt="text")
     lines = [r.value for r in spark.read.text(out).collect()]
-    assert lines == ["hadoop\t1", "hello\t3", "spark\t1", "spark,\t1", "école\t2", "你好\t1"]
+    assert lines == ["garden\t1", "hello\t3", "spark\t1", "spark,\t1", "école\t2", "你好\t1"]
 
 
 def test_word_count_job_single_file(spark, sf0001, scratch_dir):

@@ -10,10 +10,10 @@ from tallyring.plans.fields import count_tokens
 
 
 def test_word_count_fixture(spark):
-    lines = ["Hello hadoop", "  hello\tSPARK  spark,", "", '"quoted" École école', "你好 hello"]
+    lines = ["Hello garden", "  hello\tSPARK  spark,", "", '"quoted" École école', "你好 hello"]
     df = spark.createDataFrame([(i, 2, v) for i, v in enumerate(lines)], "line_id long, line_no long, value string")
     got = [tuple(r) for r in count_words(df).collect()]
-    assert got == [('"quoted"', 1), ("hadoop", 1), ("hello", 3), ("spark", 1), ("spark,", 1), ("école", 2), ("你好", 1)]
+    assert got == [('"quoted"', 1), ("garden", 1), ("hello", 3), ("spark", 1), ("spark,", 1), ("école", 2), ("你好", 1)]
 
 
 def test_only_five_delimiters(spark):

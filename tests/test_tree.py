@@ -31,37 +31,37 @@ def test_session_of_batches(spark):
     # Paths and payloads are made up for the test.
     empty = tree_of(spark, [])
     t, rej = T.insert_paths(empty, reqs(spark, [
-        (1, "/testWatch", "1234", None),
-        (2, "/testWatch/children", "children", None),
-        (3, "/testWatch/children2", "this is children2", None),
+        (1, "/fleet", "depot A", None),
+        (2, "/fleet/boats", "afloat", None),
+        (3, "/fleet/trucks", "six wheels", None),
     ]))
     assert rej.count() == 0 and as_dict(t) == {
-        "/testWatch": ("1234", 0), "/testWatch/children": ("children", 0), "/testWatch/children2": ("this is children2", 0)}
+        "/fleet": ("depot A", 0), "/fleet/boats": ("afloat", 0), "/fleet/trucks": ("six wheels", 0)}
 
-    t2, rej = T.insert_paths(t, reqs(spark, [(4, "/testWatch", "x", None), (5, "/x/y", "y", None)]))
+    t2, rej = T.insert_paths(t, reqs(spark, [(4, "/fleet", "x", None), (5, "/x/y", "y", None)]))
     assert rejected(rej) == {(4, "exists"), (5, "no_parent")}
 
-    t3, rej = T.update_paths(t, reqs(spark, [(6, "/testWatch", "4567", None)]))
-    assert as_dict(t3)["/testWatch"] == ("4567", 1) and rej.count() == 0
+    t3, rej = T.update_paths(t, reqs(spark, [(6, "/fleet", "depot B", None)]))
+    assert as_dict(t3)["/fleet"] == ("depot B", 1) and rej.count() == 0
 
-    t4, rej = T.update_if_version(t3, reqs(spark, [(7, "/testWatch", "z", 0)]))
+    t4, rej = T.update_if_version(t3, reqs(spark, [(7, "/fleet", "z", 0)]))
     assert rejected(rej) == {(7, "bad_version")}
 
-    t5, rej = T.update_if_version(t3, reqs(spark, [(8, "/testWatch/children", "hahaha", 0)]))
-    assert as_dict(t5)["/testWatch/children"] == ("hahaha", 1)
+    t5, rej = T.update_if_version(t3, reqs(spark, [(8, "/fleet/boats", "in dock", 0)]))
+    assert as_dict(t5)["/fleet/boats"] == ("in dock", 1)
     changed = {r.path: r.kind for r in T.diff_data(t3, t5).collect()}
-    assert changed == {"/testWatch/children": "changed"}
+    assert changed == {"/fleet/boats": "changed"}
     assert T.diff_children(t3, t5).count() == 0
 
-    t6, rej = T.delete_paths(t5, reqs(spark, [(9, "/testWatch", None, -1)]))
+    t6, rej = T.delete_paths(t5, reqs(spark, [(9, "/fleet", None, -1)]))
     assert rejected(rej) == {(9, "not_empty")}
 
-    t7 = T.delete_subtrees(t5, reqs(spark, [(10, "/testWatch/children", None, None)]))
-    assert set(as_dict(t7)) == {"/testWatch", "/testWatch/children2"}
+    t7 = T.delete_subtrees(t5, reqs(spark, [(10, "/fleet/boats", None, None)]))
+    assert set(as_dict(t7)) == {"/fleet", "/fleet/trucks"}
     kids = {r.parent: list(r.children) for r in T.diff_children(t5, t7).collect()}
-    assert kids == {"/testWatch": ["children2"]}
+    assert kids == {"/fleet": ["trucks"]}
 
-    t8 = T.delete_subtrees(t7, reqs(spark, [(11, "/testWatch", None, None)]))
+    t8 = T.delete_subtrees(t7, reqs(spark, [(11, "/fleet", None, None)]))
     assert t8.count() == 0
     assert {r.kind for r in T.diff_data(t7, t8).collect()} == {"deleted"}
 
