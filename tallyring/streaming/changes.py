@@ -8,17 +8,14 @@ state store provider at scale).
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyring.functions.paths import last_segment, parent_path
-from tallyring.operators.tree import TREE_COLUMNS
+from tallyring.operators.stored_tree import StoredTree
 from tallyring.plans.tree import EARLIER, REPLAY_CHANGE_LOG_SQL, snapshot
 from tallyring.session import new_run_dir, table
-from tallyring.streaming.runner import latest_rows, named_table_stream, read_output, run_append, run_updates
+from tallyring.streaming.runner import named_table_stream, read_output, run_append, run_updates
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
@@ -102,87 +99,7 @@ def changes_per_path_hourly(spark: SparkSession, tables: str, out_dir: str | Non
     out_dir = out_dir or new_run_dir(spark, "changes_per_path_hourly")
     log = named_table_stream(spark, tables, "znode_changes")
     counts = hourly_path_changes(log)
-    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return latest_rows(
-        spark, f"{out_dir}/updates", ["window_start", "path"], ["creates", "updates", "deletes"], counts.schema
-    )
-
-
-# ---------------------------------------------------------------------------
-# A stored tree kept current by the change stream.
-
-STORED_COLUMNS = [*TREE_COLUMNS, "seq", "deleted"]
-
-
-def merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one micro-batch of changes into a stored tree (``path, data, version,
-    seq, deleted``): per path the highest ``seq`` wins, so a late lower ``seq``
-    never overwrites a newer change and a redelivered change is a no-op.
-    Deleted paths stay as tombstones carrying their ``seq``."""
-    last = batch.groupBy("path").agg(F.max_by(F.struct("seq", "op", "data", "version"), "seq").alias("c"))
-    j = stored.join(last, "path", "full")
-    newer = F.col("c").isNotNull() & (F.col("seq").isNull() | (F.col("c.seq") > F.col("seq")))
-    return j.select(
-        "path",
-        F.when(newer, F.col("c.data")).otherwise(F.col("data")).alias("data"),
-        F.when(newer, F.col("c.version")).otherwise(F.col("version")).alias("version"),
-        F.when(newer, F.col("c.seq")).otherwise(F.col("seq")).alias("seq"),
-        F.when(newer, F.col("c.op") == "delete").otherwise(F.col("deleted")).alias("deleted"),
-    )
-
-
-class StoredTree:
-    """A tree table stored as numbered versions under ``root`` (``version=N``).
-
-    Version 0 is the starting tree; micro-batch ``b`` writes version ``b + 1`` from
-    the newest version below it. Re-running a batch after a restart rewrites its
-    own version, so every change is applied exactly once.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
-
-    def initialize(self, start: DataFrame) -> None:
-        """Store ``start`` as version 0 of the tree."""
-        rows = start.select(*TREE_COLUMNS).withColumn("seq", F.lit(None).cast("bigint")).withColumn(
-            "deleted", F.lit(False)
-        )
-        rows.write.mode("overwrite").parquet(self._path(0))
-
-    def started(self) -> bool:
-        """Whether version 0 is complete: Spark marks a finished write with ``_SUCCESS``."""
-        marker = self.spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
-        try:
-            return not marker.load(f"{self._path(0)}/_SUCCESS").isEmpty()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
-    def _versions(self) -> list[int]:
-        """Stored versions, from the file listing alone (no data is read)."""
-        files = self.spark.read.parquet(self.root).inputFiles()
-        found = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
-        return sorted(found)
-
-    def read(self, below: int | None = None) -> DataFrame:
-        """The newest stored version, or the newest below ``below``, with tombstones."""
-        versions = [v for v in self._versions() if below is None or v < below]
-        return self.spark.read.parquet(self._path(versions[-1])).select(*STORED_COLUMNS)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge micro-batch ``batch_id`` into the newest version below its own."""
-        target = batch_id + 1
-        merged = merge_changes(self.read(below=target), batch)
-        merged.write.mode("overwrite").parquet(self._path(target))
-
-    def current(self) -> DataFrame:
-        """The current tree without tombstones."""
-        return self.read().filter(~F.col("deleted")).select(*TREE_COLUMNS)
+    return run_updates(counts, ["window_start", "path"], f"{out_dir}/counts", f"{out_dir}/checkpoint")
 
 
 def maintain_tree(changes: DataFrame, tree: StoredTree, checkpoint: str, available_now: bool = True):

@@ -4,10 +4,9 @@ Two sink shapes cover every stream in the package:
 
 * Append streams (each output row is final) use Spark's Parquet file sink, which
   commits every micro-batch exactly once through its checkpointed metadata log.
-* Update streams (running aggregates) write each micro-batch's changed rows into
-  their own ``batch_id=N`` folder. A micro-batch replayed after a restart
-  rewrites the same folder, so it is idempotent; the current result is, per key,
-  the row of the highest batch.
+* Update streams (running aggregates) commit each micro-batch's changed rows to a
+  stored table, which holds one row per key, that of the highest batch. A micro-batch
+  replayed after a restart counts once.
 
 Sources read a table folder as a stream with ``pathGlobFilter`` selecting the
 table's files, so new files landing in the folder become new micro-batches.
@@ -15,14 +14,15 @@ table's files, so new files landing in the folder become new micro-batches.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from tallyring.sources.stored import StoredTable
 
 
 def table_stream(
@@ -72,31 +72,19 @@ def run_append(
     return _finish(writer.start(out_dir), wait)
 
 
-def _batch_writer(out_dir: str, prepare: Callable[[DataFrame], DataFrame] | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+def run_updates(df: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str) -> DataFrame:
+    """Run a running aggregate over all that has arrived; return its current row per key.
 
-    return write
+    Each micro-batch stores the rows that it changes in the table at ``out_dir``.
+    """
+    stored = StoredTable(df.sparkSession, out_dir, keys, "batch_id")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored.update(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
-def run_updates(
-    df: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-    wait: bool = True,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
-    """Run an update-mode aggregate, writing each micro-batch's changed rows to
-    ``out_dir/batch_id=N``."""
-    writer = (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(out_dir, prepare))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return _finish(writer.start(), wait)
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    _finish(writer.trigger(availableNow=True).start(), wait=True)
+    return stored.read(df.schema).select(df.columns)
 
 
 def read_output(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
@@ -108,21 +96,3 @@ def read_output(spark: SparkSession, out_dir: str, schema: StructType | None = N
         if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
-
-
-def latest_rows(
-    spark: SparkSession,
-    out_dir: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    schema: StructType | None = None,
-) -> DataFrame:
-    """Per key, the values written by the highest micro-batch of an update stream
-    (``schema``: the stream's output schema, for a stream that wrote nothing)."""
-    if schema is not None:
-        schema = StructType([*schema.fields, StructField("batch_id", LongType(), False)])
-    updates = read_output(spark, out_dir, schema)
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

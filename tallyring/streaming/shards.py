@@ -14,7 +14,7 @@ from tallyring.functions.hashing import ring_hash
 from tallyring.operators.ring import RingLookup, resolve_ring
 from tallyring.plans.shards import PRIMARY, SHARD_BALANCE_SQL, ring_config
 from tallyring.session import new_run_dir
-from tallyring.streaming.runner import latest_rows, named_table_stream, run_updates
+from tallyring.streaming.runner import named_table_stream, run_updates
 
 
 def running_shard_load(requests: DataFrame, lookup: RingLookup) -> DataFrame:
@@ -31,8 +31,7 @@ def shard_load_stream(spark: SparkSession, tables: str, out_dir: str | None = No
     lookup = RingLookup(ring, sizes=sizes)
     requests = named_table_stream(spark, tables, "routing_keys")
     counts = running_shard_load(requests, lookup)
-    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return latest_rows(spark, f"{out_dir}/updates", ["node"], ["cnt"], counts.schema)
+    return run_updates(counts, ["node"], f"{out_dir}/counts", f"{out_dir}/checkpoint")
 
 
 # DuckDB test SQL: the final per-node counts equal the batch shard balance.

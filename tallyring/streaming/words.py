@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyring.operators.words import word_rows
 from tallyring.plans.words import DUCKDB_WORD_ROWS
 from tallyring.session import new_run_dir
-from tallyring.streaming.runner import latest_rows, named_table_stream, run_updates
+from tallyring.streaming.runner import named_table_stream, run_updates
 
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
@@ -40,8 +40,7 @@ def word_count_stream(spark: SparkSession, tables: str, out_dir: str | None = No
     out_dir = out_dir or new_run_dir(spark, "word_count_stream")
     lines = named_table_stream(spark, tables, "text_lines")
     counts = running_word_counts(lines)
-    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return latest_rows(spark, f"{out_dir}/updates", ["word"], ["cnt"], counts.schema)
+    return run_updates(counts, ["word"], f"{out_dir}/counts", f"{out_dir}/checkpoint")
 
 
 def windowed_word_counts(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -49,8 +48,7 @@ def windowed_word_counts(spark: SparkSession, tables: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "windowed_word_counts")
     lines = named_table_stream(spark, tables, "text_lines")
     counts = hourly_word_counts(lines)
-    run_updates(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint")
-    return latest_rows(spark, f"{out_dir}/updates", ["window_start", "word"], ["cnt"], counts.schema)
+    return run_updates(counts, ["window_start", "word"], f"{out_dir}/counts", f"{out_dir}/checkpoint")
 
 
 # DuckDB test SQL: the final result of each stream over the whole table.

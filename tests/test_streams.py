@@ -7,10 +7,11 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tallyring.operators.stored_tree import StoredTree
 from tallyring.operators.tree import replay_changes
 from tallyring.operators.words import count_words
-from tallyring.streaming.changes import StoredTree, data_notifications, maintain_tree
-from tallyring.streaming.runner import latest_rows, run_append, run_updates, table_stream
+from tallyring.streaming.changes import data_notifications, maintain_tree
+from tallyring.streaming.runner import run_append, run_updates, table_stream
 from tallyring.streaming.words import running_word_counts
 
 
@@ -28,12 +29,12 @@ def test_word_count_stream_survives_restart(spark, sf0001, scratch_dir):
     schema = spark.read.parquet(os.path.join(sf0001, "text_lines.parquet")).schema
     _write_parts(table, src, "lines", [(0, n // 3), (n // 3, n // 2)])
     stream = table_stream(spark, src, "lines-*.parquet", schema=schema, max_files_per_trigger=1)
-    run_updates(running_word_counts(stream), f"{out}/updates", f"{out}/ckpt")
+    run_updates(running_word_counts(stream), ["word"], f"{out}/counts", f"{out}/ckpt")
     # Restart with more files, including a redelivery of rows already counted.
     _write_parts(table, src, "lines-late", [(n // 2, n), (0, n // 4)])
     stream = table_stream(spark, src, "lines-*.parquet", schema=schema, max_files_per_trigger=1)
-    run_updates(running_word_counts(stream), f"{out}/updates", f"{out}/ckpt")
-    got = {tuple(r) for r in latest_rows(spark, f"{out}/updates", ["word"], ["cnt"]).collect()}
+    counts = run_updates(running_word_counts(stream), ["word"], f"{out}/counts", f"{out}/ckpt")
+    got = {tuple(r) for r in counts.collect()}
     lines = spark.read.parquet(os.path.join(sf0001, "text_lines.parquet")).dropDuplicates(["line_id"])
     assert got == {tuple(r) for r in count_words(lines).collect()}
 

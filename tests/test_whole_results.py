@@ -14,7 +14,7 @@ from tallyring.plans.topics import word_topics
 from tallyring.sources.files import ingest_files
 from tallyring.streaming.changes import maintain_tree_stream
 from tallyring.streaming.words import hourly_word_counts, windowed_word_counts
-from tallyring.streaming.runner import latest_rows, run_updates, table_stream
+from tallyring.streaming.runner import run_updates, table_stream
 
 
 def test_late_lines_count_in_their_hour(spark, scratch_dir):
@@ -24,8 +24,7 @@ def test_late_lines_count_in_their_hour(spark, scratch_dir):
         row.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/lines")
     stream = table_stream(spark, f"{scratch_dir}/lines", "*.parquet", schema=schema, max_files_per_trigger=1)
     counts = hourly_word_counts(stream)
-    run_updates(counts, f"{scratch_dir}/updates", f"{scratch_dir}/checkpoint")
-    assert latest_rows(spark, f"{scratch_dir}/updates", ["window_start", "word"], ["cnt"]).count() == 4
+    assert run_updates(counts, ["window_start", "word"], f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint").count() == 4
 
 
 def test_streams_read_a_folder_of_part_files(spark, sf0001, scratch_dir):
