@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyring.operators.counts import count_by_key
 from tallyring.operators.counts import merge_counts as sum_counts
-from tallyring.plans.words import DUCKDB_WORD_ROWS, word_count
+from tallyring.operators.words import word_rows
+from tallyring.plans.words import DUCKDB_WORD_ROWS, text_lines
 from tallyring.session import table
+from tallyring.sources.stored import StoredTable
 
 # word, then a tab, then only ASCII digits up to the end of the value.
 TALLY_LINE = "(?s)\\A(.*)\\t([0-9]+)\\z"
@@ -40,11 +43,14 @@ def merge_counts(spark: SparkSession, tables: str) -> DataFrame:
     return merge_counts_with_rejects(spark, tables)[0]
 
 
+def _new_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return count_by_key(word_rows(text_lines(spark, tables, ["line_no", "value"])), "word")
+
+
 def word_count_upsert_with_rejects(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """``(totals, malformed)``: stored totals plus new word counts, and the malformed tally lines."""
     stored, bad = merge_counts_with_rejects(spark, tables)
-    new = word_count(spark, tables)
-    return sum_counts([stored, new], "word", "cnt"), bad
+    return sum_counts([stored, _new_counts(spark, tables)], "word", "cnt"), bad
 
 
 def word_count_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,11 +58,29 @@ def word_count_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return word_count_upsert_with_rejects(spark, tables)[0]
 
 
-def write_totals(totals: DataFrame, rejected: DataFrame, out_dir: str) -> None:
-    """Write the merged totals as one new table (a single job commit) and the
-    malformed lines as a quarantine table beside it."""
-    totals.write.mode("errorifexists").parquet(f"{out_dir}/totals")
-    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+def run_merge_counts(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
+    """Store the merged tallies as the running totals below ``out_dir`` and return them.
+    Malformed lines are stored beside them, for :func:`set_aside`."""
+    totals, rejected = merge_counts_with_rejects(spark, tables)
+    stored = StoredTable(spark, f"{out_dir}/totals")
+    StoredTable(spark, f"{out_dir}/rejected").replace(rejected)
+    stored.replace(totals)
+    return stored.read()
+
+
+def run_word_count_upsert(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
+    """Add the word counts of the text lines to the running totals below ``out_dir``,
+    replacing them in one commit. The first run stores the merged tallies before."""
+    stored = StoredTable(spark, f"{out_dir}/totals")
+    if stored.newest() is None:
+        run_merge_counts(spark, tables, out_dir)
+    stored.replace(sum_counts([stored.read(), _new_counts(spark, tables)], "word", "cnt"))
+    return stored.read()
+
+
+def set_aside(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``line_id, value`` of the malformed tally lines stored below ``out_dir``."""
+    return StoredTable(spark, f"{out_dir}/rejected").read()
 
 
 # DuckDB test SQL.

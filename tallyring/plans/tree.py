@@ -18,6 +18,7 @@ from tallyring.functions.paths import ROOT, depth, parent_path, path_problem
 from tallyring.functions.timefn import utc_date
 from tallyring.operators import tree as T
 from tallyring.operators.counts import top_k
+from tallyring.operators.stored_tree import StoredTree
 from tallyring.session import table
 
 CURRENT = 2
@@ -25,10 +26,12 @@ EARLIER = 1
 
 
 def snapshot(spark: SparkSession, tables: str, snapshot_id: int = CURRENT, columns: list[str] | None = None) -> DataFrame:
-    """One snapshot of the tree, one row per path, with ``columns`` (default ``path, data, version``)."""
-    cols = columns or T.TREE_COLUMNS
+    """One snapshot of the tree with ``columns`` (default ``path, data, version``).
+
+    A snapshot holds each path once, so no copies need to be dropped.
+    """
     nodes = table(spark, tables, "znodes").filter(F.col("snapshot_id") == snapshot_id)
-    return nodes.select(*cols).distinct()
+    return nodes.select(*(columns or T.TREE_COLUMNS))
 
 
 def tree_requests(spark: SparkSession, tables: str, op: str, columns: list[str] | None = None) -> DataFrame:
@@ -130,7 +133,7 @@ def subtree_sizes(spark: SparkSession, tables: str) -> DataFrame:
 
 def tree_depth_profile(spark: SparkSession, tables: str) -> DataFrame:
     """``snapshot_id, depth, nodes, leaves`` for both snapshots."""
-    nodes = table(spark, tables, "znodes").select("snapshot_id", "path").distinct()
+    nodes = table(spark, tables, "znodes").select("snapshot_id", "path")
     parents = nodes.select("snapshot_id", parent_path("path").alias("path")).distinct().withColumn(
         "_parent", F.lit(True)
     )
@@ -188,15 +191,19 @@ def request_path_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def replay_change_log(spark: SparkSession, tables: str) -> DataFrame:
-    """The tree after merging the change log into snapshot 1 (highest ``seq`` wins)."""
-    return T.replay_changes(snapshot(spark, tables, EARLIER), changes(spark, tables))
+    """The tree after merging the change log into snapshot 1 (highest ``seq`` wins,
+    so that copies of a change need not be dropped)."""
+    return T.replay_changes(snapshot(spark, tables, EARLIER), table(spark, tables, "znode_changes"))
 
 
 def run_replay_change_log(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
-    """Write the replayed tree as a new stored tree table at ``out_dir`` in one job
-    (a single commit: readers see the old table or the whole new one) and return it."""
-    replay_change_log(spark, tables).write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    """Upsert the change log into the tree stored at ``out_dir`` in one commit and return
+    the tree. The first run stores snapshot 1 before; later runs may bring newer logs."""
+    stored = StoredTree(spark, out_dir)
+    if not stored.started():
+        stored.initialize(snapshot(spark, tables, EARLIER))
+    stored.apply(table(spark, tables, "znode_changes"))
+    return stored.current()
 
 
 def hot_paths(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyring.functions.text import char_length, split_words
+from tallyring.functions.text import char_length, line_words, split_words
 from tallyring.functions.timefn import utc_date
 from tallyring.operators.counts import count_by_key, sort_by_key, top_k, top_k_per_group
 from tallyring.operators.words import bigrams, cooccurring_pairs, surface_rows, word_rows
@@ -87,15 +87,17 @@ def word_count_by_file(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """``word, files``: number of distinct files holding each word."""
-    per_file = _words(spark, tables, ["path"]).select("word", "path").distinct()
+    # Copies of a line hold no other words, so lines need not be made distinct first.
+    per_file = word_rows(table(spark, tables, "text_lines"), keep=["path"]).distinct()
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
 
 
 def inverted_index(spark: SparkSession, tables: str) -> DataFrame:
     """``word, paths, lines``: sorted files holding each word and its line count."""
-    per_line = _words(spark, tables, ["line_id", "path"]).select("word", "line_id", "path").distinct()
+    lines = text_lines(spark, tables, ["path", "line_no", "value"])
+    per_line = lines.select("path", F.explode(F.array_distinct(line_words("value", "line_no"))).alias("word"))
     # Per (word, path) first, so the final collect sees one row per file, not per line.
-    per_file = per_line.groupBy("word", "path").agg(F.count(F.lit(1)).alias("lines"))
+    per_file = count_by_key(per_line, ["word", "path"], "lines")
     return per_file.groupBy("word").agg(
         F.sort_array(F.collect_list("path")).alias("paths"),
         F.sum("lines").cast("bigint").alias("lines"),
@@ -167,8 +169,8 @@ def case_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 def vocabulary_first_seen(spark: SparkSession, tables: str) -> DataFrame:
     """``day, words, new_words``: distinct words per UTC landing day, and those seen first that day."""
-    lines = text_lines(spark, tables, ["line_no", "value", "landed_at"])
-    per_day = word_rows(lines.withColumn("day", utc_date("landed_at")), keep=["day"])
+    lines = table(spark, tables, "text_lines").withColumn("day", utc_date("landed_at"))
+    per_day = word_rows(lines, keep=["day"])  # copies of a line bring no new word
     # Used twice below: computed once, lineage cut.
     word_days = per_day.select("word", "day").distinct().checkpoint()
     words = word_days.groupBy("day").agg(F.count(F.lit(1)).alias("words"))
@@ -181,14 +183,16 @@ def vocabulary_first_seen(spark: SparkSession, tables: str) -> DataFrame:
 
 def line_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per file: lines, NULL lines, blank lines, words, longest line and latest landing."""
-    lines = text_lines(spark, tables, ["path", "line_no", "value", "landed_at"])
-    n_words = F.size(split_words("value"))
-    return lines.groupBy("path").agg(
+    n_words = F.when(F.col("value").isNotNull(), F.size(split_words("value")))
+    measured = table(spark, tables, "text_lines").select(
+        "line_id", "path", "landed_at", n_words.alias("words"), char_length("value").alias("chars")
+    )
+    return measured.distinct().groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("value").isNull()).alias("null_lines"),
-        F.count_if(F.col("value").isNotNull() & (n_words == 0)).alias("blank_lines"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), n_words)), F.lit(0)).cast("bigint").alias("words"),
-        F.coalesce(F.max(char_length("value")), F.lit(0)).cast("bigint").alias("max_chars"),
+        F.count_if(F.col("words").isNull()).alias("null_lines"),
+        F.count_if(F.col("words") == 0).alias("blank_lines"),
+        F.coalesce(F.sum("words"), F.lit(0)).cast("bigint").alias("words"),
+        F.coalesce(F.max("chars"), F.lit(0)).cast("bigint").alias("max_chars"),
         F.max("landed_at").alias("last_landed"),
     )
 
@@ -214,7 +218,7 @@ def encode_lines_utf8(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """``distinct_words``: HyperLogLog++ estimate of the number of distinct words."""
-    return _words(spark, tables).agg(
+    return word_rows(table(spark, tables, "text_lines")).agg(
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")
     )
 
@@ -223,10 +227,8 @@ def approx_line_length_quantiles(
     spark: SparkSession, tables: str, qs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)
 ) -> DataFrame:
     """``q, chars``: approximate quantiles of line length in code points (rank error 1e-4)."""
-    lines = text_lines(spark, tables, ["value"]).filter(F.col("value").isNotNull())
-    est = lines.agg(
-        F.percentile_approx(char_length("value"), list(qs), 10000).alias("v")
-    )
+    lines = table(spark, tables, "text_lines").select("line_id", char_length("value").alias("chars")).distinct()
+    est = lines.agg(F.percentile_approx("chars", list(qs), 10000).alias("v"))
     zipped = est.select(F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("chars"))).alias("z"))
     return zipped.select(F.col("z.q").cast("double").alias("q"), F.col("z.chars").cast("bigint").alias("chars"))
 

@@ -6,9 +6,11 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tallyring.plans import files, json, tallies, tree
+from tallyring.plans import files, json, tallies, tree, words
+from tallyring.sources.stored import StoredTable
 
 
 def test_landed_files_are_byte_identical(spark, sf0001, scratch_dir):
@@ -40,21 +42,45 @@ def test_malformed_tally_lines_are_set_aside(spark, sf0001, scratch_dir):
     rows = pq.read_table(os.path.join(sf0001, "tally_lines.parquet")).to_pylist()
     bad = {r["line_id"] for r in rows if not re.fullmatch(r"(?s)(.*)\t([0-9]+)", r["value"])}
     assert {r.line_id for r in rejected.collect()} == bad
-    out = os.path.join(scratch_dir, "totals")
-    tallies.write_totals(totals, rejected, out)
-    assert spark.read.parquet(f"{out}/totals").count() == totals.count()
+    stored = tallies.run_merge_counts(spark, sf0001, scratch_dir)
+    assert stored.exceptAll(totals).isEmpty() and stored.count() == totals.count()
+    assert {r.line_id for r in tallies.set_aside(spark, scratch_dir).collect()} == bad
 
 
-def test_tree_results_are_stored_with_rejects(spark, sf0001, scratch_dir):
-    new_tree, rejected = tree.insert_paths_with_rejects(spark, sf0001)
-    out = os.path.join(scratch_dir, "insert")
-    tree.write_tree_result(new_tree, rejected, out)
-    assert spark.read.parquet(f"{out}/tree").count() == new_tree.count()
-    assert set(spark.read.parquet(f"{out}/rejected").columns) == {"req_id", "path", "reason"}
+def test_totals_are_replaced_by_each_run(spark, sf0001, scratch_dir):
+    first = tallies.run_word_count_upsert(spark, sf0001, scratch_dir)
+    expected = tallies.word_count_upsert(spark, sf0001)
+    assert first.exceptAll(expected).isEmpty() and first.count() == expected.count()
+    again = {r.word: r.cnt for r in tallies.run_word_count_upsert(spark, sf0001, scratch_dir).collect()}
+    new = {r.word: r.cnt for r in words.word_count(spark, sf0001).collect()}
+    # A reader that started before the second run still sees the first totals.
+    assert again == {r.word: r.cnt + new.get(r.word, 0) for r in first.collect()}
 
 
-def test_replayed_tree_is_written_once(spark, sf0001, scratch_dir):
-    out = os.path.join(scratch_dir, "replayed")
-    stored = tree.run_replay_change_log(spark, sf0001, out)
+@pytest.mark.parametrize("name", ["insert_paths", "update_paths", "update_if_version", "delete_paths"])
+def test_tree_results_are_stored_with_rejects(spark, sf0001, scratch_dir, name):
+    new_tree, rejected = getattr(tree, f"{name}_with_rejects")(spark, sf0001)
+    tree.write_tree_result(new_tree, rejected, scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/tree").count() == new_tree.count()
+    stored = spark.read.parquet(f"{scratch_dir}/rejected")
+    assert set(stored.columns) == {"req_id", "path", "reason"} and stored.where("reason is null").isEmpty()
+    assert stored.count() == rejected.count() > 0
+
+
+def test_change_logs_are_upserted_into_the_stored_tree(spark, sf0001, scratch_dir):
+    log = spark.read.parquet(f"{sf0001}/znode_changes.parquet")
+    for name, part in (("newer", "seq % 3 > 0"), ("late", "seq % 3 = 0")):
+        spark.read.parquet(f"{sf0001}/znodes.parquet").write.parquet(f"{scratch_dir}/{name}/znodes.parquet")
+        log.where(part).write.parquet(f"{scratch_dir}/{name}/znode_changes.parquet")
+        stored = tree.run_replay_change_log(spark, f"{scratch_dir}/{name}", f"{scratch_dir}/tree")
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, tree.replay_change_log(spark, sf0001).collect()))
-    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_updates_are_folded_and_failed_writes_are_not_read(spark, scratch_dir):
+    stored = StoredTable(spark, scratch_dir, ["k"], "at", fold_every=2)
+    for at in range(6):
+        stored.update(spark.sql(f"select {at % 2} k, {at} at"), at)
+        spark.range(3).write.parquet(f"{scratch_dir}/rows-unfinished-{at}")
+    stored.update(spark.sql("select 0 k, 99 at"), 5)  # a repeated batch
+    assert sorted(map(tuple, stored.read().collect())) == [(0, 4), (1, 5)]
+    assert len(stored.newest()["folders"]) <= 3
