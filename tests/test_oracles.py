@@ -8,12 +8,12 @@ import inspect
 import pytest
 
 from oracle import assert_same
-from tallyring.plans import fields, files, shards, tallies, tree, words
+from tallyring.plans import fields, files, history, shards, tallies, tree, trends, words
 from tallyring.streaming import changes as change_streams
 from tallyring.streaming import shards as shard_streams
 from tallyring.streaming import words as word_streams
 
-MODULES = [words, fields, tallies, shards, tree, files, word_streams, shard_streams, change_streams]
+MODULES = [words, fields, tallies, shards, tree, history, trends, files, word_streams, shard_streams, change_streams]
 # Jobs whose full result is large; they are checked on the smallest tables only.
 HEAVY = {"word_cooccurrence"}
 # Results whose row order is part of what the job returns.
