@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import hashlib
 import json as jsonlib
 import os
 
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 
 from tallyring.plans import json as json_jobs
 from tallyring.plans import tree
+from tallyring.plans.bundles import write_bundles
 from tallyring.plans.topics import word_topics
 
 
@@ -78,3 +81,52 @@ def test_json_preview_takes_first_records_in_line_order(spark, sf0001):
             ids.append(rec.get("id") if isinstance(rec, dict) else None)
     got = [r.id for r in json_jobs.json_preview(spark, sf0001).collect()]
     assert got == [None if i is None else str(i) for i in ids[:20]]
+
+
+def _json_records(tables):
+    """(order, record) of every JSON record, parsed by Python."""
+    lines = {r["line_id"]: r for r in pq.read_table(os.path.join(tables, "json_lines.parquet")).to_pylist()}
+    for line in lines.values():
+        try:
+            parsed = jsonlib.loads(line["value"], parse_float=decimal.Decimal)
+        except ValueError:
+            continue
+        for at, record in enumerate(parsed if isinstance(parsed, list) else [parsed]):
+            if isinstance(record, dict):
+                yield (line["path"].encode(), line["line_no"], line["line_id"], at), record
+
+
+def test_user_profiles_take_the_newest_values(spark, sf0001):
+    expected = {}
+    for _, record in sorted(_json_records(sf0001), key=lambda pair: pair[0]):
+        if record.get("user") is not None:
+            profile = expected.setdefault(record["user"], {"records": 0})
+            profile["records"] += 1
+            profile.update((name, record[name]) for name in ("id", "bio", "city", "joined", "visits") if record.get(name) is not None)
+    got = {row["user"]: row for row in json_jobs.user_profiles(spark, sf0001).collect()}
+    assert got.keys() == expected.keys()
+    for user, profile in expected.items():
+        for name in ("records", "id", "bio", "city", "joined", "visits"):
+            assert got[user][name] == profile.get(name), (user, name)
+
+
+def test_json_field_profile_matches_python(spark, sf0001):
+    kinds = {dict: "object", list: "array", bool: "boolean", str: "string", int: "integer", decimal.Decimal: "decimal", type(None): "null"}
+    seen = {}
+    for _, record in _json_records(sf0001):
+        for field, value in record.items():
+            seen.setdefault(field, []).append(kinds[type(value)])
+    expected = {field: (len(found), found.count("null"), sorted(set(found))) for field, found in seen.items()}
+    got = {row["field"]: (row["present"], row["nulls"], row["types"]) for row in json_jobs.json_field_profile(spark, sf0001).collect()}
+    assert got == expected
+
+
+def test_bundles_hold_the_files_bytes(spark, scratch_dir):
+    # Made-up files: two folders, of which one needs several bundles.
+    contents = {f"/in/a/{at:02}": bytes([at, 0, 255]) * (at + 1) for at in range(30)} | {"/in/b/é": b"\xff", "/top": b"x"}
+    rows = [(path, len(data), bytearray(data)) for path, data in contents.items()]
+    index = write_bundles(spark.createDataFrame(rows, "path string, length long, content binary"), scratch_dir, bundle_bytes=100).collect()
+    bundles = {(r["folder"], r["bundle"]): bytes(r["content"]) for r in spark.read.parquet(f"{scratch_dir}/bundles").collect()}
+    assert {r["path"]: bundles[r["folder"], r["bundle"]][r["offset"] : r["offset"] + r["length"]] for r in index} == contents
+    assert all(hashlib.sha256(contents[r["path"]]).hexdigest() == r["sha256"] for r in index)
+    assert sum(map(len, bundles.values())) == sum(map(len, contents.values())) and len(bundles) > 8
