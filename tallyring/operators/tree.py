@@ -63,35 +63,30 @@ def insert_paths(tree: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
     ``req_id`` for one absent path) and ``no_parent``. A candidate is accepted
     exactly when each proper ancestor is in the tree or is itself a candidate:
     such an ancestor's own ancestors are ancestors of the candidate too.
-    """
-    reqs = requests.select("req_id", "path", "data")
-    valid = reqs.filter(is_valid_path("path"))
-    bad = _rejected(reqs.filter(~is_valid_path("path")), F.lit("bad_path"))
-
-    existing = tree.select("path", F.lit(True).alias("_exists"))
-    flagged = valid.join(existing, "path", "left")
-    exists = _rejected(flagged.filter(F.col("_exists").isNotNull()), F.lit("exists"))
-    absent = flagged.filter(F.col("_exists").isNull()).drop("_exists")
-
-    first = absent.groupBy("path").agg(F.min("req_id").alias("_first"))
-    ranked = absent.join(first, "path")
-    dup = _rejected(ranked.filter(F.col("req_id") != F.col("_first")), F.lit("duplicate"))
-    used = ranked.filter(F.col("req_id") == F.col("_first")).drop("_first")
-
-    known = tree.select("path").unionByName(used.select("path"))
-    needed = used.select("req_id", F.explode(proper_ancestors("path")).alias("anc"))
-    missing_anc = (
-        needed.select("anc").distinct().join(known.withColumnRenamed("path", "anc"), "anc", "left_anti")
-    )
-    orphans = needed.join(missing_anc, "anc", "left_semi").select("req_id").distinct()
-    no_parent = _rejected(used.join(orphans, "req_id", "left_semi"), F.lit("no_parent"))
-    accepted = used.join(orphans, "req_id", "left_anti")
 
+    Requests are judged by path, in small checkpoints without payloads, from which both
+    results are built.
+    """
+    existing = tree.select("path", F.lit("exists").alias("_exists"))
+    first = requests.filter(is_valid_path("path")).groupBy("path").agg(F.min("req_id").alias("_first"))
+    asked = first.join(existing, "path", "left").checkpoint()
+
+    new = asked.filter(F.col("_exists").isNull()).select("path")
+    needed = new.select("path", F.explode(proper_ancestors("path")).alias("anc"))
+    known = tree.select("path").unionByName(new).withColumnRenamed("path", "anc")
+    missing = needed.select("anc").distinct().join(known, "anc", "left_anti")
+    orphans = needed.join(missing, "anc", "left_semi").select("path", F.lit("no_parent").alias("_orphan")).distinct()
+    judged = asked.join(orphans, "path", "left").checkpoint()
+
+    used = judged.filter(F.coalesce("_exists", "_orphan").isNull()).select("path", F.col("_first").alias("req_id"))
+    accepted = requests.select("req_id", "path", "data").join(used, ["path", "req_id"], "left_semi")
     new_tree = tree.select(*TREE_COLUMNS).unionByName(
         accepted.select("path", "data", F.lit(0).cast("bigint").alias("version"))
     )
-    rejected = bad.unionByName(exists).unionByName(dup).unionByName(no_parent)
-    return new_tree, rejected
+    later = F.when(F.col("req_id") != F.col("_first"), "duplicate")
+    reason = F.when(~is_valid_path("path"), "bad_path").otherwise(F.coalesce("_exists", later, "_orphan"))
+    rejected = requests.select("req_id", "path").join(judged, "path", "left").select("req_id", "path", reason.alias("reason"))
+    return new_tree, rejected.filter(F.col("reason").isNotNull())
 
 
 def update_paths(tree: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -40,6 +40,12 @@ def tree_requests(spark: SparkSession, tables: str, op: str, columns: list[str]
     return reqs.select(*(columns or ["req_id", "session_id", "path", "data", "expected_version"])).distinct()
 
 
+def tree_requests_of_all_kinds(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct requests, with their operation and time."""
+    reqs = table(spark, tables, "znode_requests")
+    return reqs.select("req_id", "path", "op", "data", "expected_version", "issued_at").distinct()
+
+
 CHANGE_COLUMNS = ["seq", "path", "op", "data", "version", "logged_at"]
 
 
