@@ -32,7 +32,7 @@ EM_STEPS = 50
 GOOD, BAD, OTHER = {-1: 0.002, 1: 0.998}, {-1: 0.95, 1: 0.05}, {-1: 0.1, 1: 0.9}
 BELIEF_SHARE = 0.002  # what the first guess keeps weighing, as a share of all rows
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts", "n_lines")
 
 
 def _bound(value: Column, body) -> Column:
@@ -90,25 +90,31 @@ def measure(text: Column) -> Column:
             _repeated_words(words).alias("n_repeat_words"),
             F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
             F.length(F.regexp_replace(text, r"[^!?]+", "")).cast("long").alias("n_shouts"),
+            F.size(lines).cast("long").alias("n_lines"),
         )
 
     return _bound(F.filter(F.split(text, SPACES, -1), lambda word: word != ""), counts)
 
 
 def votes(counts: Column) -> list[Column]:
-    """One vote per rule: 1 good, -1 bad, 0 abstains."""
+    """One vote per rule: 1 good, -1 bad, 0 abstains.
+
+    Repeated lines count as a share of the text's lines, as long texts repeat some short
+    ones. One or two of them are never bad, however short the text.
+    """
 
     def rule(value: Column, good: float, bad: float) -> Column:
         return F.when(value <= good, 1).when(value >= bad, -1).otherwise(0)
 
     words = F.greatest(counts["n_words"], F.lit(1))
     length = counts["word_chars"] / words
+    repeated = counts["n_dup_lines"] / F.greatest(counts["n_lines"], F.lit(1))
     return [
         rule(counts["n_symbols"] / words, 0.02, 0.10),
         rule(counts["n_repeat_words"] / words, 0.05, 0.20),
         rule(counts["n_capitals"] / F.greatest(counts["word_chars"], F.lit(1)), 0.08, 0.20),
         rule(counts["n_shouts"] / words, 0.02, 0.10),
-        F.when(counts["n_dup_lines"] > 2, -1).when(counts["n_dup_lines"] == 0, 1).otherwise(0),
+        F.when(repeated <= 0.05, 1).when((repeated >= 0.20) & (counts["n_dup_lines"] > 2), -1).otherwise(0),
         F.when((length < 2) | (length > 14), -1).when(length.between(3, 10), 1).otherwise(0),
     ]
 
