@@ -6,8 +6,9 @@ Jaccard similarity of at least 0.8. The join works in two steps:
 1. Chosen-path join over min-hash sketches. Sampled sketch places split the texts
    recursively: a bucket holds the texts that agree on every place chosen on its
    path. Small buckets are compared by brute force; the runs repeat with other places
-   until pairs at the threshold are found with the target recall. This links texts
-   into candidate groups.
+   until pairs at the threshold are found with the target recall. Texts in buckets that
+   are split further need more runs for that, and get them. This links texts into
+   candidate groups.
 2. Exact comparison inside each candidate group, in blocks of bounded size, so that a
    large group spreads over many tasks. No pair is ever written as a row.
 
@@ -36,6 +37,7 @@ RECALL = 0.999
 PLACES = 64  # values of a sketch
 SLACK = 0.2  # sketches err by 0.05 at the threshold (one standard deviation)
 BUCKET = 500  # texts compared by brute force at once
+SHALLOW = 2  # depth that the first runs are enough for
 DEPTH = 6  # texts that agree on so many sampled places are linked without comparing sketches
 BLOCK_SHINGLES = 200_000
 
@@ -95,7 +97,7 @@ def _read_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = 2) -> int:
+def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = SHALLOW) -> int:
     """Runs until a pair at the threshold shares a bucket at ``depth`` with the target recall.
 
     A bucket splits on 1/similarity places on average, so that a pair at the threshold
@@ -192,10 +194,24 @@ def _compare_buckets(rows: DataFrame) -> DataFrame:
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
-    """Chosen-path join of (key, sketch) rows: links that connect probable near duplicates."""
+    """Chosen-path join of (key, sketch) rows: links that connect probable near duplicates.
+
+    A pair is less likely to share a bucket the deeper it lies. Texts whose buckets are
+    still large at the depth that the first runs are enough for take part in more runs.
+    """
+    few, all_runs = runs_needed(), runs_needed(depth=DEPTH)
+    links, crowded = _follow_paths(sets, range(few))
+    if crowded is None:
+        return links.distinct()
+    more, _ = _follow_paths(sets.join(crowded, "key", "left_semi"), range(few, all_runs))
+    return links.union(more).distinct()
+
+
+def _follow_paths(sets: DataFrame, runs: range) -> tuple[DataFrame, DataFrame | None]:
+    """Links found by some runs, and the keys in large buckets at depth SHALLOW, if any."""
     spark = sets.sparkSession
-    level = None
-    roots = F.explode(F.array(*(F.lit(run * 7_919 + 1).cast("long") for run in range(runs_needed()))))
+    level = crowded = None
+    roots = F.explode(F.array(*(F.lit(run * 7_919 + 1).cast("long") for run in runs)))
     rows = _split(sets.select(roots.alias("node"), "key", "sketch"))
     for depth in range(1, DEPTH + 1):
         path = new_run_dir(spark, "chosen-paths")
@@ -210,9 +226,11 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             found = found.union(large.join(dense, "node").where("key != other").select("key", "other"))
         level = found if level is None else level.union(found)
         if depth == DEPTH or large.isEmpty():
-            return level.distinct()
+            break
+        if depth == SHALLOW:
+            crowded = large.select("key").distinct()
         rows = _split(large.drop("count"))
-    return level
+    return level, crowded
 
 
 def connect(links: DataFrame) -> DataFrame:
