@@ -135,7 +135,7 @@ def train(samples: DataFrame) -> list[float]:
 def secret_spans(text: Column, ratios: list[float]) -> Column:
     """All secrets of a text: the fixed patterns' spans, then the model's (kind ``random``).
 
-    The model adds no span that overlaps one of a fixed pattern.
+    The model adds no span that those of the fixed patterns cover from end to end.
     """
     table_of_ratios = F.lit(ratios)
 
@@ -145,11 +145,16 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
 
     def with_model(fixed: Column) -> Column:
         found = F.when(text.rlike(CANDIDATE), _find(text, CANDIDATE, "random", 3, random)).otherwise(F.array().cast(SPANS))
-        fresh = F.filter(
-            found,
-            lambda new: ~F.exists(fixed, lambda old: (old["start"] < new["stop"]) & (new["start"] < old["stop"])),
-        )
-        return F.concat(fixed, fresh)
+
+        def covered(new: Column) -> Column:
+            """Whether the fixed spans, in order of their starts, reach over the new one without a gap."""
+            reach = F.aggregate(
+                F.sort_array(fixed), new["start"],
+                lambda at, old: F.when(old["start"] <= at, F.greatest(at, old["stop"])).otherwise(at),
+            )
+            return reach >= new["stop"]
+
+        return F.concat(fixed, F.filter(found, lambda new: ~covered(new)))
 
     return F.sort_array(_bound(fixed_spans(text), with_model))
 
