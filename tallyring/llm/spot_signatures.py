@@ -6,7 +6,8 @@ around it. Two fingerprints are compared by the Jaccard similarity of their sets
 whose lengths already rule out the wanted similarity are never compared.
 
 The start of a text counts as an anchor, so that every text with a content word has a
-signature. Null texts, empty texts and texts without content words share the empty
+signature. In texts with hardly any anchors, such as lists and texts in other languages,
+every content word starts a signature, so that signatures cover the whole text. Null texts, empty texts and texts without content words share the empty
 fingerprint, which is like itself (1) and unlike others (0). Repeated rows get equal
 fingerprints; an empty table gives an empty result.
 """
@@ -32,6 +33,7 @@ ANCHORS = (
     "al como con del el era es los las lo más no para pero por su una y"
 ).split()
 CHAIN = 2  # content words in a signature
+SPARSE = 20  # texts with less than one anchor in so many words have hardly any
 
 _CODES = byte_codes(fold_case=True)
 _INSIDE = np.zeros(256, bool)
@@ -56,11 +58,13 @@ def signatures(column: pa.Array) -> Iterator[np.ndarray]:
         content = np.append(words.hashes[~anchor], np.uint64(0))
         before = np.concatenate([[0], np.cumsum(~anchor)])  # content words before each word
         first = before[words.first]
-        text = np.repeat(np.arange(len(bounds) - 1), np.diff(words.first))[anchor]
-        starts, seeds = before[:-1][anchor], words.hashes[anchor]
+        owner, count = np.repeat(np.arange(len(bounds) - 1), np.diff(words.first)), np.diff(words.first)
+        sparse = (count - np.diff(first)) * SPARSE < count
+        filling = ~anchor & sparse[owner]
         opening = np.flatnonzero(np.diff(first))
-        text, starts = np.concatenate([text, opening]), np.concatenate([starts, first[opening]])
-        seeds = np.concatenate([seeds, np.zeros(len(opening), np.uint64)])
+        text = np.concatenate([owner[anchor], opening, owner[filling]])
+        starts = np.concatenate([before[:-1][anchor], first[opening], before[:-1][filling]])
+        seeds = np.concatenate([words.hashes[anchor], np.zeros(len(text) - anchor.sum(), np.uint64)])
         held = starts < first[text + 1]
         text, starts, seeds = text[held], starts[held], seeds[held]
         for step in range(CHAIN):  # a chain may end early with its text
