@@ -14,8 +14,8 @@ empty result. Other columns are ignored. A text of any length is counted in slic
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
@@ -34,9 +34,10 @@ COVERED_PERCENT = 50  # a phrase is dropped if a longer one has this share of it
 TOP = 2_000
 NO_LANGUAGE = "und"
 
-TRIE_PHRASES = 600_000  # phrases that a task holds
+TRIE_PHRASES = 1_000_000  # phrases that a task holds
 VOCABULARY = 300_000  # words that a task holds
-BURST = 4_096  # phrases in a container before it bursts
+RANGE_BITS = 8  # a container starts with the phrases of 256 first words
+BURST = 16_384  # phrases in a container before it bursts into one for each first word
 BATCH_WORDS = 500_000
 SALTS = 64
 
@@ -45,69 +46,70 @@ _FOLD = bytes(10 if chr(at) in ".,;:!?\n\x0b\x0c\r" else at + 32 if 65 <= at <=
 
 
 class PhraseTrie:
-    """Counts of phrases. A phrase is one integer: the ids of its words, the first one highest."""
+    """Counts of phrases. A phrase is one integer: the ids of its words, the first one highest.
+
+    A container holds the phrases of a range of first words or, once it has burst, those of
+    one first word. It is named by its lowest possible phrase.
+    """
 
     def __init__(self, longest: int, burst: int = BURST):
-        self.first_shift = 63 // longest * (longest - 1)
-        self.pair_shift = 63 // longest * max(longest - 2, 0)
-        self.burst, self.size = burst, 0
-        self.by_word: dict[int, dict[int, int]] = {}  # containers below a first word
-        self.by_pair: dict[int, dict[int, int]] = {}  # those below a burst word and the next one
-        self.burst_words: set[int] = set()
-
-    def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
-        """Count different phrases, given in ascending order."""
-        shift = self.first_shift
-        edges = [*np.flatnonzero(np.diff(phrases >> shift, prepend=-1)).tolist(), len(phrases)]
-        phrases, counts = phrases.tolist(), counts.tolist()
-        for start, stop in zip(edges, edges[1:]):
-            word = phrases[start] >> shift
-            if word in self.burst_words:
-                self._add_deep(zip(phrases[start:stop], counts[start:stop]))
-                continue
-            container = self.by_word.setdefault(word, {})
-            self.size -= len(container)
-            for phrase, number in zip(phrases[start:stop], counts[start:stop]):
-                container[phrase] = container.get(phrase, 0) + number
-            self.size += len(container)
-            if len(container) > self.burst:
-                self.burst_words.add(word)
-                self.size -= len(self.by_word.pop(word))
-                self._add_deep(container.items())
-
-    def _add_deep(self, counted: Iterable[tuple[int, int]]) -> None:
-        for phrase, number in counted:
-            container = self.by_pair.setdefault(phrase >> self.pair_shift, {})
-            before = container.get(phrase)
-            container[phrase] = number + (before or 0)
-            self.size += before is None
+        bits = 63 // longest
+        self.word_shift = bits * (longest - 1)
+        self.range_shift = self.word_shift + RANGE_BITS
+        self.burst, self.burst_ranges = burst, np.zeros(1 << bits - RANGE_BITS, bool)
+        self.containers: dict[int, Counter] = {}
+
+    def __len__(self) -> int:
+        return sum(map(len, self.containers.values()))
+
+    def add(self, phrases: np.ndarray) -> None:
+        """Count phrases, given in ascending order."""
+        ranges = phrases >> self.range_shift
+        shift = np.where(self.burst_ranges[ranges], self.word_shift, self.range_shift)
+        names = phrases >> shift << shift
+        edges = np.flatnonzero(np.diff(names, prepend=-1))
+        names, ranges, edges = names[edges].tolist(), ranges[edges].tolist(), [*edges.tolist(), len(phrases)]
+        phrases = phrases.tolist()
+        for name, part, start, stop in zip(names, ranges, edges, edges[1:]):
+            container = self.containers.setdefault(name, Counter())
+            container.update(phrases[start:stop])
+            if len(container) > self.burst and not self.burst_ranges[part]:
+                self.burst_ranges[part] = True
+                for phrase, number in self.containers.pop(name).items():
+                    self.containers.setdefault(phrase >> self.word_shift << self.word_shift, Counter())[phrase] = number
 
     def spill(self, left: int) -> tuple[np.ndarray, np.ndarray]:
         """Take out whole containers, the largest first, until at most ``left`` phrases stay."""
-        taken: dict[int, int] = {}
-        held = [(len(container), name, level) for level in (self.by_word, self.by_pair) for name, container in level.items()]
-        for size, name, level in sorted(held, key=lambda entry: -entry[0]):
-            if self.size <= left:
+        size, taken = len(self), []
+        for name in sorted(self.containers, key=lambda name: -len(self.containers[name])):
+            if size <= left:
                 break
-            taken.update(level.pop(name))
-            self.size -= size
-        phrases, counts = (np.fromiter(part, np.int64, len(taken)) for part in (taken.keys(), taken.values()))
+            taken.append(self.containers.pop(name))
+            size -= len(taken[-1])
+        phrases = np.fromiter(chain.from_iterable(taken), np.int64)
+        counts = np.fromiter(chain.from_iterable(part.values() for part in taken), np.int64)
         order = np.argsort(phrases)
         return phrases[order], counts[order]
 
 
 class PhraseCounter:
-    """Counts the phrases of texts, by language, and gives them out as sorted runs."""
+    """Counts the phrases of texts, by language, and gives them out as sorted runs.
+
+    A row of a run is a subtree: ``lang``, ``prefix`` (one word or the first two) and
+    ``endings``, the words after the prefix. Endings are lines; a count above 1 follows
+    its ending after a tab.
+    """
 
     def __init__(self, longest: int, capacity: int = TRIE_PHRASES, vocabulary: int = VOCABULARY):
         self.longest, self.capacity, self.vocabulary = longest, capacity, vocabulary
         self.bits = 63 // longest
-        self.trie, self.waiting = PhraseTrie(longest), []
-        self._forget_words()
+        self.waiting: list[int] = []
+        self._start()
 
-    def _forget_words(self) -> None:
+    def _start(self) -> None:
         following = count(1).__next__
         self.ids = defaultdict(lambda: defaultdict(following))  # language to word to id; 0 is no word
+        self.trie = PhraseTrie(self.longest)
 
     def read(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
         ids = self.ids[lang]
@@ -129,28 +131,36 @@ class PhraseCounter:
             whole &= part > 0
             phrases |= part << self.bits * (self.longest - 1 - at)
             found.append(phrases[whole])
-        self.trie.add(*np.unique(np.concatenate(found), return_counts=True))
+        self.trie.add(np.sort(np.concatenate(found)))
         full = last or sum(map(len, self.ids.values())) > self.vocabulary
-        if full or self.trie.size > self.capacity:
-            yield from self._named(*self.trie.spill(0 if full else self.capacity // 2))
+        if full or len(self.trie) > self.capacity:
+            yield from self._subtrees(*self.trie.spill(0 if full else self.capacity // 4))
         if full:  # no phrase is left that uses the ids
-            self.trie = PhraseTrie(self.longest)
-            self._forget_words()
-
-    def _named(self, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(np.concatenate([[0], *(list(ids.values()) for ids in self.ids.values())]))
-        names = pa.array([None, *chain.from_iterable(self.ids.values())], pa.binary()).take(pa.array(order))
-        langs = pa.array([None, *chain.from_iterable([lang] * len(ids) for lang, ids in self.ids.items())], pa.string()).take(pa.array(order))
-        for start in range(0, len(phrases), 50_000):
-            part = phrases[start : start + 50_000]
+            self._start()
+
+    def _subtrees(self, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = pa.array(np.argsort(np.concatenate([[0], *(list(ids.values()) for ids in self.ids.values())])))
+        names = pa.array([None, *chain.from_iterable(self.ids.values())], pa.binary()).cast(pa.string()).take(order)
+        langs = pa.array([None, *chain.from_iterable([lang] * len(ids) for lang, ids in self.ids.items())], pa.string()).take(order)
+        pairs = phrases >> self.bits * (self.longest - 2)
+        edges = np.flatnonzero(np.diff(pairs, prepend=-1))
+        for start in range(0, len(edges), 50_000):
+            first = edges[start : start + 50_000]
+            stop = edges[start + 50_000] if start + 50_000 < len(edges) else len(phrases)
+            part, number = phrases[first[0] : stop], counts[first[0] : stop]
             ids = [part >> self.bits * at & (1 << self.bits) - 1 for at in reversed(range(self.longest))]
-            phrase = pc.binary_join_element_wise(*(names.take(pa.array(word)) for word in ids), b" ", null_handling="skip")
-            columns = [langs.take(pa.array(ids[0])), phrase.cast(pa.string()), pa.array(counts[start : start + 50_000])]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "a"])
+            words = [names.take(pa.array(word)) for word in ids[2:]] or [pa.array([""] * len(part))]
+            number = pc.if_else(pa.array(number > 1), pa.array(number).cast(pa.string()), None)
+            ending = pc.binary_join_element_wise(words[0].fill_null(""), *words[1:], " ", null_handling="skip")
+            ending = pc.binary_join_element_wise(ending, number, "\t", null_handling="skip")
+            endings = pc.binary_join(pa.ListArray.from_arrays(pa.array([*first - first[0], len(part)], pa.int32()), ending), "\n")
+            one, two = (word[first - first[0]] for word in ids[:2])
+            prefix = pc.binary_join_element_wise(names.take(pa.array(one)), names.take(pa.array(two)), " ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(one)), prefix, endings], ["lang", "prefix", "endings"])
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, a``: how often each phrase of one to ``longest`` words occurs."""
+    """``lang, phrase, a``: how often each phrase of one to ``longest`` words (two or more) occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(longest)
@@ -161,9 +171,12 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang")
     texts = docs.select(lang, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    runs = texts.mapInArrow(run, "lang string, phrase string, a long")
-    merged = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    return merged.groupBy("lang", "prefix", "phrase").agg(F.sum("a").alias("a")).drop("prefix")
+    runs = texts.mapInArrow(run, "lang string, prefix string, endings string").repartition("lang", "prefix")
+    lines = runs.select("lang", "prefix", F.explode(F.split("endings", "\n")).alias("line"))
+    number = F.when(F.instr("line", "\t") > 0, F.substring_index("line", "\t", -1).cast("long")).otherwise(1)
+    counted = lines.select("lang", "prefix", F.substring_index("line", "\t", 1).alias("ending"), number.alias("a"))
+    merged = counted.groupBy("lang", "prefix", "ending").agg(F.sum("a").alias("a"))
+    return merged.select("lang", F.rtrim(F.concat("prefix", F.lit(" "), "ending")).alias("phrase"), "a")
 
 
 def association(a: Column, left: Column, right: Column) -> Column:

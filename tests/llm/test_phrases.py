@@ -72,14 +72,11 @@ def test_spilled_runs_add_up_to_the_same_counts():
 
     def counted(**options):
         counter, total = PhraseCounter(3, **options), Counter()
-        for lang, text in texts:
-            for part in (*counter.read(lang, text), *counter.count()):
-                total.update({(row["lang"], row["phrase"]): row["a"] for row in part.to_pylist()})
-        for part in counter.count(last=True):
-            names = [(row["lang"], row["phrase"]) for row in part.to_pylist()]
-            assert len(names) == len(set(names))
-            for row in part.to_pylist():
-                total[row["lang"], row["phrase"]] += row["a"]
+        parts = [part for lang, text in texts for part in (*counter.read(lang, text), *counter.count())]
+        for row in (row for part in (*parts, *counter.count(last=True)) for row in part.to_pylist()):
+            for line in row["endings"].split("\n"):
+                ending, _, number = line.partition("\t")
+                total[row["lang"], f"{row['prefix']} {ending}".strip()] += int(number or 1)
         return total
 
     whole = counted()
