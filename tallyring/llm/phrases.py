@@ -95,9 +95,9 @@ class PhraseTrie:
 class PhraseCounter:
     """Counts the phrases of texts, by language, and gives them out as sorted runs.
 
-    A row of a run is a subtree: ``lang``, ``prefix`` (one word or the first two) and
-    ``endings``, the words after the prefix. Endings are lines; a count above 1 follows
-    its ending after a tab.
+    A row of a run is a subtree: its ``root`` (the language and, on a line of its own, one
+    word or the first two) and ``endings``, the words after these. Endings are lines; a
+    count above 1 follows its ending after a tab.
     """
 
     def __init__(self, longest: int, capacity: int = TRIE_PHRASES, vocabulary: int = VOCABULARY):
@@ -156,7 +156,8 @@ class PhraseCounter:
             endings = pc.binary_join(pa.ListArray.from_arrays(pa.array([*first - first[0], len(part)], pa.int32()), ending), "\n")
             one, two = (word[first - first[0]] for word in ids[:2])
             prefix = pc.binary_join_element_wise(names.take(pa.array(one)), names.take(pa.array(two)), " ", null_handling="skip")
-            yield pa.RecordBatch.from_arrays([langs.take(pa.array(one)), prefix, endings], ["lang", "prefix", "endings"])
+            root = pc.binary_join_element_wise(langs.take(pa.array(one)), prefix, "\n")
+            yield pa.RecordBatch.from_arrays([root, endings], ["root", "endings"])
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST) -> DataFrame:
@@ -171,12 +172,13 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang")
     texts = docs.select(lang, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    runs = texts.mapInArrow(run, "lang string, prefix string, endings string").repartition("lang", "prefix")
-    lines = runs.select("lang", "prefix", F.explode(F.split("endings", "\n")).alias("line"))
+    runs = texts.mapInArrow(run, "root string, endings string").repartition("root")
+    lines = runs.select("root", F.explode(F.split("endings", "\n")).alias("line"))
     number = F.when(F.instr("line", "\t") > 0, F.substring_index("line", "\t", -1).cast("long")).otherwise(1)
-    counted = lines.select("lang", "prefix", F.substring_index("line", "\t", 1).alias("ending"), number.alias("a"))
-    merged = counted.groupBy("lang", "prefix", "ending").agg(F.sum("a").alias("a"))
-    return merged.select("lang", F.rtrim(F.concat("prefix", F.lit(" "), "ending")).alias("phrase"), "a")
+    counted = lines.select("root", F.substring_index("line", "\t", 1).alias("ending"), number.alias("a"))
+    merged = counted.groupBy("root", "ending").agg(F.sum("a").alias("a")).withColumn("prefix", F.substring_index("root", "\n", -1))
+    lang = F.left("root", F.length("root") - F.length("prefix") - 1)
+    return merged.select(lang.alias("lang"), F.rtrim(F.concat("prefix", F.lit(" "), "ending")).alias("phrase"), "a")
 
 
 def association(a: Column, left: Column, right: Column) -> Column:

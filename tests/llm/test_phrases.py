@@ -76,7 +76,7 @@ def test_spilled_runs_add_up_to_the_same_counts():
         for row in (row for part in (*parts, *counter.count(last=True)) for row in part.to_pylist()):
             for line in row["endings"].split("\n"):
                 ending, _, number = line.partition("\t")
-                total[row["lang"], f"{row['prefix']} {ending}".strip()] += int(number or 1)
+                total[f"{row['root']} {ending}".strip()] += int(number or 1)
         return total
 
     whole = counted()
