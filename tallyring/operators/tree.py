@@ -186,6 +186,33 @@ def diff_data(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def differing_subtrees(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``path, differing``: the smallest subtrees that hold all differences between two trees.
+
+    A subtree stands alone if no sibling subtree differs; the whole tree (``/``) always does.
+    Each differing path counts in the smallest subtree around it that stands alone. Payloads
+    are compared by digest, so that they are not shuffled. Paths are counted below all
+    their ancestors at once, and only the few subtrees that stand alone are then nested.
+    """
+    node = F.struct("version", F.sha2("data", 256).alias("digest")).alias("node")
+    met = before.select("path", node).unionByName(after.select("path", node)).groupBy("path")
+    met = met.agg(F.count(F.lit(1)).alias("sides"), F.min("node").alias("low"), F.max("node").alias("high"))
+    changed = met.where((F.col("sides") != 2) | ~F.col("low").eqNullSafe(F.col("high"))).select("path")
+
+    tops = changed.select(F.explode(F.concat(F.array(F.lit(ROOT)), self_and_ancestors("path"))).alias("path"))
+    totals = tops.groupBy("path").agg(F.count(F.lit(1)).alias("total")).checkpoint()
+    below = totals.where(F.col("path") != ROOT).groupBy(parent_path("path").alias("parent"))
+    single = below.agg(F.count(F.lit(1)).alias("subtrees"), F.min("path").alias("path")).where("subtrees = 1").select("path")
+    alone = totals.join(single, "path", "left_semi").unionByName(totals.where(F.col("path") == ROOT))
+
+    around = alone.where(F.col("path") != ROOT).select("path", "total", F.explode(proper_ancestors("path", include_root=True)).alias("outer"))
+    around = around.join(alone.select(F.col("path").alias("outer")), "outer", "left_semi")
+    nearest = around.groupBy("path", "total").agg(F.max_by("outer", F.when(F.col("outer") == ROOT, 0).otherwise(F.length("outer"))).alias("outer"))
+    inner = nearest.groupBy(F.col("outer").alias("path")).agg(F.sum("total").alias("inner"))
+    own = (F.col("total") - F.coalesce("inner", F.lit(0))).alias("differing")
+    return alone.join(inner, "path", "left").select("path", own).where("differing > 0")
+
+
 def child_names(tree: DataFrame) -> DataFrame:
     """``parent, name``: one row per node, keyed by its parent."""
     return tree.select(parent_path("path").alias("parent"), last_segment("path").alias("name"))

@@ -6,14 +6,16 @@ Rows of the log that share ``seq`` are copies of one change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyring.operators import tree as T
 from tallyring.operators.stored_tree import BEFORE_LOG
-from tallyring.plans.tree import CURRENT, EARLIER, snapshot
+from tallyring.plans.tree import CURRENT, EARLIER, snapshot, tree_requests
 from tallyring.session import table
 
 SEQ_BLOCK = 1_000_000
+BLOCK_SECONDS = 3_600
 
 
 def states(start: DataFrame, log: DataFrame, block_size: int = SEQ_BLOCK) -> DataFrame:
@@ -52,6 +54,50 @@ def path_history(spark: SparkSession, tables: str) -> DataFrame:
     return states(snapshot(spark, tables, EARLIER), table(spark, tables, "znode_changes"))
 
 
+def read_as_of(start: DataFrame, log: DataFrame, reads: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """``req_id, path, issued_at, data, version, seq``: what each read found at its moment.
+
+    Of a path's changes logged by then, the one with the highest ``seq`` decides; without
+    one, ``start`` does. Changes and reads of a path are cut into blocks of time, each
+    ordered by itself, so that a path with many of either spreads over many tasks. What
+    earlier blocks lead to is found from one row per path and block.
+    """
+    def event(time: str, state: Column, **kept: str) -> list[Column]:
+        block = F.expr(f"unix_seconds({time}) div {block_seconds}").alias("block")
+        return [F.col("path"), block, F.col(time).alias("at"), state.alias("state"), *(F.expr(f"{value} AS {name}") for name, value in kept.items())]
+
+    present = F.col("op") != "delete"
+    change = F.struct("seq", F.when(present, F.col("version")).alias("version"), F.when(present, F.col("data")).alias("data"))
+    opened = F.struct(F.lit(BEFORE_LOG).alias("seq"), "version", "data")
+    nothing = F.lit(None).cast("struct<seq:bigint,version:bigint,data:binary>")
+    asked = reads.select(*event("issued_at", nothing, req_id="req_id", is_read="true"))
+    events = log.select(*event("logged_at", change, req_id="cast(null AS bigint)", is_read="false")).unionByName(asked)
+
+    first = start.select("path", F.lit(-(2**62)).alias("block"), opened.alias("state"))
+    ends = events.select("path", "block", "state").unionByName(first).groupBy("path", "block").agg(F.max("state").alias("state"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("path", "block", F.max("state").over(earlier).alias("before"))
+
+    so_far = Window.partitionBy("path", "block").orderBy("at", "is_read").rowsBetween(Window.unboundedPreceding, 0)
+    found = events.withColumn("state", F.max("state").over(so_far)).where("is_read").join(ends, ["path", "block"], "left")
+    state = F.greatest("state", "before")
+    return found.withColumn("state", state).select(
+        "req_id", "path", F.col("at").alias("issued_at"), "state.data", "state.version",
+        F.nullif("state.seq", F.lit(BEFORE_LOG)).alias("seq"),
+    )
+
+
+def read_tree_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """What each ``get`` request found in the tree when it was issued, from snapshot 1 and the log."""
+    reads = tree_requests(spark, tables, "get", ["req_id", "path", "issued_at"])
+    return read_as_of(snapshot(spark, tables, EARLIER), table(spark, tables, "znode_changes"), reads)
+
+
+def differing_subtrees(spark: SparkSession, tables: str) -> DataFrame:
+    """The smallest subtrees in which the two snapshots differ, with the number of differing paths."""
+    return T.differing_subtrees(snapshot(spark, tables, EARLIER), snapshot(spark, tables, CURRENT))
+
+
 def differences(start: DataFrame, log: DataFrame, actual: DataFrame) -> DataFrame:
     """``path, problem, expected_version, actual_version, last_seq`` for each path where
     ``start`` and the change log do not lead to ``actual``.
@@ -115,3 +161,34 @@ SELECT coalesce(e.path, a.path) AS path,
 FROM expected e FULL JOIN actual a ON e.path = a.path LEFT JOIN last l ON l.path = coalesce(e.path, a.path)
 WHERE a.path IS NULL OR e.path IS NULL OR e.version <> a.version OR e.data IS DISTINCT FROM a.data
 """
+
+READ_TREE_AS_OF_SQL = """
+WITH reads AS (SELECT DISTINCT req_id, path, issued_at FROM znode_requests WHERE op = 'get'),
+log AS (SELECT DISTINCT ON (seq) * FROM znode_changes),
+deciding AS (
+  SELECT r.req_id, max(c.seq) AS seq
+  FROM reads r JOIN log c ON c.path = r.path AND c.logged_at <= r.issued_at GROUP BY r.req_id
+)
+SELECT r.req_id, r.path, r.issued_at,
+       CASE WHEN d.seq IS NULL THEN z.data WHEN c.op <> 'delete' THEN c.data END AS data,
+       CASE WHEN d.seq IS NULL THEN z.version WHEN c.op <> 'delete' THEN c.version END AS version, d.seq
+FROM reads r LEFT JOIN deciding d ON d.req_id = r.req_id LEFT JOIN log c ON c.seq = d.seq
+LEFT JOIN znodes z ON z.snapshot_id = 1 AND z.path = r.path
+"""
+
+DIFFERING_SUBTREES_SQL = """
+WITH a AS (SELECT path, data, version FROM znodes WHERE snapshot_id = 1),
+b AS (SELECT path, data, version FROM znodes WHERE snapshot_id = 2),
+changed AS (
+  SELECT coalesce(a.path, b.path) AS path, string_split(coalesce(a.path, b.path), '/') AS parts
+  FROM a FULL JOIN b ON a.path = b.path
+  WHERE a.path IS NULL OR b.path IS NULL OR a.version <> b.version OR a.data IS DISTINCT FROM b.data
+), around AS (
+  SELECT path, i AS depth, array_to_string(parts[1:i], '/') AS top, array_to_string(parts[1:i - 1], '/') AS parent
+  FROM (SELECT *, unnest(range(1, len(parts) + 1)) AS i FROM changed)
+), alone AS (
+  SELECT min(top) AS top FROM (SELECT DISTINCT depth, top, parent FROM around WHERE depth > 1) GROUP BY parent HAVING count(*) = 1
+  UNION ALL SELECT ''
+), owned AS (SELECT path, arg_max(top, depth) AS top FROM around JOIN alone USING (top) GROUP BY path)
+SELECT CASE WHEN top = '' THEN '/' ELSE top END AS path, count(*) AS differing FROM owned GROUP BY top
+"""

@@ -1,6 +1,6 @@
-"""Replay of mutating tree requests in monthly batches.
+"""Replay of the tree's mutating requests: strictly in order, or in monthly batches.
 
-Requests on one path apply in ``req_id`` order. Whether a path has a parent or children is
+In a batch, requests on one path apply in ``req_id`` order. Whether a path has a parent or children is
 judged from the tree before the batch, so that paths are independent of each other and a
 batch runs in parallel over them. ``delete_all`` takes effect at the end of its batch.
 """
@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyring.functions.paths import ROOT, is_valid_path, parent_path
 from tallyring.functions.timefn import utc_date
+from tallyring.operators.ordered_requests import READS, WRITES, apply_in_order, request_problem
 from tallyring.operators.tree import TREE_COLUMNS, delete_subtrees
 from tallyring.plans.tree import snapshot, tree_requests_of_all_kinds
 from tallyring.session import new_run_dir
 from tallyring.sources.stored import StoredTable
 
-READS = ["get", "exists", "children"]
-WRITES = ["create", "set", "set_versioned", "delete"]
-
-
 JUDGED = "req_id long, path string, reason string, version long, source long"
 
 
@@ -40,7 +37,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             if row["path"] != path:
                 path, version, source = row["path"], row["version"], None
-            reason = _problem(row, version)
+            reason = request_problem(row, version, row["has_parent"], row["has_child"])
             if reason is None and row["op"] == "delete":
                 version, source = None, None
             elif reason is None:
@@ -52,17 +49,6 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["req_id", "path", "reason", "version", "source"])
 
 
-def _problem(row: dict, version: int | None) -> str | None:
-    """Why a request can't be applied to a path that has ``version``."""
-    if row["op"] == "create":
-        return "exists" if version is not None else None if row["has_parent"] else "no_parent"
-    if version is None:
-        return "missing"
-    if row["op"] != "set" and row["expected_version"] not in (-1, version):
-        return "bad_version"
-    return "not_empty" if row["op"] == "delete" and row["has_child"] else None
-
-
 def replay_batch(tree: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(tree, rejected)`` after one batch of requests (``req_id, path, op, data, expected_version``)."""
     asked = requests.where(~F.col("op").isin(READS))
@@ -109,3 +95,16 @@ def session_replay_batched(spark: SparkSession, tables: str, out_dir: str | None
         results.append(tree.select(F.lit(month).alias("batch"), *TREE_COLUMNS))
     nothing = snapshot(spark, tables).limit(0).select(F.lit(None).cast("date").alias("batch"), *TREE_COLUMNS)
     return reduce(DataFrame.union, results) if results else nothing
+
+
+def znode_session(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """``path, data, version``: the tree after all requests, applied one after another.
+
+    Below ``out_dir``, ``tree`` is the final tree, ``rejected`` holds the refused requests
+    and why, and ``events`` one row for every request that changed the tree.
+    """
+    out_dir = out_dir or new_run_dir(spark, "znode-session")
+    tree, rejected, events = apply_in_order(snapshot(spark, tables), tree_requests_of_all_kinds(spark, tables))
+    for name, rows in (("rejected", rejected), ("events", events), ("tree", tree)):
+        rows.write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/tree")
