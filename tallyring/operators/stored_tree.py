@@ -6,37 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyring.operators.tree import TREE_COLUMNS
-from tallyring.sources.stored import StoredTable
+from tallyring.sources.stored import latest_rows, read_if_stored
 
 BEFORE_LOG = -(2**63)  # seq of the rows that the tree starts with
 
 
 class StoredTree:
-    """A tree stored under ``root``, with one commit per batch of changes.
+    """A tree stored at ``folder``, to which each batch of changes appends the paths it changes.
 
     Per path the change with the highest ``seq`` wins, so a late lower one never
-    overwrites a newer one and a redelivered one alters nothing. A deleted path stays
-    stored, marked ``deleted``, with its ``seq``. A batch writes only the paths it changes.
+    overwrites a newer one, and a redelivered change or a repeated batch alters nothing. A
+    deleted path stays stored, marked ``deleted``. Once reading slows down, start a new
+    folder from ``current()``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fold_every: int = 50):
-        self.table = StoredTable(spark, root, ["path"], "seq", fold_every)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
 
     def started(self) -> bool:
         """Whether the tree has been stored."""
-        return self.table.newest() is not None
+        return read_if_stored(self.spark, self.folder) is not None
 
     def initialize(self, start: DataFrame) -> None:
         """Store ``start`` as the tree before any change."""
-        seq, deleted = F.lit(BEFORE_LOG).alias("seq"), F.lit(False).alias("deleted")
-        self.table.replace(start.select(*TREE_COLUMNS, seq, deleted), version=0)
+        start.select(*TREE_COLUMNS, F.lit(BEFORE_LOG).alias("seq"), F.lit(False).alias("deleted")).write.parquet(self.folder)
 
-    def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Upsert a batch of changes. A numbered batch (from 0) that is already in the tree is skipped."""
-        last = changes.groupBy("path").agg(F.max_by(F.struct("data", "version", "seq", "op"), "seq").alias("last"))
-        rows = last.select("path", "last.data", "last.version", "last.seq", (F.col("last.op") == "delete").alias("deleted"))
-        self.table.update(rows, None if batch_id is None else batch_id + 1)
+    def apply(self, changes: DataFrame) -> None:
+        """Upsert a batch of changes."""
+        rows = latest_rows(changes.select("path", "data", "version", "seq", "op"), ["path"], "seq")
+        rows = rows.withColumn("deleted", F.col("op") == "delete").drop("op")
+        rows.write.mode("append").parquet(self.folder)
 
     def current(self) -> DataFrame:
         """``path, data, version`` of the paths that exist."""
-        return self.table.read().where("not deleted").select(*TREE_COLUMNS)
+        return latest_rows(self.spark.read.parquet(self.folder), ["path"], "seq").where("not deleted").select(*TREE_COLUMNS)

@@ -20,7 +20,6 @@ from tallyring.operators.ordered_requests import READS, WRITES, apply_in_order,
 from tallyring.operators.tree import TREE_COLUMNS, delete_subtrees
 from tallyring.plans.tree import snapshot, tree_requests_of_all_kinds
 from tallyring.session import new_run_dir
-from tallyring.sources.stored import StoredTable
 
 JUDGED = "req_id long, path string, reason string, version long, source long"
 
@@ -81,17 +80,17 @@ def replay_batch(tree: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
 def session_replay_batched(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """``batch, path, data, version``: the tree after each month's requests.
 
-    The tree stored below ``out_dir`` is replaced in one commit per batch; rejected requests
-    (``req_id, path, reason``) are stored beside it, one table per batch.
+    Below ``out_dir``, ``tree`` and ``rejected`` (``req_id, path, reason``) hold a folder for
+    each batch.
     """
     out_dir = out_dir or new_run_dir(spark, "session-replay")
     requests = tree_requests_of_all_kinds(spark, tables).withColumn("batch", F.trunc(utc_date("issued_at"), "month"))
-    stored, tree, results = StoredTable(spark, f"{out_dir}/tree"), snapshot(spark, tables), []
+    tree, results = snapshot(spark, tables), []
     for month in [row["batch"] for row in requests.select("batch").distinct().orderBy("batch").collect()]:
         after, rejected = replay_batch(tree, requests.where(F.col("batch") == F.lit(month)))
-        stored.replace(after)
+        after.write.parquet(f"{out_dir}/tree/batch={month}")
         rejected.write.parquet(f"{out_dir}/rejected/batch={month}")
-        tree = stored.read()
+        tree = spark.read.parquet(f"{out_dir}/tree/batch={month}")
         results.append(tree.select(F.lit(month).alias("batch"), *TREE_COLUMNS))
     nothing = snapshot(spark, tables).limit(0).select(F.lit(None).cast("date").alias("batch"), *TREE_COLUMNS)
     return reduce(DataFrame.union, results) if results else nothing

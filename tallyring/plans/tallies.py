@@ -15,7 +15,7 @@ from tallyring.operators.counts import merge_counts as sum_counts
 from tallyring.operators.words import word_rows
 from tallyring.plans.words import DUCKDB_WORD_ROWS, text_lines
 from tallyring.session import table
-from tallyring.sources.stored import StoredTable
+from tallyring.sources.stored import newest_version, write_version
 
 # word, then a tab, then only ASCII digits up to the end of the value.
 TALLY_LINE = "(?s)\\A(.*)\\t([0-9]+)\\z"
@@ -62,25 +62,22 @@ def run_merge_counts(spark: SparkSession, tables: str, out_dir: str) -> DataFram
     """Store the merged tallies as the running totals below ``out_dir`` and return them.
     Malformed lines are stored beside them, for :func:`set_aside`."""
     totals, rejected = merge_counts_with_rejects(spark, tables)
-    stored = StoredTable(spark, f"{out_dir}/totals")
-    StoredTable(spark, f"{out_dir}/rejected").replace(rejected)
-    stored.replace(totals)
-    return stored.read()
+    write_version(rejected, f"{out_dir}/rejected")
+    return write_version(totals, f"{out_dir}/totals")
 
 
 def run_word_count_upsert(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
-    """Add the word counts of the text lines to the running totals below ``out_dir``,
-    replacing them in one commit. The first run stores the merged tallies before."""
-    stored = StoredTable(spark, f"{out_dir}/totals")
-    if stored.newest() is None:
-        run_merge_counts(spark, tables, out_dir)
-    stored.replace(sum_counts([stored.read(), _new_counts(spark, tables)], "word", "cnt"))
-    return stored.read()
+    """Add the word counts of the text lines to the running totals below ``out_dir`` and
+    store the result as their newest version. The first run stores the merged tallies before."""
+    totals = newest_version(spark, f"{out_dir}/totals")
+    if totals is None:
+        totals = run_merge_counts(spark, tables, out_dir)
+    return write_version(sum_counts([totals, _new_counts(spark, tables)], "word", "cnt"), f"{out_dir}/totals")
 
 
 def set_aside(spark: SparkSession, out_dir: str) -> DataFrame:
     """``line_id, value`` of the malformed tally lines stored below ``out_dir``."""
-    return StoredTable(spark, f"{out_dir}/rejected").read()
+    return newest_version(spark, f"{out_dir}/rejected")
 
 
 # DuckDB test SQL.

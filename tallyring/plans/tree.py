@@ -203,7 +203,7 @@ def replay_change_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_replay_change_log(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
-    """Upsert the change log into the tree stored at ``out_dir`` in one commit and return
+    """Upsert the change log into the tree stored at ``out_dir`` and return
     the tree. The first run stores snapshot 1 before; later runs may bring newer logs."""
     stored = StoredTree(spark, out_dir)
     if not stored.started():

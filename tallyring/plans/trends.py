@@ -10,7 +10,7 @@ from tallyring.operators.counts import count_by_key, top_k_per_group
 from tallyring.operators.words import word_rows
 from tallyring.plans.words import DUCKDB_WORD_ROWS, text_lines
 from tallyring.session import new_run_dir
-from tallyring.sources.stored import StoredTable
+from tallyring.sources.stored import write_version
 
 
 def weekly_word_counts(lines: DataFrame) -> DataFrame:
@@ -33,10 +33,9 @@ def rising_words(weekly: DataFrame, k: int = 20) -> DataFrame:
 
 
 def trending_words(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the weekly word counts stored at ``out_dir`` in one commit; return the rising words."""
-    stored = StoredTable(spark, out_dir or new_run_dir(spark, "weekly-word-counts"))
-    stored.replace(weekly_word_counts(text_lines(spark, tables, ["line_no", "value", "landed_at"])))
-    return rising_words(stored.read())
+    """Store the weekly word counts as the newest version at ``out_dir``; return the rising words."""
+    weekly = weekly_word_counts(text_lines(spark, tables, ["line_no", "value", "landed_at"]))
+    return rising_words(write_version(weekly, out_dir or new_run_dir(spark, "weekly-word-counts")))
 
 
 # DuckDB test SQL.

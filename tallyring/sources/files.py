@@ -9,7 +9,8 @@ need them.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+import re
+
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +67,18 @@ def is_hidden(path: Column | str) -> Column:
 def visible_files(files: DataFrame, non_empty: bool = False, below: str | None = None) -> DataFrame:
     """Files that are not hidden, optionally only non-empty ones.
 
-    With ``below``, the folder that was read, only names under it can hide a file.
+    With ``below``, the folder, file or glob that was read, only names under its fixed part
+    can hide a file, or the file's own name if it was named in full.
     """
     path = F.col("path")
     if below:
-        folder = F.lit(urlparse(below).path.rstrip("/") + "/")
+        named = re.sub(r"\A[\w+.-]+:(//[^/]*)?", "", below).rstrip("/")
+        fixed = re.match(r"(.*)/[^/]*[*?{\[]|(.*)", named)  # up to the segment with the first wildcard
+        folder = F.lit(next(part for part in fixed.groups() if part is not None) + "/")
         at = F.instr(path, folder)
-        path = F.when(at > 0, F.substring(path, at + F.length(folder), F.length(path))).otherwise(path)
+        within = F.substring(path, at + F.length(folder), F.length(path))
+        own_name = F.when(path.endswith(named), F.substring_index(path, "/", -1))
+        path = F.when(at > 0, within).otherwise(F.coalesce(own_name, path))
     out = files.filter(~is_hidden(path))
     return out.filter(F.col("length") > 0) if non_empty else out
 

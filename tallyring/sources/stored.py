@@ -1,88 +1,53 @@
-"""Tables that are replaced or updated in one commit.
+"""Stored results that jobs replace or add to, as plain Parquet folders.
 
-Every write goes to a folder of its own. A one-row file in ``commits`` then names the
-folders that make up the table, so a reader sees the old table or the new one, and never
-rows of a write that failed. A table has one writer at a time.
+* A result that is written whole gets a new ``version=<time>`` folder each time. A failed or
+  running write is not read, and versions that nobody reads any more can be dropped.
+* A result that grows by changed rows is appended to; of the rows of a key, the one with
+  the highest order counts. A batch that is written twice therefore changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT = "version long, folders array<string>"
+NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-class StoredTable:
-    """A stored table under ``root``.
+def read_if_stored(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows stored at ``folder``. Before the first write: an empty table of ``schema``, or None without one."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() not in NO_FILES:
+            raise
+        return None if schema is None else spark.createDataFrame([], schema)
 
-    With ``keys`` and ``order``, the table has one row per key and takes updates: of the
-    rows stored for a key, the one with the highest ``order`` (never NULL) counts. An
-    update writes its own rows only; after ``fold_every`` updates they are folded into
-    one folder.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), order: str = "", fold_every: int = 50):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.keys, self.order, self.fold_every = list(keys), order, fold_every
+def write_version(rows: DataFrame, root: str) -> DataFrame:
+    """Store ``rows`` as the newest version below ``root`` and return them as stored."""
+    folder = f"{root}/version={time.time_ns()}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
 
-    def newest(self) -> Row | None:
-        """The newest commit (``version``, ``folders``), or None before the first."""
-        try:
-            commits = self.spark.read.schema(COMMIT).parquet(f"{self.root}/commits")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return commits.orderBy(F.desc("version")).first()
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. A table without a commit is empty if ``schema`` is given."""
-        newest = self.newest()
-        if newest is None:
-            if schema is None:
-                raise ValueError(f"no table was stored at {self.root}")
-            return self.spark.createDataFrame([], schema)
-        return self._rows(newest["folders"])
+def newest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest version stored below ``root``, or None before the first."""
+    stored = read_if_stored(spark, root)
+    if stored is None:
+        return None
+    newest = max(int(re.search(r"/version=(\d+)/", path)[1]) for path in stored.inputFiles())
+    return spark.read.parquet(f"{root}/version={newest}")
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as the whole table. They may come from the table itself."""
-        self._commit(rows, [], self._next(self.newest()) if version is None else version)
 
-    def update(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows, at most one per key. A version that is already stored is left as it is,
-        so that a micro-batch repeated after a restart counts once."""
-        newest = self.newest()
-        version = self._next(newest) if version is None else version
-        if newest is None:
-            self._commit(rows, [], version)
-        elif version > newest["version"]:
-            folders = newest["folders"]
-            if len(folders) > self.fold_every:
-                rows, folders = self._latest(self._rows(folders).unionByName(rows)), []
-            self._commit(rows, folders, version)
-
-    @staticmethod
-    def _next(newest: Row | None) -> int:
-        return 0 if newest is None else newest["version"] + 1
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.parquet(*(f"{self.root}/{folder}" for folder in folders))
-        return rows if len(folders) == 1 else self._latest(rows)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), self.order).alias("latest"))
-        return latest.select(*self.keys, "latest.*").select(rows.columns)
-
-    def _commit(self, rows: DataFrame, folders: list[str], version: int) -> None:
-        folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        named = F.array(*(F.lit(name) for name in [*folders, folder]))
-        commit = self.spark.range(0, 1, 1, 1).select(F.lit(version).cast("long").alias("version"), named.alias("folders"))
-        commit.write.mode("append").parquet(f"{self.root}/commits")
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Of the rows with equal ``keys``, the one with the highest ``order`` (never NULL)."""
+    values = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("latest"))
+    return latest.select(*keys, "latest.*").select(rows.columns)

@@ -107,7 +107,7 @@ def maintain_tree(changes: DataFrame, tree: StoredTree, checkpoint: str, availab
     log = changes.select("seq", "path", "op", "data", "version")
     writer = (
         log.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: tree.apply(batch, batch_id))
+        .foreachBatch(lambda batch, _: tree.apply(batch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()

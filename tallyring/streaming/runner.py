@@ -4,8 +4,8 @@ Two sink shapes cover every stream in the package:
 
 * Append streams (each output row is final) use Spark's Parquet file sink, which
   commits every micro-batch exactly once through its checkpointed metadata log.
-* Update streams (running aggregates) commit each micro-batch's changed rows to a
-  stored table, which holds one row per key, that of the highest batch. A micro-batch
+* Update streams (running aggregates) append each micro-batch's changed rows with its
+  number. Of the rows of a key, the one of the highest batch counts, so a micro-batch
   replayed after a restart counts once.
 
 Sources read a table folder as a stream with ``pathGlobFilter`` selecting the
@@ -16,13 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyring.sources.stored import StoredTable
+from tallyring.sources.stored import latest_rows, read_if_stored
 
 
 def table_stream(
@@ -75,24 +74,20 @@ def run_append(
 def run_updates(df: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str) -> DataFrame:
     """Run a running aggregate over all that has arrived; return its current row per key.
 
-    Each micro-batch stores the rows that it changes in the table at ``out_dir``.
+    Each micro-batch appends the rows that it changes to the table at ``out_dir``.
     """
-    stored = StoredTable(df.sparkSession, out_dir, keys, "batch_id")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored.update(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_dir)
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     _finish(writer.trigger(availableNow=True).start(), wait=True)
-    return stored.read(df.schema).select(df.columns)
+    stored = read_if_stored(df.sparkSession, out_dir)
+    if stored is None:
+        return df.sparkSession.createDataFrame([], df.schema)
+    return latest_rows(stored, keys, "batch_id").select(df.columns)
 
 
-def read_output(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+def read_output(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """The rows a stream wrote to ``out_dir``; a stream whose source had no rows
     writes nothing, which reads as an empty table of ``schema``. Other errors are raised."""
-    try:
-        return spark.read.parquet(out_dir)
-    except AnalysisException as error:
-        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], schema)
+    return read_if_stored(spark, out_dir, schema)

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyring.operators.stored_tree import StoredTree
 from tallyring.plans import files, json, tallies, tree, words
-from tallyring.sources.stored import StoredTable
+from tallyring.sources.stored import latest_rows, newest_version, write_version
 
 
 def test_landed_files_are_byte_identical(spark, sf0001, scratch_dir):
@@ -76,11 +77,20 @@ def test_change_logs_are_upserted_into_the_stored_tree(spark, sf0001, scratch_di
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, tree.replay_change_log(spark, sf0001).collect()))
 
 
-def test_updates_are_folded_and_failed_writes_are_not_read(spark, scratch_dir):
-    stored = StoredTable(spark, scratch_dir, ["k"], "at", fold_every=2)
-    for at in range(6):
-        stored.update(spark.sql(f"select {at % 2} k, {at} at"), at)
-        spark.range(3).write.parquet(f"{scratch_dir}/rows-unfinished-{at}")
-    stored.update(spark.sql("select 0 k, 99 at"), 5)  # a repeated batch
-    assert sorted(map(tuple, stored.read().collect())) == [(0, 4), (1, 5)]
-    assert len(stored.newest()["folders"]) <= 3
+def test_versions_and_latest_rows(spark, scratch_dir):
+    assert newest_version(spark, f"{scratch_dir}/totals") is None
+    for at in range(3):
+        write_version(spark.range(at), f"{scratch_dir}/totals")
+        spark.range(9).write.parquet(f"{scratch_dir}/totals/version=1/_temporary/{at}")  # a write that did not finish
+    assert newest_version(spark, f"{scratch_dir}/totals").count() == 2
+    rows = spark.createDataFrame([(0, 1, "a"), (0, 3, "b"), (1, 2, None), (0, 3, "b")], "k int, at int, v string")
+    assert sorted(map(tuple, latest_rows(rows, ["k"], "at").collect())) == [(0, 3, "b"), (1, 2, None)]
+
+
+def test_a_batch_after_an_update_by_hand_is_not_skipped(spark, scratch_dir):
+    nodes = spark.createDataFrame([("/a", b"x", 0)], "path string, data binary, version long")
+    tree = StoredTree(spark, f"{scratch_dir}/tree")
+    tree.initialize(nodes)
+    for seq, path in enumerate(["/b", "/c", "/c"]):
+        tree.apply(nodes.select(F.lit(seq).cast("long").alias("seq"), F.lit(path).alias("path"), F.lit("create").alias("op"), "data", "version"))
+    assert sorted(row["path"] for row in tree.current().collect()) == ["/a", "/b", "/c"]

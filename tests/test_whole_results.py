@@ -5,13 +5,14 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyring.functions.codecs import gunzip_lenient
 from tallyring.operators.ring import build_ring
 from tallyring.plans.json import json_load
 from tallyring.plans.topics import word_topics
-from tallyring.sources.files import ingest_files
+from tallyring.sources.files import ingest_files, read_files
 from tallyring.streaming.changes import maintain_tree_stream
 from tallyring.streaming.words import hourly_word_counts, windowed_word_counts
 from tallyring.streaming.runner import run_updates, table_stream
@@ -68,6 +69,18 @@ def test_files_below_a_hidden_folder_are_landed(spark, scratch_dir):
     assert [row["path"].rsplit("/", 1)[1] for row in landed] == ["a.txt"]
 
 
+@pytest.mark.parametrize("named", ["_stage/a.txt", "_stage/*.txt", "_stage", "_st*/a.txt", "*/a.txt"])
+def test_single_files_and_globs_below_a_hidden_folder_are_landed(spark, scratch_dir, named):
+    os.makedirs(os.path.join(scratch_dir, "_stage", ".git"))
+    for name in ("a.txt", "_b.txt", ".git/a.txt"):
+        with open(os.path.join(scratch_dir, "_stage", name), "w") as file:
+            file.write("x")
+    for source in (f"{scratch_dir}/{named}", f"file:{scratch_dir}/{named}"):
+        found = [row["path"].rsplit("/", 2)[1:] for row in read_files(spark, source).collect()]
+        # A wildcard for a folder doesn't name the hidden ones.
+        assert found == ([] if named.split("/")[0].endswith("*") else [["_stage", "a.txt"]])
+
+
 def test_a_label_listed_seventy_times_still_gets_positions(spark):
     nodes = [(1, at, "same", 1) for at in range(70)]
     ring = build_ring(spark.createDataFrame(nodes, "ring_id int, node_ord int, node string, replicas int"))
