@@ -4,10 +4,10 @@ Texts are sets of five-word shingles; two texts are linked if their sets have a
 Jaccard similarity of at least 0.8. The join works in two steps:
 
 1. Chosen-path join over min-hash sketches. Sampled sketch places split the texts
-   recursively: a bucket holds the texts that agree on every place chosen on its
-   path. Small buckets are compared by brute force; the runs repeat with other places
-   until pairs at the threshold are found with the target recall. Texts in buckets that
-   are split further need more runs for that, and get them. This links texts into
+   recursively: a bucket holds the texts that agree on every place chosen on its path.
+   Small buckets are compared by brute force. The runs repeat with other places until
+   pairs at the threshold are found with the target recall. Tasks split the buckets that
+   they can hold; only larger ones are split by further shuffles. This links texts into
    candidate groups.
 2. Exact comparison inside each candidate group, in blocks of bounded size, so that a
    large group spreads over many tasks. No pair is ever written as a row.
@@ -35,11 +35,16 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 PLACES = 64  # values of a sketch
+SKETCH = np.uint16
 SLACK = 0.2  # sketches err by 0.05 at the threshold (one standard deviation)
 BUCKET = 500  # texts compared by brute force at once
-SHALLOW = 2  # depth that the first runs are enough for
-DEPTH = 6  # texts that agree on so many sampled places are linked without comparing sketches
+DEPTH = 5  # texts that agree on so many places sampled in a row are linked without comparing sketches
+HELD = 50_000  # texts of a bucket that a task splits by itself
+WIDE = 2  # places that a larger bucket is split on
+SHUFFLES = 4  # splits of larger buckets until the rest is linked without comparing sketches
 BLOCK_SHINGLES = 200_000
+BLOCK_SETS = 3_000
+TILE = 500  # sets compared at once
 
 _CODES, _INSIDE = byte_codes(fold_case=False), not_space()
 _RANDOM = np.random.default_rng(5_381)
@@ -70,12 +75,12 @@ def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[tuple
 
 def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Min-hash sketch of each non-empty set: the least value under PLACES hash functions."""
-    result = np.zeros((len(first) - 1, PLACES), np.uint32)
+    result = np.zeros((len(first) - 1, PLACES), SKETCH)
     full = np.flatnonzero(np.diff(first))
     for place in range(PLACES if len(full) else 0):
         values = shingles * _FACTORS[place] ^ _TERMS[place]
         values = values * np.uint32(0x85EBCA6B)
-        result[full, place] = np.minimum.reduceat(values, first[full])
+        result[full, place] = mix(np.minimum.reduceat(values, first[full]).astype(np.uint64))
     return result
 
 
@@ -97,47 +102,37 @@ def _read_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = SHALLOW) -> int:
-    """Runs until a pair at the threshold shares a bucket at ``depth`` with the target recall.
-
-    A bucket splits on 1/similarity places on average, so that a pair at the threshold
-    keeps one shared bucket on average at every depth.
-    """
-    found = 1.0
-    for _ in range(depth):
-        found = 1 - math.exp(-found)
+def runs_needed(found: float, recall: float) -> int:
+    """Runs until a pair is found with the target recall, if each run finds it with the chance ``found``."""
     return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
 
-def _chosen(node: int) -> np.ndarray:
-    """Places on which a bucket splits, the same wherever it is computed."""
-    chance = 1 / (SIMILARITY * PLACES)
-    return np.flatnonzero(np.random.default_rng(node & (2**63 - 1)).random(PLACES) < chance)
+TRIES = runs_needed(SIMILARITY**DEPTH, 0.9)  # ways in which a task splits a bucket
+RUNS = runs_needed(SIMILARITY * 0.9, RECALL)
+
 
+def _children(nodes: np.ndarray, signs: np.ndarray, run: int) -> np.ndarray:
+    """The bucket below each text's bucket that it falls into in a run. Runs choose different places."""
+    seeds = mix(nodes.view(np.uint64) + np.uint64(1))
+    places = (seeds + np.uint64(11 * run)) % np.uint64(PLACES)
+    return mix(seeds + (places << np.uint64(32)) + signs[np.arange(len(signs)), places.astype(np.int64)]).view(np.int64)
 
-def _split(rows: DataFrame) -> DataFrame:
-    """Split buckets: (node, key, sketch) to a (node, key) row for each child bucket of each text."""
+
+def _split(rows: DataFrame, runs: int) -> DataFrame:
+    """Split buckets: (node, key, sketch) to the (node, key) rows of the buckets below."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch.column(0).to_numpy(zero_copy_only=False)
-            signs = _matrix(batch.column(2))
-            order = np.argsort(nodes, kind="stable")
-            for members in np.split(order, np.flatnonzero(np.diff(nodes[order])) + 1):
-                if len(members) == 0:
-                    continue
-                node = int(nodes[members[0]])
-                for place in _chosen(node):
-                    seed = mix(np.array([node & (2**64 - 1)], np.uint64) + np.uint64(place + 1))
-                    child = mix(signs[members, place].astype(np.uint64) + seed).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(child), batch.column(1).take(pa.array(members))], ["node", "key"])
+            nodes, signs = batch.column(0).to_numpy(), _matrix(batch.column(2))
+            for at in range(runs):
+                yield pa.RecordBatch.from_arrays([pa.array(_children(nodes, signs, at)), batch.column(1)], ["node", "key"])
 
     return rows.mapInArrow(run, "node long, key binary")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """Sketches of an Arrow column as rows of a matrix."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), PLACES)
+    return np.frombuffer(b"".join(column.to_pylist()), SKETCH).reshape(len(column), PLACES)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.Table]:
@@ -164,73 +159,91 @@ def _groups(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.Tabl
 
 def _connected(linked: np.ndarray) -> np.ndarray:
     """The first member of each member's group, from a symmetric matrix of links."""
-    size = len(linked)
-    linked = linked | np.eye(size, dtype=bool)
+    labels = np.arange(len(linked))
+    while True:
+        least = labels.copy()
+        for start in range(0, len(linked), TILE):
+            rows = slice(start, start + TILE)
+            least[rows] = np.minimum(labels[rows], np.where(linked[rows], labels, len(linked)).min(axis=1))
+        least = least[least]
+        if (least == labels).all():
+            return labels
+        labels = least
+
+
+def _joined(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The same from a list of links."""
     labels = np.arange(size)
     while True:
-        least = np.where(linked, labels, size).min(axis=1)
-        least = np.minimum(least, least[least])
+        least = labels.copy()
+        np.minimum.at(least, left, labels[right])
+        np.minimum.at(least, right, labels[left])
+        np.minimum.at(least, labels, least)
+        least = least[least]
         if (least == labels).all():
             return labels
         labels = least
 
 
-def _compare_buckets(rows: DataFrame) -> DataFrame:
+def _link_bucket(node: int, signs: np.ndarray) -> np.ndarray:
+    """The first member of each member's group among the texts of one bucket."""
+    left, right = [], []
+    waiting = [(np.arange(len(signs)), node, 0)]
+    while waiting:
+        members, name, depth = waiting.pop()
+        if len(members) <= BUCKET:
+            own = signs[members]
+            same = np.zeros((len(own), len(own)), np.uint8)
+            for place in range(PLACES):
+                same += own[:, place, None] == own[None, :, place]
+            first = _connected(same >= (SIMILARITY - SLACK) * PLACES)
+        elif depth == DEPTH:
+            first = np.zeros(len(members), np.int64)
+        else:
+            for run in range(1 if depth else TRIES):
+                below = _children(np.full(len(members), name), signs[members], run)
+                order = np.argsort(below, kind="stable")
+                parts = np.split(order, np.flatnonzero(np.diff(below[order])) + 1)
+                waiting += [(members[part], int(below[part[0]]), depth + 1) for part in parts if len(part) > 1]
+            continue
+        left.append(members)
+        right.append(members[first])
+    return _joined(len(signs), np.concatenate(left), np.concatenate(right)) if left else np.arange(len(signs))
+
+
+def _link_buckets(rows: DataFrame) -> DataFrame:
     """Links (key, other) that connect the similar sketches of each bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in _groups(batches, 1):
-            keys, signs = bucket.column(1).to_pylist(), _matrix(bucket.column(2).combine_chunks())
-            same = np.zeros((len(keys), len(keys)), np.uint8)
-            for place in range(PLACES):
-                same += signs[:, place, None] == signs[None, :, place]
-            first = _connected(same >= (SIMILARITY - SLACK) * PLACES)
-            linked = np.flatnonzero(first != np.arange(len(keys)))
+            first = _link_bucket(bucket.column(0)[0].as_py(), _matrix(bucket.column(2).combine_chunks()))
+            linked = np.flatnonzero(first != np.arange(len(first)))
             if len(linked):
-                pair = [[keys[at] for at in linked], [keys[at] for at in first[linked]]]
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary()) for part in pair], ["key", "other"])
+                keys = bucket.column(1).combine_chunks()
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(linked)), keys.take(pa.array(first[linked]))], ["key", "other"])
 
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, "key binary, other binary")
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
-    """Chosen-path join of (key, sketch) rows: links that connect probable near duplicates.
-
-    A pair is less likely to share a bucket the deeper it lies. Texts whose buckets are
-    still large at the depth that the first runs are enough for take part in more runs.
-    """
-    few, all_runs = runs_needed(), runs_needed(depth=DEPTH)
-    links, crowded = _follow_paths(sets, range(few))
-    if crowded is None:
-        return links.distinct()
-    more, _ = _follow_paths(sets.join(crowded, "key", "left_semi"), range(few, all_runs))
-    return links.union(more).distinct()
-
-
-def _follow_paths(sets: DataFrame, runs: range) -> tuple[DataFrame, DataFrame | None]:
-    """Links found by some runs, and the keys in large buckets at depth SHALLOW, if any."""
+    """Chosen-path join of (key, sketch) rows: links that connect probable near duplicates."""
     spark = sets.sparkSession
-    level = crowded = None
-    roots = F.explode(F.array(*(F.lit(run * 7_919 + 1).cast("long") for run in runs)))
-    rows = _split(sets.select(roots.alias("node"), "key", "sketch"))
-    for depth in range(1, DEPTH + 1):
+    rows, links = _split(sets.select(F.lit(0).cast("long").alias("node"), "key", "sketch"), RUNS), None
+    for level in range(SHUFFLES + 1):
         path = new_run_dir(spark, "chosen-paths")
         sizes = rows.groupBy("node").count().where("count > 1")
         # Most texts are alone in their buckets; only the others' sketches are shuffled.
         rows.join(sizes, "node").join(sets, "key").select("node", "key", "sketch", "count").write.parquet(path)
-        rows = spark.read.parquet(path)
-        found = _compare_buckets(rows.where(F.col("count") <= BUCKET).drop("count"))
-        large = rows.where(F.col("count") > BUCKET)
-        if depth == DEPTH:
-            dense = large.groupBy("node").agg(F.min("key").alias("other"))
-            found = found.union(large.join(dense, "node").where("key != other").select("key", "other"))
-        level = found if level is None else level.union(found)
-        if depth == DEPTH or large.isEmpty():
+        stored = spark.read.parquet(path)
+        found, large = _link_buckets(stored.where(F.col("count") <= HELD)), stored.where(F.col("count") > HELD)
+        links = found if links is None else links.union(found)
+        if large.isEmpty():
             break
-        if depth == SHALLOW:
-            crowded = large.select("key").distinct()
-        rows = _split(large.drop("count"))
-    return level, crowded
+        if level == SHUFFLES:
+            first = large.groupBy("node").agg(F.min("key").alias("other"))
+            links = links.union(large.join(first, "node").where("key != other").select("key", "other"))
+        rows = _split(large, WIDE)
+    return links.distinct()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -295,15 +308,19 @@ def _similar(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(code, kind="stable")
     owner, code = owner[order], code[order]
     code = np.cumsum(np.diff(code, prepend=code[:1]) != 0)
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    values = int(code[-1]) + 1 if len(code) else 0
     width = max(256, 4_000_000 // len(sets))
-    for start in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, values, width):
         a, b = np.searchsorted(code, [start, start + width])
-        held = np.zeros((len(sets), min(width, int(code[-1]) + 1 - start)), np.float32)
+        held = np.zeros((len(sets), min(width, values - start)), np.float32)
         held[owner[a:b], code[a:b] - start] = 1
-        common += held @ held.T
-    union = sizes[:, None] + sizes[None, :] - common
-    linked = common >= SIMILARITY * union - 1e-3
+        for top in range(0, len(sets), TILE):
+            common[top : top + TILE] += held[top : top + TILE] @ held.T
+    linked = np.zeros(common.shape, bool)
+    for top in range(0, len(sets), TILE):
+        rows = slice(top, top + TILE)
+        linked[rows] = common[rows] >= SIMILARITY * (sizes[rows, None] + sizes[None, :] - common[rows]) - 1e-3
     np.fill_diagonal(linked, False)
     return linked
 
@@ -328,7 +345,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = members.join(distinct.select("key", "copies"), "key")
     shingles = stored.select("key", "shingles").join(members.select("key"), "key", "left_semi").dropDuplicates(["key"])
     members = members.join(shingles, "key").withColumn("size", F.octet_length("shingles") / 4)
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int")
+    blocks = members.groupBy("root").agg(blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     spread = (
         members.join(blocks, "root")
