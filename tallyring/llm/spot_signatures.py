@@ -6,8 +6,10 @@ around it. Two fingerprints are compared by the Jaccard similarity of their sets
 whose lengths already rule out the wanted similarity are never compared.
 
 The start of a text counts as an anchor, so that every text with a content word has a
-signature. In texts with hardly any anchors, such as lists and texts in other languages,
-every content word starts a signature, so that signatures cover the whole text. Null texts, empty texts and texts without content words share the empty
+signature. So does every content word whose hash is a multiple of SPREAD: lists and texts in
+other languages, which hold few of the common words, are covered from end to end too, and
+one word more or less changes only the signatures around it. Null texts, empty texts and
+texts without content words share the empty
 fingerprint, which is like itself (1) and unlike others (0). Repeated rows get equal
 fingerprints; an empty table gives an empty result.
 """
@@ -33,7 +35,7 @@ ANCHORS = (
     "al como con del el era es los las lo más no para pero por su una y"
 ).split()
 CHAIN = 2  # content words in a signature
-SPARSE = 20  # texts with less than one anchor in so many words have hardly any
+SPREAD = 3  # one content word in so many is an anchor too
 
 _CODES = byte_codes(fold_case=True)
 _INSIDE = np.zeros(256, bool)
@@ -58,9 +60,8 @@ def signatures(column: pa.Array) -> Iterator[np.ndarray]:
         content = np.append(words.hashes[~anchor], np.uint64(0))
         before = np.concatenate([[0], np.cumsum(~anchor)])  # content words before each word
         first = before[words.first]
-        owner, count = np.repeat(np.arange(len(bounds) - 1), np.diff(words.first)), np.diff(words.first)
-        sparse = (count - np.diff(first)) * SPARSE < count
-        filling = ~anchor & sparse[owner]
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(words.first))
+        filling = ~anchor & (mix(words.hashes) % np.uint64(SPREAD) == 0)
         opening = np.flatnonzero(np.diff(first))
         text = np.concatenate([owner[anchor], opening, owner[filling]])
         starts = np.concatenate([before[:-1][anchor], first[opening], before[:-1][filling]])
