@@ -160,8 +160,19 @@ class PhraseCounter:
             yield pa.RecordBatch.from_arrays([root, endings], ["root", "endings"])
 
 
-def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, a``: how often each phrase of one to ``longest`` words (two or more) occurs."""
+def _line_count(line: Column) -> Column:
+    return F.when(line.contains("\t"), F.substring_index(line, "\t", -1).cast("long")).otherwise(1)
+
+
+def phrase_counts(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST, least_count: int = LEAST_COUNT
+) -> DataFrame:
+    """``lang, phrase, a``: how often each phrase of one to ``longest`` words (two or more) occurs.
+
+    Has all single words, and all longer phrases with a count of at least ``least_count``.
+    No phrase is more frequent than its first two words, so the endings of rare ones are
+    not counted.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(longest)
@@ -173,9 +184,12 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang")
     texts = docs.select(lang, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     runs = texts.mapInArrow(run, "root string, endings string").repartition("root")
+    # The first line of a subtree is the count of its root.
+    own = _line_count(F.substring_index("endings", "\n", 1))
+    runs = runs.withColumn("total", F.sum(own).over(Window.partitionBy("root")))
+    runs = runs.where((F.col("total") >= least_count) | ~F.substring_index("root", "\n", -1).contains(" "))
     lines = runs.select("root", F.explode(F.split("endings", "\n")).alias("line"))
-    number = F.when(F.instr("line", "\t") > 0, F.substring_index("line", "\t", -1).cast("long")).otherwise(1)
-    counted = lines.select("root", F.substring_index("line", "\t", 1).alias("ending"), number.alias("a"))
+    counted = lines.select("root", F.substring_index("line", "\t", 1).alias("ending"), _line_count(F.col("line")).alias("a"))
     merged = counted.groupBy("root", "ending").agg(F.sum("a").alias("a")).withColumn("prefix", F.substring_index("root", "\n", -1))
     lang = F.left("root", F.length("root") - F.length("prefix") - 1)
     return merged.select(lang.alias("lang"), F.rtrim(F.concat("prefix", F.lit(" "), "ending")).alias("phrase"), "a")
@@ -199,7 +213,7 @@ def collocations(
     """
     path = new_run_dir(docs.sparkSession, "phrases")
     single = F.instr("phrase", " ") == 0
-    phrase_counts(docs, text_col, lang_col, longest).where(single | (F.col("a") >= least_count)).write.parquet(path)
+    phrase_counts(docs, text_col, lang_col, longest, least_count).where(single | (F.col("a") >= least_count)).write.parquet(path)
     counted = docs.sparkSession.read.parquet(path)
     totals = counted.where(single).groupBy("lang").agg(F.sum("a").alias("n"))
     frequent = counted.where(F.col("a") >= least_count)
