@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyring.llm import bpe, language, near_duplicates, packing, perplexity
+from tallyring.llm import bpe, language, near_duplicates, packing, periodic_runs, perplexity
 from tallyring.llm import quality_model, quality_rules, secret_scan, spot_signatures
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,6 +35,7 @@ OPERATORS = {
     "languages": lambda docs: language.identify(docs, language.dictionaries(docs)),
     "fingerprints": lambda docs: spot_signatures.fingerprints(docs, {"text": "fingerprint"}),
     "packing": packing.pack,
+    "periodic runs": periodic_runs.collapse_runs,
     "secrets": secret_scan.scan,
     "quality rules": quality_rules.rule_verdicts,
     "perplexity": lambda docs: perplexity.perplexity(docs, F.lit(True)),
