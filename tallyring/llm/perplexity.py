@@ -9,34 +9,40 @@ average of the predictive probabilities of those seatings.
 Texts are read as words in lower case (A-Z only), each followed by a space, and one end
 mark. A unigram model over words gives a base score to compare with.
 
-Null and empty texts hold only the end mark. With an empty table, or nothing to learn
-from, the result is empty or rests on the uniform prior. Repeated rows count each time.
+Nothing is kept out of the model, and no process holds all of it. Texts are stored in
+slices of bounded size, each with its distinct byte sequences. The sequences of all slices
+are gathered by their last bytes, where the model is sampled and each gets its probability,
+which goes back to the slices that hold it.
+
+Null and empty texts hold only the end mark. A very long text is a slice of its own. With
+an empty table the result is empty; with nothing to learn from, scores rest on the uniform
+prior. Repeated rows count each time. Columns named like an added one are replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyring.llm.words import byte_codes, not_space, split_words, text_slices
 from tallyring.session import new_run_dir, table
 
 CONTEXT = 5  # preceding bytes at most
-SHARED = 2  # contexts that agree on their last two bytes are sampled together
+SHARED = 3  # contexts that agree on their last three bytes are sampled together
 DISCOUNT, STRENGTH = 0.7, 1.0
 BURN_IN, SAMPLES = 4, 4
-GROUPS = 64
-# Restaurants with the most customers stay open up to so many dishes for each context
-# length; the others' customers sit in their parents. This bounds the model's size.
-DISHES = 1_000_000
-COMMON_WORDS = 262_144
-SLICE_BYTES = 4_000_000
+GROUPS = 64  # tasks that sample contexts, at least
+GROUP_SEQUENCES = 250_000  # byte sequences in each of them, on average at most
+STORED_BYTES = 32_000_000  # text in a stored slice, and one longer text at most
+SLICE_BYTES = 4_000_000  # text read at once
 END = 10  # end mark; it also stands before a text's first word
 
 _CODES, _INSIDE = byte_codes(fold_case=True), not_space()
@@ -79,36 +85,71 @@ def read_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return grams[scored], past + np.arange(len(past))
 
 
-def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Counts of words (``kind`` 0) and of bytes in context (``kind`` 1) as (kind, key, count)."""
+def store_slices(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
+    """Store texts in slices of bounded size: (slice, learned, other, text).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list, list] = ([], [])
-        waiting = 0
-
-        def merged() -> Iterator[pa.RecordBatch]:
-            for kind, parts in enumerate(held):
-                if parts:
-                    keys, counts = (np.concatenate(values) for values in zip(*parts))
-                    codes, unique = pd.factorize(keys)
-                    counts = np.bincount(codes, counts).astype(np.int64)
-                    columns = [pa.array(np.full(len(unique), kind, np.int32)), pa.array(unique.view(np.int64)), pa.array(counts)]
-                    yield pa.RecordBatch.from_arrays(columns, ["kind", "key", "count"])
-                    parts.clear()
+    ``learned`` marks the texts to learn from, ``other`` holds the remaining columns by place.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, first = 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for _, data, bounds in text_slices(batch.column(0), SLICE_BYTES):
-                for kind, read in enumerate((read_words, read_grams)):
-                    codes, unique = pd.factorize(read(data, bounds)[0])
-                    held[kind].append((unique, np.bincount(codes)))
-                    waiting += len(unique)
-                if waiting > 4_000_000:
-                    yield from merged()
-                    waiting = 0
-        yield from merged()
+            sizes = pc.binary_length(batch.column(2)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 100
+            past = before + np.cumsum(sizes) - sizes
+            before += int(sizes.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(first + past // STORED_BYTES), *batch.columns], ["slice", *batch.schema.names])
+
+    other = [F.col(f"`{name}`").alias(f"c{at}") for at, name in enumerate(docs.columns) if name != text_col]
+    rows = docs.select(
+        F.coalesce(training, F.lit(False)).alias("learned"),
+        F.struct(F.lit(True).alias("row"), *other).alias("other"),
+        F.col(text_col).cast("string").alias("text"),
+    )
+    path = new_run_dir(docs.sparkSession, "text-slices")
+    schema = StructType([StructField("slice", LongType()), *rows.schema.fields])
+    rows.mapInArrow(run, schema).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
 
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(run, "kind int, key long, count long").groupBy("kind", "key").agg(F.sum("count").alias("count"))
+def count_slices(texts: DataFrame) -> DataFrame:
+    """Distinct words (``kind`` 0) and bytes in context (``kind`` 1) of each slice: (slice, kind, key, count).
+
+    ``count`` is how often they occur in texts to learn from, and may be 0.
+    """
+
+    def merged(number: int, held: tuple[list, list]) -> Iterator[pa.RecordBatch]:
+        for kind, parts in enumerate(held):
+            if parts:
+                keys, counts = (np.concatenate(values) for values in zip(*parts))
+                codes, unique = pd.factorize(keys)
+                counts = np.bincount(codes, counts).astype(np.int64)
+                columns = [np.full(len(unique), number), np.full(len(unique), kind, np.int32), unique.view(np.int64), counts]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["slice", "kind", "key", "count"])
+                parts.clear()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[list, list] = ([], [])
+        number, waiting = 0, 0
+        for batch in batches:
+            slices = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(slices)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start == stop:
+                    continue
+                if slices[start] != number or waiting > 4_000_000:
+                    yield from merged(number, held)
+                    number, waiting = int(slices[start]), 0
+                learned = batch.column(1).slice(start, stop - start).to_numpy(zero_copy_only=False).astype(float)
+                for row, data, bounds in text_slices(batch.column(2).slice(start, stop - start), SLICE_BYTES):
+                    for kind, read in enumerate((read_words, read_grams)):
+                        values, first = read(data, bounds)
+                        codes, unique = pd.factorize(values)
+                        weights = np.repeat(learned[row : row + len(bounds) - 1], np.diff(first))
+                        held[kind].append((unique, np.bincount(codes, weights, len(unique))))
+                        waiting += len(unique)
+        yield from merged(number, held)
+
+    return texts.select("slice", "learned", "text").mapInArrow(run, "slice long, kind int, key long, count long")
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -163,36 +204,24 @@ def _shorten(keys: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def sample(
-    keys: np.ndarray, counts: np.ndarray, longest: int, shortest: int, prior, least: float, seed: int
+    keys: np.ndarray, counts: np.ndarray, longest: int, shortest: int, prior: Callable[[np.ndarray], np.ndarray], seed: int
 ) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Gibbs sampling of the restaurants of contexts from ``longest`` to ``shortest`` bytes.
 
-    ``prior(keys)`` is the predictive probability below the shortest contexts, ``least``
-    the customers that keep a restaurant open. Returns (context length, dishes,
-    their probability, contexts, their back-off share), averaged over the samples.
+    ``prior(keys)`` is the predictive probability below the shortest contexts. Returns
+    (context length, dishes, their probability, contexts, their back-off share), averaged
+    over the samples.
     """
     random = np.random.default_rng(seed)
-    levels: list[Restaurants] = []
-    own: list[np.ndarray] = []  # customers that come from the corpus, not from tables
-    every, waiting = (keys, counts), (keys, counts)
-    for length in range(longest, shortest - 1, -1):
-        # A context has at least the customers of any longer one, and so stays open for it.
-        every, waiting = _shorten(*every, length), _shorten(*waiting, length)
-        codes, contexts = pd.factorize(every[0] >> np.uint64(8))
-        stays = (np.bincount(codes, every[1]) >= least) | (length == shortest)
-        level = Restaurants(every[0][stays[codes]])
-        seated = np.isin(waiting[0] >> np.uint64(8), contexts[stays])
-        customers = np.zeros(len(level.keys))
-        customers[np.searchsorted(level.keys, waiting[0][seated])] = waiting[1][seated]
-        waiting = waiting[0][~seated], waiting[1][~seated]
-        levels.append(level)
-        own.append(customers)
+    keys, counts = _shorten(keys, counts, longest)
+    levels = [Restaurants(keys)]
+    levels += [Restaurants(np.unique(keys & _mask(length))) for length in range(longest - 1, shortest - 1, -1)]
     parents = [np.searchsorted(below.keys, above.keys & _mask(longest - at - 1)) for at, (above, below) in enumerate(zip(levels, levels[1:]))]
     base = prior(levels[-1].keys)
     sums = [(np.zeros(len(level.keys)), np.zeros(len(level.contexts))) for level in levels]
     for sweep in range(BURN_IN + SAMPLES):
-        for at, level in enumerate(levels):  # customers: the corpus's own and the tables above
-            level.customers = own[at] + (np.bincount(parents[at - 1], levels[at - 1].tables, len(level.keys)) if at else 0)
+        for at, level in enumerate(levels):  # the longest contexts serve the corpus, the others the tables above
+            level.customers = np.bincount(parents[at - 1], levels[at - 1].tables, len(level.keys)) if at else counts
         below, known = base, []
         for at in range(len(levels) - 1, -1, -1):
             parent = below if at == len(levels) - 1 else below[parents[at]]
@@ -203,14 +232,14 @@ def sample(
                 sums[at][1][:] += levels[at].back_off() / SAMPLES
         for level, parent in zip(levels, reversed(known)):
             level.reseat(parent, random)
-    return [(longest - at, level.keys, *total[:1], level.contexts, total[1]) for at, (level, total) in enumerate(zip(levels, sums))]
+    return [(longest - at, level.keys, chances, level.contexts, shares) for at, (level, (chances, shares)) in enumerate(zip(levels, sums))]
 
 
 class Model:
     """Predictive probabilities by context length, for scoring bytes in context."""
 
-    def __init__(self) -> None:
-        self.levels: dict[int, tuple[np.ndarray, ...]] = {}
+    def __init__(self, levels: dict[int, tuple[np.ndarray, ...]] | None = None) -> None:
+        self.levels = dict(levels or {})
 
     def add(self, length: int, keys: np.ndarray, chances: np.ndarray, contexts: np.ndarray, shares: np.ndarray) -> None:
         a, b = np.argsort(keys), np.argsort(contexts)
@@ -234,101 +263,69 @@ class Model:
         return chance
 
 
-def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    return rows.column(name).to_numpy().astype(kind)
-
-
-def customers_to_open(grams: DataFrame, dishes: int = DISHES) -> int:
-    """The least power of two such that restaurants of so many customers have at most ``dishes``.
+def predict(grams: DataFrame) -> DataFrame:
+    """Log10 probability of bytes in context: stored (key, count) rows to (key, value).
 
-    Holds for every context length. Only one count per length and power reaches the driver.
+    Learns from the counts; rows with the count 0 are only scored. Contexts of fewer than
+    SHARED bytes have at most 256 ** SHARED dishes, whatever the corpus. They are sampled
+    first and sent to the tasks that sample and score the longer ones.
     """
-    lengths = [F.struct(F.lit(n).alias("n"), F.expr(f"key & {int(_mask(n))}").alias("key")) for n in range(SHARED, CONTEXT + 1)]
-    rows = grams.select(F.explode(F.array(*lengths)).alias("dish"), "count").groupBy("dish").agg(F.sum("count").alias("count"))
-    contexts = rows.groupBy("dish.n", F.expr("shiftright(dish.key, 8)")).agg(F.sum("count").alias("count"), F.count("*").alias("dishes"))
-    power = F.floor(F.log2("count")).cast("int").alias("power")
-    found = contexts.groupBy("n", power).agg(F.sum("dishes").alias("dishes")).orderBy("n", F.desc("power")).collect()
-    least, length, held = 0, None, 0
-    for row in found:
-        held = row["dishes"] + (held if row["n"] == length else 0)
-        length = row["n"]
-        if held > dishes:
-            least = max(least, row["power"] + 1)
-    return 2**least
-
-
-def fit(grams: DataFrame) -> Model:
-    """Fit the model to stored (key, count) rows of bytes in context.
-
-    Contexts of one byte or none have at most 65,792 dishes and are sampled first. The
-    longer ones are sampled in GROUPS tasks by their last two bytes.
-    """
-    model = Model()
-    least = customers_to_open(grams)
+    short = grams.where("count > 0").groupBy(F.expr(f"key & {int(_mask(SHARED - 1))}").alias("key"))
     # One customer per distinct longer context: what the shared parents see of them.
-    short = grams.groupBy(F.expr(f"key & {int(_mask(SHARED - 1))}").alias("key")).agg(F.count("*").alias("count")).toArrow()
-    uniform = lambda keys: np.full(len(keys), 1 / 256)
-    for level in sample(_column(short, "key", np.uint64), _column(short, "count", float), SHARED - 1, 0, uniform, 0, 1):
-        model.add(*level)
-    shared = grams.sparkSession.sparkContext.broadcast(model)
+    short = short.agg(F.count("*").alias("count")).toArrow()
+    keys, counts = short.column("key").to_numpy().astype(np.uint64), short.column("count").to_numpy().astype(float)
+    parents = Model()
+    for level in sample(keys, counts, SHARED - 1, 0, lambda keys: np.full(len(keys), 1 / 256), 1):
+        parents.add(*level)
+    shared = grams.sparkSession.sparkContext.broadcast(parents)
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = group["key"].to_numpy(np.uint64), group["count"].to_numpy(float)
-        levels = sample(keys, counts, CONTEXT, SHARED, shared.value.chances, least, int(group["part"].iloc[0]))
-        rows = [(length, kind, k, v) for length, *parts in levels for kind, (k, v) in enumerate((parts[:2], parts[2:]))]
-        return pd.concat(
-            pd.DataFrame({"length": length, "kind": kind, "key": k.astype(np.int64), "value": v.astype(np.float32)}) for length, kind, k, v in rows
-        )
-
-    part = F.pmod(F.xxhash64(F.expr(f"shiftright(key, 8) & {2 ** (8 * SHARED) - 1}")), F.lit(GROUPS))
-    rows = grams.withColumn("part", part).groupBy("part").applyInPandas(run, "length int, kind int, key long, value float").toArrow()
-    lengths, kinds = _column(rows, "length", np.int8), _column(rows, "kind", np.int8)
-    for length in range(SHARED, CONTEXT + 1):
-        levels = [rows.filter(pa.array((lengths == length) & (kinds == kind))) for kind in (0, 1)]
-        model.add(length, *(_column(level, *name) for level in levels for name in (("key", np.uint64), ("value", np.float32))))
-    return model
-
-
-def score_texts(docs: DataFrame, model: Model, common: tuple[np.ndarray, np.ndarray], text_col: str = "text") -> DataFrame:
-    """``docs`` without the text, with ``score`` (log10 probability) and its words.
-
-    ``n_tokens`` counts words and the end mark. ``common`` are the most frequent words,
-    ascending, and their base scores: ``base_common`` sums those of a text, ``n_common``
-    counts them, and ``rare`` lists its other words.
+        keys, counts = group["key"].to_numpy(np.int64).view(np.uint64), group["count"].to_numpy(float)
+        model, learned = Model(shared.value.levels), counts > 0
+        if learned.any():
+            for level in sample(keys[learned], counts[learned], CONTEXT, SHARED, shared.value.chances, int(group["part"].iloc[0])):
+                model.add(*level)
+        return pd.DataFrame({"key": group["key"], "value": np.log10(model.chances(keys))})
+
+    groups = max(GROUPS, grams.count() // GROUP_SEQUENCES)
+    part = F.pmod(F.xxhash64(F.expr(f"shiftright(key, 8) & {2 ** (8 * SHARED) - 1}")), F.lit(groups))
+    return grams.withColumn("part", part).groupBy("part").applyInPandas(run, "key long, value double")
+
+
+def score_slices(texts: DataFrame, known: DataFrame, below: float) -> DataFrame:
+    """Scores of stored texts from what is ``known`` of each slice's words and bytes in context.
+
+    ``known`` has (slice, kind, key, value): the count of a word, the log10 probability of
+    a byte. ``below`` divides the smoothed word counts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, *common))
-    added = {"score": "double", "n_tokens": "long", "n_common": "long", "base_common": "double"}
-    kept = [name for name in docs.columns if name not in (text_col, "rare", *added)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words, bases = shared.value
-        for batch in batches:
-            parts: list[list[np.ndarray]] = [[], [], [], []]
-            rare: list[np.ndarray] = []
-            for _, data, bounds in text_slices(batch.column(batch.num_columns - 1), SLICE_BYTES):
-                grams, first = read_grams(data, bounds)
-                codes, unique = pd.factorize(grams)
-                parts[0].append(np.add.reduceat(np.log10(model.chances(unique))[codes], first[:-1]))
-                hashes, first = read_words(data, bounds)
-                codes, unique = pd.factorize(hashes)
-                at = np.minimum(np.searchsorted(words, unique), max(len(words) - 1, 0))
-                hit = words[at] == unique if len(words) else np.zeros(len(unique), bool)
-                base = np.where(hit, bases[at] if len(words) else 0.0, 0.0)
-                parts[1].append(np.diff(first))
-                parts[2].append(np.add.reduceat(hit[codes].astype(np.int64), first[:-1]))
-                parts[3].append(np.add.reduceat(base[codes], first[:-1]))
-                other = ~hit[codes]
-                past = np.concatenate([[0], np.cumsum(other)])[first]
-                rare += np.split(hashes[other].view(np.int64), past[1:-1])
-            columns = [pa.array(np.concatenate(part)) for part in parts] if rare else [pa.array([], x) for x in (pa.float64(), pa.int64(), pa.int64(), pa.float64())]
-            lists = pa.array(rare, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns, lists], [*kept, *added, "rare"])
-
-    rows = docs.select(*kept, F.col(text_col).cast("string").alias("text to score"))
-    schema = rows.select(*kept).schema
-    for name, kind in added.items():
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        kinds, keys, values = (known.column(name).to_numpy() for name in ("kind", "key", "value"))
+        found = []
+        for kind in (0, 1):
+            own = keys[kinds == kind].view(np.uint64)
+            order = np.argsort(own)
+            found.append((own[order], values[kinds == kind][order]))
+        parts: list[list[np.ndarray]] = [[], [], [], []]
+        for _, data, bounds in text_slices(texts.column("text").combine_chunks(), SLICE_BYTES):
+            for kind, read in enumerate((read_words, read_grams)):
+                tokens, first = read(data, bounds)
+                codes, unique = pd.factorize(tokens)
+                value = found[kind][1][np.searchsorted(found[kind][0], unique)]
+                if kind:
+                    parts[3].append(np.add.reduceat(value[codes], first[:-1]))
+                else:
+                    parts[0].append(np.diff(first))
+                    parts[1].append(np.add.reduceat((value > 0)[codes].astype(np.int64), first[:-1]))
+                    parts[2].append(np.add.reduceat(np.log10((value + 0.5) / below)[codes], first[:-1]))
+        columns = [pa.array(np.concatenate(part)) for part in parts]
+        return pa.Table.from_arrays([texts.column("other"), *columns], ["other", "n_tokens", "n_known", "base_score", "score"])
+
+    schema = StructType([texts.schema["other"]])
+    for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")):
         schema = schema.add(name, kind)
-    return rows.mapInArrow(run, schema.add("rare", ArrayType(LongType())))
+    rows = texts.select("slice", "other", "text")
+    return rows.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(run, schema)
 
 
 def perplexity(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
@@ -338,32 +335,23 @@ def perplexity(docs: DataFrame, training: Column, text_col: str = "text") -> Dat
     ``base_score`` (smoothed unigrams) and ``score``, both log10 probabilities.
     """
     spark = docs.sparkSession
+    texts = store_slices(docs, training, text_col)
+    path = new_run_dir(spark, "slice-counts")
+    count_slices(texts).write.parquet(path)
+    seen = spark.read.parquet(path)
     path = new_run_dir(spark, "corpus-counts")
-    count_corpus(docs.where(training), text_col).write.partitionBy("kind").parquet(path)
+    seen.groupBy("kind", "key").agg(F.sum("count").alias("count")).write.partitionBy("kind").parquet(path)
     counts = spark.read.schema("key long, count long, kind int").parquet(path)
     words, grams = (counts.where(F.col("kind") == kind).select("key", "count") for kind in (0, 1))
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    below = total + 0.5 * (distinct + 1)
-    base = lambda count: F.log10((count + 0.5) / F.lit(below))
-    common = words.orderBy(F.desc("count"), "key").limit(COMMON_WORDS).toArrow()
-    keys = _column(common, "key", np.uint64)
-    order = np.argsort(keys)
-    bases = np.log10((_column(common, "count", float) + 0.5) / below)
-    path = new_run_dir(spark, "text-scores")
-    scored = score_texts(docs, fit(grams), (keys[order], bases[order]), text_col)
-    scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    scored = spark.read.parquet(path)
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
-    rare = rare.groupBy("row").agg(
-        F.count("count").alias("n_rare"), F.sum(base(F.coalesce("count", F.lit(0)))).alias("base_rare")
-    )
-    return (
-        scored.drop("rare").join(rare, "row", "left")
-        .withColumn("n_known", F.col("n_common") + F.coalesce("n_rare", F.lit(0)))
-        .withColumn("train_tokens", F.lit(total).cast("long"))
-        .withColumn("base_score", F.col("base_common") + F.coalesce("base_rare", F.lit(0.0)))
-        .drop("row", "n_common", "n_rare", "base_common", "base_rare")
-    )
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    values = words.select(F.lit(0).alias("kind"), "key", F.col("count").cast("double").alias("value"))
+    values = values.union(predict(grams).select(F.lit(1), "key", "value"))
+    known = seen.select("slice", "kind", "key").join(values, ["kind", "key"])
+    scored = score_slices(texts, known, total + 0.5 * (distinct + 1))
+    added = {name: F.col(name) for name in ("n_tokens", "n_known", "base_score", "score")}
+    added["train_tokens"] = F.lit(total).cast("long")
+    kept = [F.col(f"other.c{at}").alias(name) for at, name in enumerate(docs.columns) if name not in (text_col, *added)]
+    return scored.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
