@@ -12,7 +12,8 @@ mark. A unigram model over words gives a base score to compare with.
 Nothing is kept out of the model, and no process holds all of it. Texts are stored in
 slices of bounded size, each with its distinct byte sequences. The sequences of all slices
 are gathered by their last bytes, where the model is sampled and each gets its probability,
-which goes back to the slices that hold it.
+which goes back to the slices that hold it. Those that a good part of the slices hold are
+few enough to be sent to all tasks instead.
 
 Null and empty texts hold only the end mark. A very long text is a slice of its own. With
 an empty table the result is empty; with nothing to learn from, scores rest on the uniform
@@ -43,6 +44,8 @@ GROUPS = 64  # tasks that sample contexts, at least
 GROUP_SEQUENCES = 250_000  # byte sequences in each of them, on average at most
 STORED_BYTES = 32_000_000  # text in a stored slice, and one longer text at most
 SLICE_BYTES = 4_000_000  # text read at once
+COMMON = 2_000_000  # what takes more than one in so many rows of the slices is sent to all tasks
+WORD = np.uint64(2**63)  # set in the keys of words, and never in those of byte sequences
 END = 10  # end mark; it also stands before a text's first word
 
 _CODES, _INSIDE = byte_codes(fold_case=True), not_space()
@@ -112,23 +115,24 @@ def store_slices(docs: DataFrame, training: Column, text_col: str = "text") -> D
 
 
 def count_slices(texts: DataFrame) -> DataFrame:
-    """Distinct words (``kind`` 0) and bytes in context (``kind`` 1) of each slice: (slice, kind, key, count).
+    """Distinct words and bytes in context of each slice: (slice, key, count).
 
     ``count`` is how often they occur in texts to learn from, and may be 0.
     """
 
-    def merged(number: int, held: tuple[list, list]) -> Iterator[pa.RecordBatch]:
-        for kind, parts in enumerate(held):
-            if parts:
-                keys, counts = (np.concatenate(values) for values in zip(*parts))
-                codes, unique = pd.factorize(keys)
-                counts = np.bincount(codes, counts).astype(np.int64)
-                columns = [np.full(len(unique), number), np.full(len(unique), kind, np.int32), unique.view(np.int64), counts]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["slice", "kind", "key", "count"])
-                parts.clear()
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(values) for values in zip(*held))
+        codes, unique = pd.factorize(keys)
+        return unique, np.bincount(codes, counts, len(unique))
+
+    def rows(number: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, counts = merged(held)
+        order = np.argsort(keys)  # neighbours share most of their bytes, which compresses well
+        columns = [np.full(len(keys), number), keys[order].view(np.int64), counts[order].astype(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["slice", "key", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list, list] = ([], [])
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         number, waiting = 0, 0
         for batch in batches:
             slices = batch.column(0).to_numpy()
@@ -136,20 +140,24 @@ def count_slices(texts: DataFrame) -> DataFrame:
             for start, stop in zip(cuts, cuts[1:]):
                 if start == stop:
                     continue
-                if slices[start] != number or waiting > 4_000_000:
-                    yield from merged(number, held)
-                    number, waiting = int(slices[start]), 0
+                if held and slices[start] != number:
+                    yield rows(number, held)
+                    held, waiting = [], 0
+                number = int(slices[start])
                 learned = batch.column(1).slice(start, stop - start).to_numpy(zero_copy_only=False).astype(float)
                 for row, data, bounds in text_slices(batch.column(2).slice(start, stop - start), SLICE_BYTES):
-                    for kind, read in enumerate((read_words, read_grams)):
+                    for read, mark in ((read_words, WORD), (read_grams, np.uint64(0))):
                         values, first = read(data, bounds)
-                        codes, unique = pd.factorize(values)
+                        codes, unique = pd.factorize(values | mark)
                         weights = np.repeat(learned[row : row + len(bounds) - 1], np.diff(first))
-                        held[kind].append((unique, np.bincount(codes, weights, len(unique))))
+                        held.append((unique, np.bincount(codes, weights, len(unique))))
                         waiting += len(unique)
-        yield from merged(number, held)
+                    if waiting > 4_000_000:
+                        held, waiting = [merged(held)], 0
+        if held:
+            yield rows(number, held)
 
-    return texts.select("slice", "learned", "text").mapInArrow(run, "slice long, kind int, key long, count long")
+    return texts.select("slice", "learned", "text").mapInArrow(run, "slice long, key long, count long")
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -264,7 +272,7 @@ class Model:
 
 
 def predict(grams: DataFrame) -> DataFrame:
-    """Log10 probability of bytes in context: stored (key, count) rows to (key, value).
+    """Log10 probability of bytes in context: stored (key, count, slices) rows to (key, value, slices).
 
     Learns from the counts; rows with the count 0 are only scored. Contexts of fewer than
     SHARED bytes have at most 256 ** SHARED dishes, whatever the corpus. They are sampled
@@ -285,39 +293,47 @@ def predict(grams: DataFrame) -> DataFrame:
         if learned.any():
             for level in sample(keys[learned], counts[learned], CONTEXT, SHARED, shared.value.chances, int(group["part"].iloc[0])):
                 model.add(*level)
-        return pd.DataFrame({"key": group["key"], "value": np.log10(model.chances(keys))})
+        return pd.DataFrame({"key": group["key"], "value": np.log10(model.chances(keys)), "slices": group["slices"]})
 
     groups = max(GROUPS, grams.count() // GROUP_SEQUENCES)
     part = F.pmod(F.xxhash64(F.expr(f"shiftright(key, 8) & {2 ** (8 * SHARED) - 1}")), F.lit(groups))
-    return grams.withColumn("part", part).groupBy("part").applyInPandas(run, "key long, value double")
+    return grams.withColumn("part", part).groupBy("part").applyInPandas(run, "key long, value double, slices long")
 
 
-def score_slices(texts: DataFrame, known: DataFrame, below: float) -> DataFrame:
-    """Scores of stored texts from what is ``known`` of each slice's words and bytes in context.
+def score_slices(texts: DataFrame, known: DataFrame, common: pa.Table, below: float) -> DataFrame:
+    """Scores of stored texts from the values of their words and bytes in context.
 
-    ``known`` has (slice, kind, key, value): the count of a word, the log10 probability of
-    a byte. ``below`` divides the smoothed word counts.
+    A word's value is its count, a byte's is its log10 probability. ``known`` has them by
+    (slice, key), ``common`` for all slices. ``below`` divides the smoothed word counts.
     """
+    keys, values = common.column("key").to_numpy().view(np.uint64), common.column("value").to_numpy()
+    order = np.argsort(keys)
+    shared = texts.sparkSession.sparkContext.broadcast((keys[order], values[order]))
+
+    def look_up(tokens: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        common, of_common = shared.value
+        result = np.zeros(len(tokens))
+        for held, of_held in ((common, of_common), (keys, values)):
+            if len(held):
+                at = np.minimum(np.searchsorted(held, tokens), len(held) - 1)
+                result = np.where(held[at] == tokens, of_held[at], result)
+        return result
 
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        kinds, keys, values = (known.column(name).to_numpy() for name in ("kind", "key", "value"))
-        found = []
-        for kind in (0, 1):
-            own = keys[kinds == kind].view(np.uint64)
-            order = np.argsort(own)
-            found.append((own[order], values[kinds == kind][order]))
+        keys, values = known.column("key").to_numpy().view(np.uint64), known.column("value").to_numpy()
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
         parts: list[list[np.ndarray]] = [[], [], [], []]
         for _, data, bounds in text_slices(texts.column("text").combine_chunks(), SLICE_BYTES):
-            for kind, read in enumerate((read_words, read_grams)):
-                tokens, first = read(data, bounds)
-                codes, unique = pd.factorize(tokens)
-                value = found[kind][1][np.searchsorted(found[kind][0], unique)]
-                if kind:
-                    parts[3].append(np.add.reduceat(value[codes], first[:-1]))
-                else:
-                    parts[0].append(np.diff(first))
-                    parts[1].append(np.add.reduceat((value > 0)[codes].astype(np.int64), first[:-1]))
-                    parts[2].append(np.add.reduceat(np.log10((value + 0.5) / below)[codes], first[:-1]))
+            words, first = read_words(data, bounds)
+            codes, unique = pd.factorize(words)
+            count = look_up(unique | WORD, keys, values)
+            parts[0].append(np.diff(first))
+            parts[1].append(np.add.reduceat((count > 0)[codes].astype(np.int64), first[:-1]))
+            parts[2].append(np.add.reduceat(np.log10((count + 0.5) / below)[codes], first[:-1]))
+            grams, first = read_grams(data, bounds)
+            codes, unique = pd.factorize(grams)
+            parts[3].append(np.add.reduceat(look_up(unique, keys, values)[codes], first[:-1]))
         columns = [pa.array(np.concatenate(part)) for part in parts]
         return pa.Table.from_arrays([texts.column("other"), *columns], ["other", "n_tokens", "n_known", "base_score", "score"])
 
@@ -340,14 +356,19 @@ def perplexity(docs: DataFrame, training: Column, text_col: str = "text") -> Dat
     count_slices(texts).write.parquet(path)
     seen = spark.read.parquet(path)
     path = new_run_dir(spark, "corpus-counts")
-    seen.groupBy("kind", "key").agg(F.sum("count").alias("count")).write.partitionBy("kind").parquet(path)
-    counts = spark.read.schema("key long, count long, kind int").parquet(path)
-    words, grams = (counts.where(F.col("kind") == kind).select("key", "count") for kind in (0, 1))
+    seen.groupBy("key").agg(F.sum("count").alias("count"), F.count("*").alias("slices")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    words, grams = counts.where("key < 0"), counts.where("key >= 0")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    values = words.select(F.lit(0).alias("kind"), "key", F.col("count").cast("double").alias("value"))
-    values = values.union(predict(grams).select(F.lit(1), "key", "value"))
-    known = seen.select("slice", "kind", "key").join(values, ["kind", "key"])
-    scored = score_slices(texts, known, total + 0.5 * (distinct + 1))
+    path = new_run_dir(spark, "corpus-values")
+    words.select("key", F.col("count").cast("double").alias("value"), "slices").union(predict(grams)).write.parquet(path)
+    values = spark.read.parquet(path)
+    # Fewer than COMMON keys can each take more than one in COMMON of all rows.
+    is_common = F.col("slices") * COMMON > seen.count()
+    common = values.where(is_common).select("key", "value")
+    rare = seen.select("slice", "key").join(F.broadcast(common.select("key")), "key", "left_anti")
+    known = rare.join(values.where(~is_common).select("key", "value"), "key")
+    scored = score_slices(texts, known, common.toArrow(), total + 0.5 * (distinct + 1))
     added = {name: F.col(name) for name in ("n_tokens", "n_known", "base_score", "score")}
     added["train_tokens"] = F.lit(total).cast("long")
     kept = [F.col(f"other.c{at}").alias(name) for at, name in enumerate(docs.columns) if name not in (text_col, *added)]
