@@ -1,4 +1,4 @@
-"""Weekly word counts and the words that rise from one week to the next."""
+"""Words over time: those that rise from one week to the next, and the most frequent of recent days."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyring.functions.timefn import utc_date
 from tallyring.operators.counts import count_by_key, top_k_per_group
 from tallyring.operators.words import word_rows
-from tallyring.plans.words import DUCKDB_WORD_ROWS, text_lines
+from tallyring.plans.words import DUCKDB_WORD_ROWS, TRACKED_WORDS, text_lines
 from tallyring.session import new_run_dir
 from tallyring.sources.stored import write_version
 
@@ -38,6 +38,33 @@ def trending_words(spark: SparkSession, tables: str, out_dir: str | None = None)
     return rising_words(write_version(weekly, out_dir or new_run_dir(spark, "weekly-word-counts")))
 
 
+def daily_word_summaries(lines: DataFrame) -> DataFrame:
+    """``day, summary``: a sketch of each UTC day's most frequent words.
+
+    A summary tracks at most TRACKED_WORDS words, however much text the day has.
+    """
+    rows = word_rows(lines.withColumn("day", utc_date("landed_at")), keep=["day"])
+    return rows.groupBy("day").agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("summary"))
+
+
+def top_words_of_ranges(summaries: DataFrame, days: int = 7, k: int = 20) -> DataFrame:
+    """``day, word, est``: the ``k`` most frequent words of the ``days`` days that end with each day, from their summaries.
+
+    Estimates err by less than 0.0002 of the range's words. Words rarer than that may be missing.
+    """
+    closing = F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("closing")
+    ranges = summaries.select(closing, "summary").join(summaries.select(F.col("day").alias("closing")), "closing", "left_semi")
+    merged = ranges.groupBy("closing").agg(F.expr(f"approx_top_k_combine(summary, {TRACKED_WORDS})").alias("summary"))
+    best = merged.select("closing", F.explode(F.expr(f"approx_top_k_estimate(summary, {k})")).alias("best"))
+    return best.select(F.col("closing").alias("day"), F.col("best.item").alias("word"), F.col("best.count").alias("est"))
+
+
+def recent_top_words(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Store the daily summaries as the newest version at ``out_dir``; return the top words of every seven days."""
+    summaries = daily_word_summaries(text_lines(spark, tables, ["line_no", "value", "landed_at"]))
+    return top_words_of_ranges(write_version(summaries, out_dir or new_run_dir(spark, "daily-word-summaries")))
+
+
 # DuckDB test SQL.
 TRENDING_WORDS_SQL = f"""
 WITH weekly AS (

@@ -18,6 +18,8 @@ from tallyring.operators.words import bigrams, cooccurring_pairs, surface_rows,
 from tallyring.session import table
 from tallyring.sources.lines import distinct_lines
 
+TRACKED_WORDS = 20_000  # words that a sketch of frequent words tracks
+
 
 def text_lines(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame:
     """The de-duplicated ``text_lines`` table with ``line_id`` plus ``columns``."""
@@ -234,16 +236,13 @@ def approx_line_length_quantiles(
 
 
 def approx_top_words(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
-    """``word, est``: the ``k`` most frequent words with their counts.
+    """``word, est``: the ``k`` most frequent words with estimated counts, in one pass.
 
-    Partial counts are combined map-side, so the frequent words this report is
-    about cost one row per task; the counts are exact, which is within any
-    error bound an estimate would be held to.
+    Each task keeps a sketch of at most TRACKED_WORDS words instead of counting them all.
+    Estimates err by less than 0.0002 of all words.
     """
-    counts = count_by_key(_words(spark, tables), "word")
-    best = counts.orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(k)
-    return best.select("word", F.col("cnt").alias("est"))
-
+    best = _words(spark, tables).agg(F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS})").alias("best"))
+    return best.select(F.explode("best").alias("best")).select(F.col("best.item").alias("word"), F.col("best.count").alias("est"))
 
 
 # DuckDB test SQL for the exact word jobs. Each states the job's result over the

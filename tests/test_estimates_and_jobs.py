@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyring.jobs import json_preview as json_preview_job
 from tallyring.jobs import token_frequency as token_frequency_job
 from tallyring.jobs import word_count as word_count_job
-from tallyring.plans import shards, tree, words
+from tallyring.plans import shards, tree, trends, words
 from tallyring.plans.fields import token_frequency
 
 
@@ -32,6 +34,27 @@ def test_approx_top_words(spark, sf001):
     assert all(r.word in est for r in exact if r.cnt > c100 + 0.002 * n)
 
 
+def test_recent_top_words(spark, sf0001):
+    from tallyring.functions.timefn import utc_date
+    from tallyring.operators.words import word_rows
+
+    lines = words.text_lines(spark, sf0001, ["line_no", "value", "landed_at"]).withColumn("day", utc_date("landed_at"))
+    daily = defaultdict(Counter)
+    for row in word_rows(lines, keep=["day"]).groupBy("day", "word").count().collect():
+        daily[row["day"]][row["word"]] = row["count"]
+    found = defaultdict(dict)
+    for row in trends.recent_top_words(spark, sf0001).collect():
+        found[row.day][row.word] = row.est
+    assert set(found) == set(daily)
+    for day, est in found.items():
+        exact = sum((daily[day - timedelta(back)] for back in range(7) if day - timedelta(back) in daily), Counter())
+        n, ranked = sum(exact.values()), sorted(exact.values(), reverse=True)
+        assert len(est) == min(20, len(exact))
+        assert all(abs(count - exact[word]) <= 0.001 * n for word, count in est.items())
+        least = (ranked[19] if len(ranked) > 19 else 0) + 0.002 * n
+        assert all(word in est for word, count in exact.items() if count > least)
+
+
 def test_approx_line_length_quantiles(spark, sf001):
     lines = words.text_lines(spark, sf001, ["value"]).filter(F.col("value").isNotNull())
     lengths = sorted(r[0] for r in lines.select(F.char_length("value")).collect())
