@@ -17,6 +17,7 @@ from tallyring.functions.timefn import utc_hour_start
 from tallyring.operators.counts import top_k_per_group
 from tallyring.operators import ring as ring_ops
 from tallyring.operators.ring import RingLookup, resolve_ring, ring_arcs
+from tallyring.operators.ring_limit import assign_within_limit
 from tallyring.session import table
 
 PRIMARY = "primary"
@@ -66,6 +67,13 @@ def assign_shards(spark: SparkSession, tables: str, ring_name: str = PRIMARY) ->
     return lookup.assign(keyed).select("request_id", "key", "key_hash", "vnode", "node")
 
 
+def assign_keys_within_limit(spark: SparkSession, tables: str, ring_name: str = PRIMARY) -> DataFrame:
+    """``key, cnt, home, node``: every key placed so that no node takes much more than 1.25 times
+    its share of the requests; ``home`` is where the ring alone would put it."""
+    keys = _key_counts(spark, tables).withColumnRenamed("requests", "cnt")
+    return assign_within_limit(keys, ring_ops.build_ring(ring_config(spark, tables, [ring_name])))
+
+
 def shard_balance(spark: SparkSession, tables: str, ring_name: str = PRIMARY) -> DataFrame:
     """``node, cnt``: distinct requests per physical node; NULL keys under node NULL."""
     lookup, _ = _lookup(spark, tables, [ring_name])

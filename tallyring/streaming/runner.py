@@ -14,7 +14,7 @@ table's files, so new files landing in the folder become new micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,15 @@ def run_append(
     return _finish(writer.start(out_dir), wait)
 
 
+def run_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Hand all that has arrived to ``write(batch, batch_id)``, one micro-batch at a time.
+
+    A micro-batch that a stop interrupts comes again with the same number.
+    """
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    _finish(writer.trigger(availableNow=True).start(), wait=True)
+
+
 def run_updates(df: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str) -> DataFrame:
     """Run a running aggregate over all that has arrived; return its current row per key.
 
@@ -79,8 +88,7 @@ def run_updates(df: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: st
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_dir)
 
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    _finish(writer.trigger(availableNow=True).start(), wait=True)
+    run_batches(df, write, checkpoint, mode="update")
     stored = read_if_stored(df.sparkSession, out_dir)
     if stored is None:
         return df.sparkSession.createDataFrame([], df.schema)

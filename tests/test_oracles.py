@@ -8,12 +8,17 @@ import inspect
 import pytest
 
 from oracle import assert_same
-from tallyring.plans import bundles, fields, files, history, shards, tallies, tree, trends, words
+from tallyring.plans import bundles, fields, files, history, phrases, shards, tallies, tree, trends, words
 from tallyring.streaming import changes as change_streams
+from tallyring.streaming import requests as request_streams
 from tallyring.streaming import shards as shard_streams
+from tallyring.streaming import watches as watch_streams
 from tallyring.streaming import words as word_streams
 
-MODULES = [words, fields, tallies, shards, tree, history, trends, files, bundles, word_streams, shard_streams, change_streams]
+MODULES = [
+    words, phrases, fields, tallies, shards, tree, history, trends, files, bundles,
+    word_streams, shard_streams, change_streams, request_streams, watch_streams,
+]
 # Jobs whose full result is large; they are checked on the smallest tables only.
 HEAVY = {"word_cooccurrence"}
 # Results whose row order is part of what the job returns.

@@ -11,7 +11,9 @@ from tallyring.operators.stored_tree import StoredTree
 from tallyring.operators.tree import replay_changes
 from tallyring.operators.words import count_words
 from tallyring.streaming.changes import data_notifications, maintain_tree
+from tallyring.streaming.requests import client_activity_periods
 from tallyring.streaming.runner import run_append, run_updates, table_stream
+from tallyring.streaming.watches import watch_firings
 from tallyring.streaming.words import running_word_counts
 
 
@@ -83,3 +85,29 @@ def test_streams_over_empty_sources(spark, sf0001, scratch_dir):
     assert change_streams.watch_paths(spark, folder).count() == 0
     start = spark.read.parquet(os.path.join(sf0001, "znodes.parquet")).filter("snapshot_id = 1").select("path").distinct()
     assert change_streams.maintain_tree_stream(spark, folder).count() == start.count()
+
+
+def _arriving(sf, names, folder, steps):
+    """Let the last rows of some tables arrive first, then the others with copies; call a step after each."""
+    tables = {name: pq.read_table(os.path.join(sf, f"{name}.parquet")) for name in names}
+    results = []
+    for at, step in enumerate(steps):
+        for name, table in tables.items():
+            half = table.num_rows // 2
+            _write_parts(table, os.path.join(folder, f"{name}.parquet"), f"part-{at}", [(half, table.num_rows)] if at == 0 else [(0, half), (half // 2, half)])
+        results.append({tuple(row) for row in step().collect()})
+    return results
+
+
+def test_late_requests_join_periods_after_restart(spark, sf0001, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    run = lambda: client_activity_periods(spark, src, out)
+    first, last = _arriving(sf0001, ["znode_requests"], src, [run, run])
+    assert first != last == {tuple(row) for row in client_activity_periods(spark, sf0001).collect()}
+
+
+def test_watches_fire_at_late_changes_after_restart(spark, sf0001, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    run = lambda: watch_firings(spark, src, out)
+    first, last = _arriving(sf0001, ["watches", "znode_changes"], src, [run, run])
+    assert first != last == {tuple(row) for row in watch_firings(spark, sf0001).collect()}
