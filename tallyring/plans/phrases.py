@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyring.operators import repeated_phrases as repeats
 from tallyring.operators.phrase_index import find_phrases, word_positions
 from tallyring.operators.words import word_arrays
 from tallyring.plans.words import DUCKDB_LINE_WORDS, text_lines
@@ -28,6 +29,11 @@ def phrase_search(spark: SparkSession, tables: str, out_dir: str | None = None)
     return find_phrases(index, opening_phrases(lines.where("line_no % 10 = 0")))
 
 
+def repeated_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """``phrase, words, lines``: the longest phrases, of any length, that at least five lines contain."""
+    return repeats.repeated_phrases(text_lines(spark, tables, ["line_no", "value"]))
+
+
 # DuckDB test SQL: every run of two or three words of every line, compared with the phrases.
 PHRASE_SEARCH_SQL = f"""
 WITH lines AS (

@@ -1,8 +1,14 @@
-"""Phrase search finds every place of a phrase of any length."""
+"""Phrase search and repeated phrases, of any length, compared with plain Python."""
 
 from __future__ import annotations
 
+import pytest
+
 from tallyring.operators.phrase_index import find_phrases, word_positions
+from tallyring.operators.repeated_phrases import repeated_phrases
+from tallyring.operators.words import word_arrays
+from tallyring.plans import phrases as phrase_jobs
+from tallyring.plans.words import text_lines
 
 # Lines made up for the test.
 LINES = [
@@ -34,3 +40,37 @@ def test_phrases_of_any_length(spark):
 def test_no_phrases(spark):
     lines = spark.createDataFrame(LINES, "line_id long, path string, line_no int, value string")
     assert find_phrases(word_positions(lines), spark.createDataFrame([], "phrase string")).count() == 0
+
+
+def longest_repeats(texts, least_lines):
+    """Count the phrases of each length in turn, and drop those inside a longer one."""
+    found, shorter, length = {}, {}, 2
+    while True:
+        lines = {}
+        for line_id, words in texts:
+            for at in range(len(words) - length + 1):
+                lines.setdefault(tuple(words[at : at + length]), set()).add(line_id)
+        repeated = {phrase: len(ids) for phrase, ids in lines.items() if len(ids) >= least_lines}
+        inside = {part for phrase in repeated for part in (phrase[:-1], phrase[1:])}
+        found |= {phrase: n for phrase, n in shorter.items() if phrase not in inside}
+        if not repeated:
+            return {(" ".join(phrase), len(phrase), n) for phrase, n in found.items()}
+        shorter, length = repeated, length + 1
+
+
+@pytest.mark.parametrize("least_lines", [1, 2, 3])
+def test_longest_repeats_of_small_texts(spark, least_lines):
+    lines = spark.createDataFrame(LINES, "line_id long, path string, line_no int, value string")
+    texts = [(line_id, (value or "").lstrip("\ufeff").lower().split()) for line_id, _, _, value in LINES]
+    assert {tuple(row) for row in repeated_phrases(lines, least_lines).collect()} == longest_repeats(texts, least_lines)
+
+
+def test_longest_repeats_of_all_lines(spark, sf0001):
+    texts = word_arrays(text_lines(spark, sf0001, ["line_no", "value"]), keep=["line_id"]).where("words is not null").collect()
+    found = [tuple(row) for row in phrase_jobs.repeated_phrases(spark, sf0001).collect()]
+    assert len(found) == len(set(found)) and set(found) == longest_repeats(texts, 5)
+
+
+def test_nothing_repeats(spark):
+    lines = spark.createDataFrame(LINES, "line_id long, path string, line_no int, value string")
+    assert repeated_phrases(lines.limit(0)).count() == repeated_phrases(lines, 9).count() == 0
