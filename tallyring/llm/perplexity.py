@@ -88,6 +88,13 @@ def read_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return grams[scored], past + np.arange(len(past))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to the shared work folder, tightly compressed, and return them as stored."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def store_slices(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
     """Store texts in slices of bounded size: (slice, learned, other, text).
 
@@ -108,10 +115,8 @@ def store_slices(docs: DataFrame, training: Column, text_col: str = "text") -> D
         F.struct(F.lit(True).alias("row"), *other).alias("other"),
         F.col(text_col).cast("string").alias("text"),
     )
-    path = new_run_dir(docs.sparkSession, "text-slices")
     schema = StructType([StructField("slice", LongType()), *rows.schema.fields])
-    rows.mapInArrow(run, schema).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return _stored(rows.mapInArrow(run, schema), "text-slices")
 
 
 def count_slices(texts: DataFrame) -> DataFrame:
@@ -350,19 +355,13 @@ def perplexity(docs: DataFrame, training: Column, text_col: str = "text") -> Dat
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (smoothed unigrams) and ``score``, both log10 probabilities.
     """
-    spark = docs.sparkSession
     texts = store_slices(docs, training, text_col)
-    path = new_run_dir(spark, "slice-counts")
-    count_slices(texts).write.parquet(path)
-    seen = spark.read.parquet(path)
-    path = new_run_dir(spark, "corpus-counts")
-    seen.groupBy("key").agg(F.sum("count").alias("count"), F.count("*").alias("slices")).write.parquet(path)
-    counts = spark.read.parquet(path)
+    seen = _stored(count_slices(texts), "slice-counts")
+    counts = _stored(seen.groupBy("key").agg(F.sum("count").alias("count"), F.count("*").alias("slices")), "corpus-counts")
     words, grams = counts.where("key < 0"), counts.where("key >= 0")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    path = new_run_dir(spark, "corpus-values")
-    words.select("key", F.col("count").cast("double").alias("value"), "slices").union(predict(grams)).write.parquet(path)
-    values = spark.read.parquet(path)
+    values = words.select("key", F.col("count").cast("double").alias("value"), "slices").union(predict(grams))
+    values = _stored(values, "corpus-values")
     # Fewer than COMMON keys can each take more than one in COMMON of all rows.
     is_common = F.col("slices") * COMMON > seen.count()
     common = values.where(is_common).select("key", "value")
