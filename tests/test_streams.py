@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tallyring.operators.stored_tree import StoredTree
 from tallyring.operators.tree import replay_changes
 from tallyring.operators.words import count_words
-from tallyring.streaming.changes import data_notifications, maintain_tree
+from tallyring.streaming.changes import changes_per_path_hourly, data_notifications, maintain_tree, watch_children
 from tallyring.streaming.requests import client_activity_periods
 from tallyring.streaming.runner import run_append, run_updates, table_stream
+from tallyring.streaming.shards import shard_load_stream
 from tallyring.streaming.watches import watch_firings
-from tallyring.streaming.words import running_word_counts
+from tallyring.streaming.words import running_word_counts, windowed_word_counts
 
 
 def _write_parts(table, folder, name, cuts):
@@ -111,3 +113,20 @@ def test_watches_fire_at_late_changes_after_restart(spark, sf0001, scratch_dir):
     run = lambda: watch_firings(spark, src, out)
     first, last = _arriving(sf0001, ["watches", "znode_changes"], src, [run, run])
     assert first != last == {tuple(row) for row in watch_firings(spark, sf0001).collect()}
+
+
+@pytest.mark.parametrize("job,streamed,fixed,size", [
+    (windowed_word_counts, "text_lines", None, "sf0.001"),
+    (shard_load_stream, "routing_keys", "ring_nodes", "sf0.001"),
+    (watch_children, "znode_changes", "watches", "sf0.1"),
+    (changes_per_path_hourly, "znode_changes", None, "sf0.001"),
+])
+def test_late_and_repeated_rows_after_restart(spark, data_dir, scratch_dir, job, streamed, fixed, size):
+    tables = os.path.join(data_dir, size)  # watch_children finds nothing in the smaller ones
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    if fixed:
+        pq.write_table(pq.read_table(os.path.join(tables, f"{fixed}.parquet")), os.path.join(src, f"{fixed}.parquet"))
+    run = lambda: job(spark, src, out)
+    first, last = _arriving(tables, [streamed], src, [run, run])
+    assert first != last == {tuple(row) for row in job(spark, tables).collect()}
