@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tallyring.operators import words as word_operators
 from tallyring.plans import shards, tree, words
 
 
@@ -27,6 +28,15 @@ def test_top_k_per_file_limits_before_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in p
 
 
+def test_more_text_means_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(word_operators, "TASK_LINES", 50)
+    monkeypatch.setattr(words, "TASK_COUNTS", 500)
+    lines = words.table(spark, sf0001, "text_lines").count()
+    counts = words.word_count_by_file(spark, sf0001)
+    assert counts.rdd.getNumPartitions() == lines // 50 + 1 > 8
+    assert words.tfidf_top_terms(spark, sf0001).rdd.getNumPartitions() == counts.count() // 500 + 1 > 8
+
+
 def test_ring_lookup_is_broadcast(spark, sf0001):
     p = plan(shards.shard_balance(spark, sf0001))
     assert "BroadcastHashJoin" in p and "NestedLoop" not in p and "Python" not in p
