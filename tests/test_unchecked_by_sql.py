@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from tallyring.plans import json as json_jobs
 from tallyring.plans import tree
 from tallyring.plans.bundles import write_bundles
-from tallyring.plans.topics import word_topics
+from tallyring.plans.topics import file_word_vectors, word_topics
 
 
 def test_topics_recover_planted_groups(spark, scratch_dir):
@@ -45,6 +45,12 @@ def test_topics_recover_planted_groups(spark, scratch_dir):
     assert len(a) == 1 and len(b) == 1 and a != b
 
 
+def test_topic_vectors_hold_only_the_words_of_their_file(spark):
+    counts = spark.createDataFrame([("/a", "red", 2), ("/a", "blue", 1), ("/b", "red", 1)], "path string, word string, cnt long")
+    docs, _ = file_word_vectors(counts, 1000)
+    assert {r.path: len(r.features.indices) for r in docs.collect()} == {"/a": 2, "/b": 1}
+
+
 def test_decode_payloads_matches_python(spark, sf0001):
     rows = pq.read_table(os.path.join(sf0001, "znodes.parquet")).to_pylist()
     expected = {}
