@@ -9,7 +9,7 @@ from tallyring.operators import repeated_phrases as repeats
 from tallyring.operators.phrase_index import find_phrases, word_positions
 from tallyring.operators.words import word_arrays
 from tallyring.plans.words import DUCKDB_LINE_WORDS, text_lines
-from tallyring.session import new_run_dir
+from tallyring.session import new_run_dir, table
 from tallyring.sources.stored import write_version
 
 
@@ -31,7 +31,7 @@ def phrase_search(spark: SparkSession, tables: str, out_dir: str | None = None)
 
 def repeated_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """``phrase, words, lines``: the longest phrases, of any length, that at least five lines contain."""
-    return repeats.repeated_phrases(text_lines(spark, tables, ["line_no", "value"]))
+    return repeats.repeated_phrases(table(spark, tables, "text_lines"))
 
 
 # DuckDB test SQL: every run of two or three words of every line, compared with the phrases.

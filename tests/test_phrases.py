@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from pathlib import Path
+
 import pytest
 
 from tallyring.operators.phrase_index import find_phrases, word_positions
@@ -9,6 +12,7 @@ from tallyring.operators.repeated_phrases import repeated_phrases
 from tallyring.operators.words import word_arrays
 from tallyring.plans import phrases as phrase_jobs
 from tallyring.plans.words import text_lines
+from tallyring.session import work_dir
 
 # Lines made up for the test.
 LINES = [
@@ -83,3 +87,24 @@ def test_longest_repeats_of_all_lines(spark, sf0001):
 def test_nothing_repeats(spark):
     lines = spark.createDataFrame(LINES, "line_id long, path string, line_no int, value string")
     assert repeated_phrases(lines.limit(0)).count() == repeated_phrases(lines, 9).count() == 0
+
+
+def test_copies_of_lines_count_once(spark):
+    lines = spark.createDataFrame(LINES, "line_id long, path string, line_no int, value string")
+    once, twice = (sorted(map(tuple, repeated_phrases(rows, 2).collect())) for rows in (lines, lines.union(lines)))
+    assert once == twice
+
+
+def test_places_of_common_words_are_not_stored(spark):
+    # Made up for the test: every word and every pair of words recurs, but no four words do.
+    drawn = random.Random(1)
+    texts = [(line_id, [f"w{drawn.randrange(40)}" for _ in range(10)]) for line_id in range(4000)]
+    lines = spark.createDataFrame([(line_id, 2, " ".join(words)) for line_id, words in texts], "line_id long, line_no int, value string")
+
+    def stored():
+        return sum(path.stat().st_size for path in Path(work_dir(spark)).rglob("*") if path.is_file())
+
+    before = stored()
+    found = {tuple(row) for row in repeated_phrases(lines).collect()}
+    assert found == longest_repeats(texts, 5)
+    assert stored() - before < sum(len(word) + 1 for _, words in texts for word in words)
