@@ -37,6 +37,14 @@ def test_more_text_means_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
     assert words.tfidf_top_terms(spark, sf0001).rdd.getNumPartitions() == counts.count() // 500 + 1 > 8
 
 
+def test_tfidf_counts_are_dealt_by_word_once(spark, sf0001):
+    assert "hashpartitioning(word" not in plan(words.tfidf_top_terms(spark, sf0001))
+    counted = word_operators.with_document_frequency(words.word_count_by_file(spark, sf0001, by_word=True))
+    counted.collect()
+    final = plan(counted).split("Initial Plan")[0]
+    assert "ReusedExchange [path" in final
+
+
 def test_ring_lookup_is_broadcast(spark, sf0001):
     p = plan(shards.shard_balance(spark, sf0001))
     assert "BroadcastHashJoin" in p and "NestedLoop" not in p and "Python" not in p

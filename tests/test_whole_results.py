@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import math
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyring.functions.codecs import gunzip_lenient
 from tallyring.operators.ring import build_ring
+from tallyring.plans import words
 from tallyring.plans.json import json_load
 from tallyring.plans.topics import word_topics
 from tallyring.sources.files import ingest_files, read_files
@@ -100,3 +102,13 @@ def test_a_file_of_unique_words_has_a_topic(spark, scratch_dir):
     rows = [(at, f"/{at}", 1, text) for at, text in enumerate(texts)]
     spark.createDataFrame(rows, "line_id long, path string, line_no long, value string").write.parquet(f"{scratch_dir}/text_lines.parquet")
     assert word_topics(spark, scratch_dir, k=2, max_iter=3, vocab_size=50).count() == 4
+
+
+def test_tfidf_of_odd_lines(spark, scratch_dir):
+    # Made up for the test: a copied line, lines without text, words or path.
+    rows = [(1, "a", 2, "x X y"), (1, "a", 2, "x X y"), (2, "b", 2, "x z"), (3, None, 2, "z w"), (4, "a", 3, None), (5, "c", 2, " ")]
+    lines = spark.createDataFrame(rows, "line_id long, path string, line_no long, value string")
+    lines.write.parquet(f"{scratch_dir}/text_lines.parquet")
+    found = {(row.path, row.rank, row.word): row.tfidf for row in words.tfidf_top_terms(spark, scratch_dir).collect()}
+    rare, common = math.log(3 / 1), math.log(3 / 2)  # the words without a path count as a file of their own
+    assert found == pytest.approx({("a", 1, "y"): rare / 3, ("a", 2, "x"): common * 2 / 3, ("b", 1, "x"): common / 2, ("b", 2, "z"): common / 2})
