phrase_search: index lines in tasks of bounded size, so that sorting does not spill

Symptom: phrase_search spilled to disk while it put the word positions of its index in order.
Evidence: Spark merges small tasks by the size of the text, but a line's words take many times that as rows of the index. On forty times the sf0.1 text (217 MB, local[8], 6 GB of memory), nine tasks sorted 35 million rows and spilled 1107 MB; the join that gives lines their paths came to 638 MB in a task.
Fix: Lines are dealt out by their number, and so are the lines found, so that more text means more tasks. To make up for that shuffle, a search first rules out places by their first two words instead of looking every place up once for each phrase length.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1691 -> 1603 s, shuffle 5.87 -> 6.36 GB, spill 3.68 -> 0.00 GB, read 4.50 -> 2.81 GB, longest task 70 -> 18 s, peak JVM execution memory of a task 1359 -> 338 MB; at 6 GB of input CPU 8882 -> 8204 s, shuffle 37.28 -> 43.09 GB, spill 29.53 -> 0.00 GB, read 27.83 -> 28.12 GB, longest task 82 -> 45 s, peak JVM execution memory of a task 1107 -> 605 MB; with hot keys, at 1 GB of input CPU 1645 -> 1592 s, shuffle 5.85 -> 6.33 GB, spill 3.56 -> 0.00 GB, read 4.39 -> 2.80 GB, longest task 78 -> 14 s, peak JVM execution memory of a task 1359 -> 338 MB.

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyring.operators import repeated_phrases as repeats
+from tallyring.operators.counts import tasks_for
 from tallyring.operators.phrase_index import find_phrases, word_positions
-from tallyring.operators.words import word_arrays
+from tallyring.operators.words import TASK_LINES, word_arrays
 from tallyring.plans.words import DUCKDB_LINE_WORDS, text_lines
 from tallyring.session import new_run_dir, table
 from tallyring.sources.stored import write_version
@@ -25,7 +26,10 @@ def phrase_search(spark: SparkSession, tables: str, out_dir: str | None = None)
     The openings of every tenth line of each file stand in for users' searches.
     """
     lines = text_lines(spark, tables, ["path", "line_no", "value"])
-    index = write_version(word_positions(lines), out_dir or new_run_dir(spark, "word-positions"))
+    # A line's words take far more memory than its text, by whose size Spark merges small tasks. So
+    # lines are dealt out by their number, and no task has to put more words in order when the text grows.
+    dealt = lines.repartition(tasks_for(table(spark, tables, "text_lines"), TASK_LINES), "line_id")
+    index = write_version(word_positions(dealt), out_dir or new_run_dir(spark, "word-positions"))
     return find_phrases(index, opening_phrases(lines.where("line_no % 10 = 0")))
 
 

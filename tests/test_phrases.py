@@ -50,6 +50,23 @@ def test_search_shuffles_no_paths(spark):
     assert by_piece and not any("path#" in x for x in by_piece)
 
 
+def test_pairs_of_words_rule_out_no_line(spark):
+    index = word_positions(spark.createDataFrame(LINES, "line_id long, path string, line_no int, value string"))
+    phrases = ["a b", "b a b", "f g", "e f g x a", "a b c d e f g", "ab x"]
+    found, with_word = (
+        {tuple(row) for row in find_phrases(index, spark.createDataFrame([(p,) for p in searched], "phrase string")).collect()}
+        for searched in (phrases, [*phrases, "a"])  # places are not looked up by pairs where a phrase has one word
+    )
+    assert found == {row for row in with_word if row[0] != "a"} and {row[0] for row in found} == set(phrases[:-1])
+
+
+def test_more_lines_are_indexed_by_more_tasks(spark, sf0001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(phrase_jobs, "TASK_LINES", 50)
+    phrase_jobs.phrase_search(spark, sf0001, scratch_dir)
+    tasks = phrase_jobs.table(spark, sf0001, "text_lines").count() // 50 + 1
+    assert len(list(Path(scratch_dir).rglob("part-*.parquet"))) == tasks > 8
+
+
 def test_no_phrases(spark):
     lines = spark.createDataFrame(LINES, "line_id long, path string, line_no int, value string")
     assert find_phrases(word_positions(lines), spark.createDataFrame([], "phrase string")).count() == 0
